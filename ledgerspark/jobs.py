@@ -7,18 +7,36 @@ under the session's shared checkpoint folder, see :func:`scratch_path`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerspark.operators import companies as co
+from ledgerspark.operators import filings as fl
 from ledgerspark.operators import growth as gr
+from ledgerspark.operators import macro as mc
+from ledgerspark.operators import prices as px
+from ledgerspark.operators import risk as rk
+from ledgerspark.operators import upserts as up
 from ledgerspark.operators import merge as mg
 from ledgerspark.operators import forecast as fc
 from ledgerspark.operators import periods as pr
 from ledgerspark.operators import sheets as sh
+from ledgerspark.plans import ingest as ig
+from ledgerspark.plans import risk as rp
 from ledgerspark.plans import statements as st
+from ledgerspark.session import scratch_path, shared_root
+from ledgerspark.sources import registry as rg
+from ledgerspark.sources import store as so
 from ledgerspark.sources import workbooks as wb
 from ledgerspark.sources.filing_index import read_filing_index as _read_filing_index
+from ledgerspark.streaming import feeds
 from ledgerspark.tables import Tables
 
+AS_OF = dt.date(2026, 10, 1)
+STORE_CUTOFF = dt.datetime(2024, 1, 1)
+
 
 def _facts(spark: SparkSession, sf_dir: str) -> st.StatementFacts:
     return st.extract_from_tables(Tables(spark, sf_dir))
@@ -133,3 +151,209 @@ def forecast_statement(spark: SparkSession, sf_dir: str, periods: int = 5) -> Da
 
 def read_filing_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _read_filing_index(Tables(spark, sf_dir).index_lines)
+
+
+def find_filings(spark: SparkSession, sf_dir: str, form: str = fl.ANNUAL_FORM) -> DataFrame:
+    t = Tables(spark, sf_dir)
+    return fl.find_filings(_read_filing_index(t.index_lines), t.registry, form)
+
+
+def find_filings_suffix(spark: SparkSession, sf_dir: str, form: str = fl.ANNUAL_FORM) -> DataFrame:
+    t = Tables(spark, sf_dir)
+    return fl.find_filings(_read_filing_index(t.index_lines), t.registry, form, match="suffix")
+
+
+def pending_index_files(spark: SparkSession, sf_dir: str, first_year: int = 2015,
+                        last_year: int = 2026) -> DataFrame:
+    return fl.pending_index_files(spark, Tables(spark, sf_dir).landed_files, first_year, last_year)
+
+
+def report_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return fl.report_urls(find_filings(spark, sf_dir), Tables(spark, sf_dir).landed_files)
+
+
+# -- companies --------------------------------------------------------------
+
+def read_companies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return rg.read_companies(Tables(spark, sf_dir).registry)
+
+
+def write_companies(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+    path = path or scratch_path(spark, "companies")
+    rg.write_companies(read_companies(spark, sf_dir), path)
+    return rg.read_companies(rg.read_company_table(spark, path))
+
+
+def resolve_cik(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = Tables(spark, sf_dir)
+    return co.resolve_cik(co.stock_requests(t.price_bars), t.registry)
+
+
+def resolve_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = Tables(spark, sf_dir)
+    return co.resolve_benchmark(co.stock_requests(t.price_bars), t.registry)
+
+
+# -- macro series -----------------------------------------------------------
+
+def read_macro_series(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return mc.read_macro_series(Tables(spark, sf_dir).macro_obs)
+
+
+def latest_observation(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return mc.latest_observation(read_macro_series(spark, sf_dir), as_of)
+
+
+def inflation_rate(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return mc.inflation_rate(read_macro_series(spark, sf_dir), as_of=as_of)
+
+
+def risk_free_rate(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return mc.risk_free_rate(read_macro_series(spark, sf_dir), as_of=as_of)
+
+
+# -- prices and risk --------------------------------------------------------
+
+def read_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return px.read_prices(Tables(spark, sf_dir).price_bars)
+
+
+def lookback_window(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF,
+                    years: int = 5) -> DataFrame:
+    return px.lookback_window(read_prices(spark, sf_dir), as_of, years)
+
+
+def resample_prices(spark: SparkSession, sf_dir: str, interval: str = "month") -> DataFrame:
+    return px.resample_prices(lookback_window(spark, sf_dir), interval)
+
+
+def log_returns(spark: SparkSession, sf_dir: str, interval: str = "month") -> DataFrame:
+    return px.log_returns(resample_prices(spark, sf_dir, interval))
+
+
+def align_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = Tables(spark, sf_dir)
+    return rp.aligned(t.price_bars, t.registry)
+
+
+def market_return(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return rp.market_returns(Tables(spark, sf_dir).price_bars)
+
+
+def return_covariance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return rk.return_covariance(align_prices(spark, sf_dir))
+
+
+def market_variance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return rk.market_variance(align_prices(spark, sf_dir))
+
+
+def beta(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return rk.beta(align_prices(spark, sf_dir))
+
+
+def capm(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+    """CAPM per stock, written to the risk table at ``path`` and read back."""
+    t = Tables(spark, sf_dir)
+    path = path or scratch_path(spark, "risk")
+    rp.capm(t.price_bars, t.registry, t.macro_obs).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# -- statement store and published tables -----------------------------------
+
+def _stored_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = Tables(spark, sf_dir)
+    filings = _read_filing_index(t.index_lines)
+    meta = sh.statement_sheets(t.workbook_sheets, wb.report_year(t.workbook_sheets, t.sheet_cells), filings)
+    return sh.statement_cells(meta, t.sheet_cells)
+
+
+def write_statement_csv(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+    path = path or scratch_path(spark, "statement-store")
+    so.append_statements(spark, _stored_cells(spark, sf_dir), path)
+    return so.read_statement_store(spark, path)
+
+
+def read_statement_csv(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+    path = path or scratch_path(spark, "statement-store")
+    so.append_statements(spark, _stored_cells(spark, sf_dir), path)
+    return so.read_statement_store(spark, path)
+
+
+def pending_statements(spark: SparkSession, sf_dir: str, cutoff: dt.datetime = STORE_CUTOFF,
+                       path: str | None = None) -> DataFrame:
+    """Store the statements of workbooks landed before ``cutoff``, then list
+    the extracted statements still missing from the store."""
+    t = Tables(spark, sf_dir)
+    path = path or scratch_path(spark, "statement-store")
+    early = t.landed_files.where(F.col("landed_at") < F.lit(cutoff)).select("path")
+    cells = _stored_cells(spark, sf_dir)
+    so.append_statements(spark, cells.join(early, "path", "left_semi"), path)
+    filings = _read_filing_index(t.index_lines)
+    chosen = sh.statement_sheets(t.workbook_sheets, wb.report_year(t.workbook_sheets, t.sheet_cells),
+                                 filings).select(*so.STATEMENT_KEY)
+    missing = so.pending_statements(chosen, so.stored_statements(spark, path))
+    return missing.select("cik", "accession", "form", "statement")
+
+
+def write_statement_tables(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+    path = path or scratch_path(spark, "statement-tables")
+    so.publish_facts(_facts(spark, sf_dir).facts, path)
+    return so.read_published_facts(spark, path)
+
+
+def ingest_filings(spark: SparkSession, sf_dir: str, form: str = fl.ANNUAL_FORM,
+                   path: str | None = None) -> DataFrame:
+    t = Tables(spark, sf_dir)
+    path = path or scratch_path(spark, "statement-store")
+    result = ig.ingest_filings(spark, t.registry, t.index_lines, t.workbook_sheets, t.sheet_cells,
+                               t.landed_files, path, form)
+    return result.store
+
+
+# -- keyed current-value tables and streams -----------------------------------
+
+def _delivery_batches(price_bars: DataFrame) -> list[int]:
+    # Deliveries are applied one load year at a time: a small, bounded list.
+    return sorted(r[0] for r in price_bars.select(F.year("loaded_at")).distinct().collect())
+
+
+def upsert_prices(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+    """Apply every price delivery, one load year per batch, to a new price table."""
+    bars = Tables(spark, sf_dir).price_bars
+    path = path or scratch_path(spark, "prices")
+    for year in _delivery_batches(bars):
+        up.upsert_prices(spark, path, bars.where(F.year("loaded_at") == year))
+    return up.read_price_table(spark, path)
+
+
+def upsert_macro_series(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+    """Apply every published vintage, one publication decade per batch."""
+    obs = Tables(spark, sf_dir).macro_obs
+    path = path or scratch_path(spark, "macro")
+    decades = sorted(r[0] for r in obs.select((F.year("realtime_start") / 10).cast("int"))
+                     .distinct().collect())
+    for d in decades:
+        up.upsert_macro_series(spark, path, obs.where((F.year("realtime_start") / 10).cast("int") == d))
+    return up.read_macro_table(spark, path)
+
+
+def stream_price_bars(spark: SparkSession, sf_dir: str, table: str | None = None,
+                      checkpoint: str | None = None) -> DataFrame:
+    shared_root(spark)
+    table = table or scratch_path(spark, "prices")
+    checkpoint = checkpoint or scratch_path(spark, "prices-checkpoint")
+    feeds.stream_price_bars(spark, sf_dir, table, checkpoint,
+                            files="price_bars.parquet").awaitTermination()
+    return up.read_price_table(spark, table)
+
+
+def stream_filing_index(spark: SparkSession, sf_dir: str, table: str | None = None,
+                        checkpoint: str | None = None) -> DataFrame:
+    shared_root(spark)
+    table = table or scratch_path(spark, "filings")
+    checkpoint = checkpoint or scratch_path(spark, "filings-checkpoint")
+    feeds.stream_filing_index(spark, sf_dir, table, checkpoint,
+                              files="index_lines.parquet").awaitTermination()
+    return feeds.read_filings_table(spark, table)

@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep current-value tables up to date."""
