@@ -26,7 +26,7 @@ from ledgerspark.operators import sheets as sh
 from ledgerspark.plans import ingest as ig
 from ledgerspark.plans import risk as rp
 from ledgerspark.plans import statements as st
-from ledgerspark.session import scratch_path, shared_root
+from ledgerspark.session import materialize, scratch_path, shared_root
 from ledgerspark.sources import registry as rg
 from ledgerspark.sources import store as so
 from ledgerspark.sources import workbooks as wb
@@ -42,6 +42,16 @@ def _facts(spark: SparkSession, sf_dir: str) -> st.StatementFacts:
     return st.extract_from_tables(Tables(spark, sf_dir))
 
 
+def _all_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Numeric facts of every statement sheet, computed once per job."""
+    return materialize(_facts(spark, sf_dir).facts)
+
+
+def _income(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Numeric facts of annual income statements, computed once per job."""
+    return st.annual_income_from_tables(Tables(spark, sf_dir))
+
+
 # -- sheets and facts -------------------------------------------------------
 
 def list_sheets(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,28 +98,33 @@ def ingest_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -- merged statements ------------------------------------------------------
 
 def merge_first(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return mg.merge_first(_facts(spark, sf_dir).facts)
+    return mg.merge_first(_all_facts(spark, sf_dir))
 
 
 def merge_last(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return mg.merge_last(_facts(spark, sf_dir).facts)
+    return mg.merge_last(_all_facts(spark, sf_dir))
 
 
 def merge_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return mg.merge_statements(_facts(spark, sf_dir).facts)
+    return mg.merge_statements(_all_facts(spark, sf_dir))
 
 
 def fill_missing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    facts = _facts(spark, sf_dir).facts
-    return mg.fill_missing(mg.merge_statements(facts), mg.statement_labels(facts))
+    facts = mg.usable_facts(_all_facts(spark, sf_dir))
+    return mg.fill_missing(mg.merge_statements(facts), mg.statement_labels(facts),
+                           mg.year_winners(facts).select(*mg.GROUP, "fiscal_year"))
 
 
 def formatted_statement(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return st.formatted_statement(_facts(spark, sf_dir).facts)
+    return st.formatted_statement(_income(spark, sf_dir))
+
+
+def _formatted_once(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return materialize(formatted_statement(spark, sf_dir))
 
 
 def pivot_statement(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return mg.pivot_statement(st.formatted_statement(_facts(spark, sf_dir).facts))
+    return mg.pivot_statement(_formatted_once(spark, sf_dir))
 
 
 # -- growth and forecasts ---------------------------------------------------
@@ -127,26 +142,26 @@ def latest_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def insert_growth_row(spark: SparkSession, sf_dir: str) -> DataFrame:
-    statement = formatted_statement(spark, sf_dir)
+    statement = _formatted_once(spark, sf_dir)
     return gr.insert_growth_row(statement, gr.growth_series(gr.revenue_series(statement)))
 
 
 def statement_with_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return st.statement_with_growth(_facts(spark, sf_dir).facts)
+    return st.statement_with_growth(_income(spark, sf_dir))
 
 
 def forecast_periods(spark: SparkSession, sf_dir: str, periods: int = 5) -> DataFrame:
-    return fc.forecast_periods(formatted_statement(spark, sf_dir), periods)
+    return fc.forecast_periods(_formatted_once(spark, sf_dir), periods)
 
 
 def forecast_accounts(spark: SparkSession, sf_dir: str, periods: int = 5) -> DataFrame:
-    statement = formatted_statement(spark, sf_dir)
+    statement = _formatted_once(spark, sf_dir)
     growth = gr.latest_growth(gr.growth_series(gr.revenue_series(statement)))
     return fc.forecast_accounts(statement.drop("line_no"), growth, periods)
 
 
 def forecast_statement(spark: SparkSession, sf_dir: str, periods: int = 5) -> DataFrame:
-    return st.forecast_statement(_facts(spark, sf_dir).facts, periods)
+    return st.forecast_statement(_income(spark, sf_dir), periods)
 
 
 def read_filing_index(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ def _report() -> Column:
     return F.struct("report_year", "accession")
 
 
-def _usable(facts: DataFrame) -> DataFrame:
+def usable_facts(facts: DataFrame) -> DataFrame:
+    """Facts that can be merged: those with a known form and report year."""
     return facts.where(F.col("form").isNotNull() & F.col("report_year").isNotNull())
 
 
@@ -44,7 +45,7 @@ def first_report_rows(facts: DataFrame) -> DataFrame:
 def merge_by_position(facts: DataFrame, prefer: str = "first") -> DataFrame:
     """Rows of the first report, each year's amount from the winner's cell at
     the same ``row_idx`` (NULL when absent there)."""
-    facts = _usable(facts)
+    facts = usable_facts(facts)
     rows = first_report_rows(facts)
     winners = year_winners(facts, prefer)
     grid = rows.join(winners, GROUP)
@@ -56,7 +57,7 @@ def merge_by_position(facts: DataFrame, prefer: str = "first") -> DataFrame:
 def merge_by_label(facts: DataFrame, prefer: str = "last") -> DataFrame:
     """Rows of the first report, each year's amount from the winner's cell with
     the same ``(account, occurrence)`` (NULL when the winner lacks it)."""
-    facts = _usable(facts)
+    facts = usable_facts(facts)
     rows = first_report_rows(facts)
     winners = year_winners(facts, prefer)
     grid = rows.join(winners, GROUP)
@@ -84,7 +85,7 @@ def statement_labels(facts: DataFrame) -> DataFrame:
     Labels are aggregated first (partial aggregation), so the numbering
     window sees one row per label of one company statement.
     """
-    facts = _usable(facts)
+    facts = usable_facts(facts)
     first_seen = facts.groupBy(*GROUP, "account", "occurrence").agg(
         F.min(F.struct("report_year", "accession", "row_idx")).alias("seen"))
     order = Window.partitionBy(*GROUP).orderBy("seen", "account", "occurrence")
@@ -96,7 +97,7 @@ def merge_statements(facts: DataFrame, prefer: str = "first") -> DataFrame:
     """Multi-year statement per group with no label lost: each year from its
     winning report, rows aligned by label, every label of any report numbered
     by ``line_no``. One row per label the winner holds, per year."""
-    facts = _usable(facts)
+    facts = usable_facts(facts)
     winners = year_winners(facts, prefer)
     labels_of_report = facts.select(*GROUP, "report_year", "accession", "account", "occurrence").distinct()
     rows = winners.join(labels_of_report, [*GROUP, "report_year", "accession"])
@@ -109,13 +110,21 @@ def merge_statements(facts: DataFrame, prefer: str = "first") -> DataFrame:
         .select(*GROUP, "account", "occurrence", "fiscal_year", "line_no", "amount")
 
 
-def fill_missing(merged: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+def fill_missing(merged: DataFrame, labels: DataFrame | None = None,
+                 years: DataFrame | None = None) -> DataFrame:
     """Complete each group to a full label-by-year grid; amounts that are NULL
     or absent become 0 with ``is_filled`` true. ``labels`` (with ``line_no``)
-    defaults to the labels present in ``merged``."""
+    defaults to the labels present in ``merged`` and ``years`` (group and
+    ``fiscal_year``) to its years; passing the per-year winners instead saves
+    a second pass over the merged rows.
+
+    The grid is the output itself: per group it pairs the group's distinct
+    labels with its distinct years, both small aggregates.
+    """
     if labels is None:
         labels = merged.select(*GROUP, "account", "occurrence", "line_no").distinct()
-    years = merged.select(*GROUP, "fiscal_year").distinct()
+    if years is None:
+        years = merged.select(*GROUP, "fiscal_year").distinct()
     grid = labels.join(years, GROUP)
     values = merged.select(*GROUP, "account", "occurrence", "fiscal_year", "amount")
     full = grid.join(values, [*GROUP, "account", "occurrence", "fiscal_year"], "left")

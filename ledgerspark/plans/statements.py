@@ -12,6 +12,7 @@ from ledgerspark.operators import growth as gr
 from ledgerspark.operators import merge as mg
 from ledgerspark.operators import periods as pr
 from ledgerspark.operators.sheets import classify_rejects, statement_cells, statement_sheets
+from ledgerspark.session import materialize
 from ledgerspark.sources.filing_index import read_filing_index
 from ledgerspark.sources.workbooks import open_rejects, readable_workbooks, report_year
 from ledgerspark.tables import Tables
@@ -34,10 +35,21 @@ class StatementFacts:
 
 
 def extract_facts(workbook_sheets: DataFrame, sheet_cells: DataFrame,
-                  index_lines: DataFrame) -> StatementFacts:
-    """Choose statement sheets, label their periods and cast their amounts."""
+                  index_lines: DataFrame, statements: tuple[str, ...] | None = None,
+                  forms: tuple[str, ...] | None = None) -> StatementFacts:
+    """Choose statement sheets, label their periods and cast their amounts.
+
+    ``statements`` and ``forms`` restrict the chosen sheets before any cell is
+    touched. Every later step works within one sheet, so the restriction
+    gives exactly the rows an unrestricted run would give for those sheets,
+    while the join to the cells and the per-sheet shuffle see only them.
+    """
     filings = read_filing_index(index_lines)
     meta = statement_sheets(workbook_sheets, report_year(workbook_sheets, sheet_cells), filings)
+    if statements is not None:
+        meta = meta.where(F.col("statement").isin(*statements))
+    if forms is not None:
+        meta = meta.where(F.col("form").isin(*forms))
     cells = statement_cells(meta, sheet_cells)
     annotated = pr.annotate_periods(cells)
     labelled = pr.periods_to_facts(annotated)
@@ -45,8 +57,16 @@ def extract_facts(workbook_sheets: DataFrame, sheet_cells: DataFrame,
     return StatementFacts(cells, annotated, labelled, unmarked, pr.cast_amounts(unmarked))
 
 
-def extract_from_tables(tables: Tables) -> StatementFacts:
-    return extract_facts(tables.workbook_sheets, tables.sheet_cells, tables.index_lines)
+def extract_from_tables(tables: Tables, statements: tuple[str, ...] | None = None,
+                        forms: tuple[str, ...] | None = None) -> StatementFacts:
+    return extract_facts(tables.workbook_sheets, tables.sheet_cells, tables.index_lines,
+                         statements, forms)
+
+
+def annual_income_from_tables(tables: Tables) -> DataFrame:
+    """Numeric facts of annual income statements only, materialized once."""
+    stages = extract_from_tables(tables, (INCOME,), (ANNUAL_FORM,))
+    return materialize(stages.facts)
 
 
 def annual_income_facts(facts: DataFrame) -> DataFrame:
@@ -58,16 +78,19 @@ def annual_income_facts(facts: DataFrame) -> DataFrame:
 def formatted_statement(facts: DataFrame) -> DataFrame:
     """Every company's multi-year annual income statement: first report wins
     each year, rows align by label, missing amounts are zero-filled."""
-    income = annual_income_facts(facts)
+    income = mg.usable_facts(annual_income_facts(facts))
     merged = mg.merge_statements(income, "first")
-    filled = mg.fill_missing(merged, mg.statement_labels(income))
+    filled = mg.fill_missing(merged, mg.statement_labels(income),
+                             mg.year_winners(income).select(*mg.GROUP, "fiscal_year"))
     return filled.select(*STATEMENT_COLUMNS)
 
 
 def forecast_statement(facts: DataFrame, periods: int = 5) -> DataFrame:
     """History plus ``periods`` projected years per company, every account
     grown at the latest revenue growth, rounding up each year."""
-    history = formatted_statement(facts)
+    # The history feeds the output, the growth rates and the projection
+    # seeds; computing it once keeps the facts from being merged three times.
+    history = materialize(formatted_statement(facts))
     growth = gr.latest_growth(gr.growth_series(gr.revenue_series(history)))
     projected = fc.forecast_accounts(history, growth, periods)
     return history.withColumn("is_forecast", F.lit(False)).unionByName(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package assumes: UTC timestamps, adaptive query
 # execution (runtime broadcast conversion behind a size check, skew-join
@@ -48,8 +48,10 @@ def shared_root(spark: SparkSession) -> str:
     visible to other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    registered = spark.sparkContext.getCheckpointDir()
+    if root and not registered:
+        spark.sparkContext.setCheckpointDir(root)
+    root = root or registered
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
@@ -72,3 +74,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and return a
+    DataFrame that reads it back.
+
+    Used where one expensive intermediate result (statement facts, a merged
+    statement) feeds several branches of a plan: without it every branch
+    would rescan and reshuffle the raw cells. The checkpoint is reliable
+    storage, so a lost executor does not force recomputation from the raw
+    tables.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
