@@ -50,6 +50,11 @@ def extract_facts(workbook_sheets: DataFrame, sheet_cells: DataFrame,
         meta = meta.where(F.col("statement").isin(*statements))
     if forms is not None:
         meta = meta.where(F.col("form").isin(*forms))
+    # One row per chosen sheet: small next to the cells, and the product of
+    # three scans and aggregations. Materialized, it is computed once and
+    # the join with the cells is planned against its real size (a broadcast
+    # when it is small, a shuffle join otherwise).
+    meta = materialize(meta)
     cells = statement_cells(meta, sheet_cells)
     annotated = pr.annotate_periods(cells)
     labelled = pr.periods_to_facts(annotated)
