@@ -119,6 +119,12 @@ def formatted_statement(spark: SparkSession, sf_dir: str) -> DataFrame:
     return st.formatted_statement(_income(spark, sf_dir))
 
 
+def annual_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Income, balance-sheet and cash-flow statements of annual reports."""
+    stages = st.extract_from_tables(Tables(spark, sf_dir), forms=(st.ANNUAL_FORM,))
+    return st.annual_statements(materialize(stages.facts))
+
+
 def _formatted_once(spark: SparkSession, sf_dir: str) -> DataFrame:
     return materialize(formatted_statement(spark, sf_dir))
 

@@ -90,6 +90,18 @@ def formatted_statement(facts: DataFrame) -> DataFrame:
     return filled.select(*STATEMENT_COLUMNS)
 
 
+def annual_statements(facts: DataFrame) -> DataFrame:
+    """Every company's multi-year annual income, balance-sheet and cash-flow
+    statements: first report wins each year, rows align by label, missing
+    amounts are zero-filled. Each statement type is its own grid."""
+    annual = mg.usable_facts(facts.where(F.col("form") == ANNUAL_FORM))
+    merged = mg.merge_statements(annual, "first")
+    filled = mg.fill_missing(merged, mg.statement_labels(annual),
+                             mg.year_winners(annual).select(*mg.GROUP, "fiscal_year"))
+    return filled.select("cik", "statement", "account", "occurrence", "fiscal_year",
+                         "line_no", "amount", "is_filled")
+
+
 def forecast_statement(facts: DataFrame, periods: int = 5) -> DataFrame:
     """History plus ``periods`` projected years per company, every account
     grown at the latest revenue growth, rounding up each year."""
