@@ -70,19 +70,43 @@ def label_periods(cells: DataFrame) -> DataFrame:
     return periods_to_facts(annotate_periods(cells))
 
 
+def _reject_rows(annotated: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Quarantine rows of the chosen kinds from one pass over the annotated
+    cells: ``yearless`` (a value column without a year, ``col_idx`` set),
+    ``repeated`` (two value columns share a year, ``col_idx`` NULL) and
+    ``cast`` (an amount cell whose text is not a number)."""
+    c, fy = F.col("col_idx"), F.col("fiscal_year")
+    null_int = F.lit(None).cast("int")
+    is_fact = (c >= 1) & F.col("account").isNotNull() & fy.isNotNull() & ~F.col("repeated_year")
+    is_marker = F.col("account").eqNullSafe(F.lit(MARKER_LABEL)) & (F.col("occurrence") == 1)
+    options = {
+        "yearless": F.when((c >= 1) & fy.isNull(), F.struct(
+            F.lit("label").alias("stage"), null_int.alias("row_idx"), c.alias("col_idx"),
+            F.lit("value column has no year in its header cells").alias("reason"))),
+        "repeated": F.when(F.col("repeated_year"), F.struct(
+            F.lit("label").alias("stage"), null_int.alias("row_idx"), null_int.alias("col_idx"),
+            F.lit("two value columns share a fiscal year").alias("reason"))),
+        "cast": F.when(is_fact & ~is_marker & parse_amount(F.col("text")).isNull(), F.struct(
+            F.lit("cast").alias("stage"), F.col("row_idx"), c.alias("col_idx"),
+            F.concat(F.lit("not an amount: '"), F.col("text"), F.lit("'")).alias("reason"))),
+    }
+    found = F.filter(F.array(*[options[k] for k in kinds]), lambda x: x.isNotNull())
+    rows = annotated.select("path", "statement", F.explode(found).alias("r"))
+    # A sheet-level or column-level reject is found on many cells; cast
+    # rejects are one per cell already. Partial aggregation collapses the
+    # repeats before the shuffle.
+    return rows.select("path", "r.stage", "statement", "r.row_idx", "r.col_idx", "r.reason").distinct()
+
+
 def label_rejects(annotated: DataFrame) -> DataFrame:
     """Quarantine rows for value columns without a year (``col_idx`` set) and
     for sheets where two value columns share a year (``col_idx`` NULL)."""
-    yearless = annotated.where((F.col("col_idx") >= 1) & F.col("fiscal_year").isNull()) \
-        .select("path", "statement", "col_idx").distinct() \
-        .select("path", "statement", F.col("col_idx"),
-                F.lit("value column has no year in its header cells").alias("reason"))
-    repeated = annotated.where(F.col("repeated_year")).select("path", "statement").distinct() \
-        .select("path", "statement", F.lit(None).cast("int").alias("col_idx"),
-                F.lit("two value columns share a fiscal year").alias("reason"))
-    both = yearless.unionByName(repeated)
-    return both.select("path", F.lit("label").alias("stage"), "statement",
-                       F.lit(None).cast("int").alias("row_idx"), "col_idx", "reason")
+    return _reject_rows(annotated, ("yearless", "repeated"))
+
+
+def annotation_rejects(annotated: DataFrame) -> DataFrame:
+    """Label and cast rejects of the annotated cells, in one pass."""
+    return _reject_rows(annotated, ("yearless", "repeated", "cast"))
 
 
 def drop_marker_row(facts: DataFrame, marker: str = MARKER_LABEL) -> DataFrame:

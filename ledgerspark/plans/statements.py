@@ -27,6 +27,7 @@ STATEMENT_COLUMNS = ["cik", "account", "occurrence", "fiscal_year", "line_no", "
 class StatementFacts:
     """The stages of statement extraction, as lazy DataFrames over one plan."""
 
+    sheets: DataFrame      # chosen statement sheets with report year and form
     cells: DataFrame       # chosen statement cells with sheet metadata and form
     annotated: DataFrame   # cells tagged with header row, fiscal year, label
     labelled: DataFrame    # label_periods rows (amount text)
@@ -59,7 +60,7 @@ def extract_facts(workbook_sheets: DataFrame, sheet_cells: DataFrame,
     annotated = pr.annotate_periods(cells)
     labelled = pr.periods_to_facts(annotated)
     unmarked = pr.drop_marker_row(labelled)
-    return StatementFacts(cells, annotated, labelled, unmarked, pr.cast_amounts(unmarked))
+    return StatementFacts(meta, cells, annotated, labelled, unmarked, pr.cast_amounts(unmarked))
 
 
 def extract_from_tables(tables: Tables, statements: tuple[str, ...] | None = None,
@@ -121,8 +122,11 @@ def statement_with_growth(facts: DataFrame) -> DataFrame:
     merged = mg.merge_last(annual_income_facts(facts))
     numbered = merged.withColumn("line_no", F.dense_rank().over(
         Window.partitionBy("cik").orderBy("row_idx")))
-    rows = numbered.select("cik", "account", "occurrence", "fiscal_year",
-                           F.col("line_no").cast("int").alias("line_no"), "amount")
+    # The restated rows feed the output, the revenue line and the growth
+    # series; computing them once keeps the facts from being merged again
+    # for each.
+    rows = materialize(numbered.select("cik", "account", "occurrence", "fiscal_year",
+                                       F.col("line_no").cast("int").alias("line_no"), "amount"))
     growth = gr.growth_series(gr.revenue_series(rows, use_filled=False))
     return gr.insert_growth_row(rows, growth)
 
@@ -133,12 +137,11 @@ def ingest_rejects(workbook_sheets: DataFrame, sheet_cells: DataFrame,
     unreadable workbooks, missing statement sheets, yearless value columns,
     sheets with a repeated year and amounts that are not numbers."""
     stages = extract_facts(workbook_sheets, sheet_cells, index_lines)
-    chosen = stages.cells.select("path", "statement").distinct()
+    chosen = stages.sheets.select("path", "statement").distinct()
     parts = [
         open_rejects(workbook_sheets),
         classify_rejects(readable_workbooks(workbook_sheets), chosen),
-        pr.label_rejects(stages.annotated),
-        pr.cast_rejects(stages.unmarked),
+        pr.annotation_rejects(stages.annotated),
     ]
     out = parts[0]
     for p in parts[1:]:
