@@ -36,7 +36,10 @@ STORE_SCHEMA = T.StructType(STORE_FILE_SCHEMA.fields + [
 ])
 
 # CSV settings that keep text exact: every value quoted, white space kept,
-# embedded quotes doubled, line breaks inside quotes allowed, UTF-8.
+# embedded quotes doubled, line breaks inside quotes allowed, UTF-8. A NULL
+# is written as the marker \N and an empty text as "", so the two stay
+# apart when read back (a cell whose whole text is \N reads back as NULL).
+NULL_MARKER = "\\N"
 CSV_OPTIONS = {
     "header": "true",
     "quoteAll": "true",
@@ -46,10 +49,11 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": NULL_MARKER,
     "mode": "FAILFAST",
 }
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": ""}
 
 FACT_TABLE_PARTITIONS = ["form", "statement", "cik"]
 FACT_COLUMNS = ["cik", "accession", "form", "statement", "report_year", "row_idx", "account",
@@ -80,7 +84,7 @@ def read_statement_store(spark: SparkSession, path: str) -> DataFrame:
     """Every stored cell, with form, statement and report year taken from the
     storage paths: ``cik, accession, form, statement, report_year, row_idx,
     col_idx, text``. Filters on the partition columns prune folders."""
-    df = spark.read.schema(STORE_SCHEMA).options(**CSV_OPTIONS).csv(path)
+    df = spark.read.schema(STORE_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
     return df.select(*STORE_COLUMNS)
 
 
@@ -112,7 +116,7 @@ def append_statements(spark: SparkSession, cells: DataFrame, path: str) -> None:
     new = pending_statements(cells.select(*STORE_COLUMNS), stored_statements(spark, path))
     out = new.repartition(*STATEMENT_KEY).sortWithinPartitions(*STORE_PARTITIONS, "cik", "accession")
     out.select("cik", "accession", "row_idx", "col_idx", "text", *STORE_PARTITIONS) \
-        .write.mode("append").partitionBy(*STORE_PARTITIONS).options(**CSV_OPTIONS).csv(path)
+        .write.mode("append").partitionBy(*STORE_PARTITIONS).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def publish_facts(facts: DataFrame, path: str) -> None:
