@@ -44,22 +44,33 @@ def latest_observation(series: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Dat
     return last.select("series_id", "o.obs_date", "o.value")
 
 
+def _inflation_terms(series: DataFrame, base_date: dt.date, as_of: dt.date) -> list:
+    """Aggregate expressions over the series table: the CPI value at exactly
+    ``base_date`` and the last CPI observation on or before ``as_of``."""
+    is_cpi = F.col("series_id") == CPI
+    upto = is_cpi & (F.col("obs_date") <= F.lit(as_of))
+    return [
+        F.max(F.when(is_cpi & (F.col("obs_date") == F.lit(base_date)), F.col("value"))).alias("base"),
+        F.max_by(F.col("value"), F.when(upto, F.col("obs_date"))).alias("latest"),
+        F.max(F.when(upto, F.col("obs_date"))).alias("latest_date"),
+    ]
+
+
+def _inflation() -> F.Column:
+    base = F.when(F.col("base") != 0, F.col("base"))
+    return F.try_divide(F.col("latest") - base, base)
+
+
 def inflation_rate(series: DataFrame, base_date: dt.date = DEFAULT_BASE,
                    as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Cumulative CPI inflation ``(latest - base) / base`` from the value at
     exactly ``base_date`` to the last observation on or before ``as_of``.
     One row: ``base_date, latest_date, inflation``; NULL inflation when the
-    base is absent, NULL or 0, or the latest value is NULL."""
-    cpi = series.where(F.col("series_id") == CPI)
-    upto = F.col("obs_date") <= F.lit(as_of)
-    agg = cpi.agg(
-        F.max(F.when(F.col("obs_date") == F.lit(base_date), F.col("value"))).alias("base"),
-        F.max_by(F.struct("obs_date", "value"), F.when(upto, F.col("obs_date"))).alias("last"),
-        F.max(F.when(upto, F.col("obs_date"))).alias("latest_date"))
-    latest = F.when(F.col("latest_date").isNotNull(), F.col("last.value"))
-    base = F.when(F.col("base") != 0, F.col("base"))
+    base is absent, NULL or 0, or the latest value is NULL. A single global
+    aggregate, partially aggregated in every task."""
+    agg = series.agg(*_inflation_terms(series, base_date, as_of))
     return agg.select(F.lit(base_date).alias("base_date"), "latest_date",
-                      F.try_divide(latest - base, base).alias("inflation"))
+                      _inflation().alias("inflation"))
 
 
 def risk_free_rate(series: DataFrame, base_date: dt.date = DEFAULT_BASE,
@@ -71,13 +82,14 @@ def risk_free_rate(series: DataFrame, base_date: dt.date = DEFAULT_BASE,
     ``risk_free_as_written`` is ``1 + t + i``, which is how the historical
     formula ``1 + t / 1 + i`` evaluates; it mixes a percentage with a
     fraction and is kept only for comparison. ``risk_free_textbook`` is the
-    nominal rate as a fraction, ``t / 100``.
+    nominal rate as a fraction, ``t / 100``. Both series are read in one
+    global aggregate, so no join is needed.
     """
-    bill = latest_observation(series.where(F.col("series_id") == TBILL), as_of) \
-        .agg(F.max("value").alias("tbill"))
-    infl = inflation_rate(series, base_date, as_of).select("inflation")
-    both = bill.withColumn("one", F.lit(1)).join(infl.withColumn("one", F.lit(1)), "one")
+    bill_upto = (F.col("series_id") == TBILL) & (F.col("obs_date") <= F.lit(as_of))
+    agg = series.agg(F.max_by(F.col("value"), F.when(bill_upto, F.col("obs_date"))).alias("tbill"),
+                     *_inflation_terms(series, base_date, as_of))
+    x = agg.select("tbill", _inflation().alias("inflation"))
     t, i = F.col("tbill"), F.col("inflation")
-    return both.select("tbill", "inflation",
-                       (F.lit(1.0) + t + i).alias("risk_free_as_written"),
-                       (t / F.lit(100.0)).alias("risk_free_textbook"))
+    return x.select("tbill", "inflation",
+                    (F.lit(1.0) + t + i).alias("risk_free_as_written"),
+                    (t / F.lit(100.0)).alias("risk_free_textbook"))
