@@ -55,23 +55,28 @@ def _income(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -- sheets and facts -------------------------------------------------------
 
 def list_sheets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sheets of every workbook that could be opened, with the filing's accession."""
     return wb.list_sheets(Tables(spark, sf_dir).workbook_sheets)
 
 
 def classify_sheets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each readable workbook's income, balance-sheet and cash-flow sheet, by exact alias."""
     return sh.classify_sheets(wb.list_sheets(Tables(spark, sf_dir).workbook_sheets))
 
 
 def match_sheets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Statement sheets chosen by loose name pattern, the highest matching sheet index winning."""
     return sh.match_sheets(wb.list_sheets(Tables(spark, sf_dir).workbook_sheets))
 
 
 def report_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The report year of each readable workbook, read from its first sheet's header rows."""
     t = Tables(spark, sf_dir)
     return wb.report_year(t.workbook_sheets, t.sheet_cells)
 
 
 def read_workbook_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every cell of the chosen statement sheets, tagged with statement type and report year."""
     t = Tables(spark, sf_dir)
     meta = sh.statement_sheets(t.workbook_sheets, wb.report_year(t.workbook_sheets, t.sheet_cells))
     return sh.statement_cells(meta, t.sheet_cells).select(
@@ -79,18 +84,22 @@ def read_workbook_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def label_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Statement cells as long-form facts: account label, occurrence and fiscal year per amount cell."""
     return _facts(spark, sf_dir).labelled.drop("col_idx")
 
 
 def drop_marker_row(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Facts without each statement's leading 'Income Statement [Abstract]' marker row."""
     return _facts(spark, sf_dir).unmarked.drop("col_idx")
 
 
 def cast_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Facts with amount text converted to numbers; text that is not a number becomes NULL."""
     return _facts(spark, sf_dir).facts.drop("col_idx")
 
 
 def ingest_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Everything the statement ingest could not use, with the stage and reason."""
     t = Tables(spark, sf_dir)
     return st.ingest_rejects(t.workbook_sheets, t.sheet_cells, t.index_lines)
 
@@ -98,24 +107,29 @@ def ingest_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -- merged statements ------------------------------------------------------
 
 def merge_first(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Overlapping reports merged per company statement: first report wins each year, rows by position."""
     return mg.merge_first(_all_facts(spark, sf_dir))
 
 
 def merge_last(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Overlapping reports merged per company statement: latest report wins each year, rows by label."""
     return mg.merge_last(_all_facts(spark, sf_dir))
 
 
 def merge_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Multi-year statement per company: first report wins each year, every label of any report kept."""
     return mg.merge_statements(_all_facts(spark, sf_dir))
 
 
 def fill_missing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merged statements completed to a full label-by-year grid, zeros where nothing was reported."""
     facts = mg.usable_facts(_all_facts(spark, sf_dir))
     return mg.fill_missing(mg.merge_statements(facts), mg.statement_labels(facts),
                            mg.year_winners(facts).select(*mg.GROUP, "fiscal_year"))
 
 
 def formatted_statement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every company's multi-year annual income statement, merged and zero-filled."""
     return st.formatted_statement(_income(spark, sf_dir))
 
 
@@ -130,87 +144,105 @@ def _formatted_once(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def pivot_statement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The annual income statement as an account-by-year matrix, years ascending."""
     return mg.pivot_statement(_formatted_once(spark, sf_dir))
 
 
 # -- growth and forecasts ---------------------------------------------------
 
 def revenue_series(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each company's revenue per fiscal year, 'Revenue' outranking 'Net sales'."""
     return gr.revenue_series(formatted_statement(spark, sf_dir))
 
 
 def growth_series(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Year-over-year revenue growth per company."""
     return gr.growth_series(revenue_series(spark, sf_dir))
 
 
 def latest_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each company's most recent revenue growth rate."""
     return gr.latest_growth(growth_series(spark, sf_dir))
 
 
 def insert_growth_row(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The annual income statement with a 'Growth rate' line directly under revenue."""
     statement = _formatted_once(spark, sf_dir)
     return gr.insert_growth_row(statement, gr.growth_series(gr.revenue_series(statement)))
 
 
 def statement_with_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Restated income statement (latest report wins, no zero fill) with a growth line."""
     return st.statement_with_growth(_income(spark, sf_dir))
 
 
 def forecast_periods(spark: SparkSession, sf_dir: str, periods: int = 5) -> DataFrame:
+    """Each company's historical fiscal years plus the years to project."""
     return fc.forecast_periods(_formatted_once(spark, sf_dir), periods)
 
 
 def forecast_accounts(spark: SparkSession, sf_dir: str, periods: int = 5) -> DataFrame:
+    """Every income-statement account projected at the latest revenue growth, rounding up each year."""
     statement = _formatted_once(spark, sf_dir)
     growth = gr.latest_growth(gr.growth_series(gr.revenue_series(statement)))
     return fc.forecast_accounts(statement.drop("line_no"), growth, periods)
 
 
 def forecast_statement(spark: SparkSession, sf_dir: str, periods: int = 5) -> DataFrame:
+    """Every company's annual income statement with history and projected years."""
     return st.forecast_statement(_income(spark, sf_dir), periods)
 
 
 def read_filing_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every quarterly master index line parsed into one row per filing."""
     return _read_filing_index(Tables(spark, sf_dir).index_lines)
 
 
 def find_filings(spark: SparkSession, sf_dir: str, form: str = fl.ANNUAL_FORM) -> DataFrame:
+    """Annual reports (form exactly 10-K) of every registry company."""
     t = Tables(spark, sf_dir)
     return fl.find_filings(_read_filing_index(t.index_lines), t.registry, form)
 
 
 def find_filings_suffix(spark: SparkSession, sf_dir: str, form: str = fl.ANNUAL_FORM) -> DataFrame:
+    """Annual-report lookup with the loose form match that also accepts 'NT 10-K'."""
     t = Tables(spark, sf_dir)
     return fl.find_filings(_read_filing_index(t.index_lines), t.registry, form, match="suffix")
 
 
 def pending_index_files(spark: SparkSession, sf_dir: str, first_year: int = 2015,
                         last_year: int = 2026) -> DataFrame:
+    """Quarterly index files not yet landed, with their download addresses."""
     return fl.pending_index_files(spark, Tables(spark, sf_dir).landed_files, first_year, last_year)
 
 
 def report_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Workbook download manifest of every registry company's annual reports, marking landed ones."""
     return fl.report_urls(find_filings(spark, sf_dir), Tables(spark, sf_dir).landed_files)
 
 
 # -- companies --------------------------------------------------------------
 
 def read_companies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The company registry, one row per entry in file order."""
     return rg.read_companies(Tables(spark, sf_dir).registry)
 
 
 def write_companies(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+    """Overwrite the stored company table with the registry and read it back."""
     path = path or scratch_path(spark, "companies")
     rg.write_companies(read_companies(spark, sf_dir), path)
     return rg.read_companies(rg.read_company_table(spark, path))
 
 
 def resolve_cik(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each traded stock symbol mapped to its filer id by the registry's first-match rule."""
     t = Tables(spark, sf_dir)
     return co.resolve_cik(co.stock_requests(t.price_bars), t.registry)
 
 
 def resolve_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each traded stock symbol mapped to the market index it is measured against."""
     t = Tables(spark, sf_dir)
     return co.resolve_benchmark(co.stock_requests(t.price_bars), t.registry)
 
@@ -218,58 +250,71 @@ def resolve_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -- macro series -----------------------------------------------------------
 
 def read_macro_series(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Latest-vintage monthly CPI and three-month bill values as numbers."""
     return mc.read_macro_series(Tables(spark, sf_dir).macro_obs)
 
 
 def latest_observation(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The last observation of each macro series on or before a date."""
     return mc.latest_observation(read_macro_series(spark, sf_dir), as_of)
 
 
 def inflation_rate(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Cumulative CPI inflation from the base month to the latest observation."""
     return mc.inflation_rate(read_macro_series(spark, sf_dir), as_of=as_of)
 
 
 def risk_free_rate(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The risk-free rate from the latest bill rate, as originally written and as a fraction."""
     return mc.risk_free_rate(read_macro_series(spark, sf_dir), as_of=as_of)
 
 
 # -- prices and risk --------------------------------------------------------
 
 def read_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One adjusted close per symbol and day, the latest delivery winning."""
     return px.read_prices(Tables(spark, sf_dir).price_bars)
 
 
 def lookback_window(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF,
                     years: int = 5) -> DataFrame:
+    """Clean closes of the last N calendar years up to a date."""
     return px.lookback_window(read_prices(spark, sf_dir), as_of, years)
 
 
 def resample_prices(spark: SparkSession, sf_dir: str, interval: str = "month") -> DataFrame:
+    """One closing price per symbol and interval (day, week or month)."""
     return px.resample_prices(lookback_window(spark, sf_dir), interval)
 
 
 def log_returns(spark: SparkSession, sf_dir: str, interval: str = "month") -> DataFrame:
+    """Log returns between consecutive resampled closes of each symbol."""
     return px.log_returns(resample_prices(spark, sf_dir, interval))
 
 
 def align_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each stock and its benchmark index on one calendar, returns taken after alignment."""
     t = Tables(spark, sf_dir)
     return rp.aligned(t.price_bars, t.registry)
 
 
 def market_return(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mean log return of each benchmark index over the lookback window, not annualised."""
     return rp.market_returns(Tables(spark, sf_dir).price_bars)
 
 
 def return_covariance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sample covariance of each stock's returns with its benchmark's, over complete pairs."""
     return rk.return_covariance(align_prices(spark, sf_dir))
 
 
 def market_variance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sample variance of the benchmark returns on each stock's aligned calendar."""
     return rk.market_variance(align_prices(spark, sf_dir))
 
 
 def beta(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each stock's beta: complete-pair covariance over all-return market variance."""
     return rk.beta(align_prices(spark, sf_dir))
 
 
@@ -291,12 +336,14 @@ def _stored_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def write_statement_csv(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+    """Append every extracted statement sheet to the CSV store and read the store back."""
     path = path or scratch_path(spark, "statement-store")
     so.append_statements(spark, _stored_cells(spark, sf_dir), path)
     return so.read_statement_store(spark, path)
 
 
 def read_statement_csv(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+    """Every stored statement read back from the CSV store as cells, in row order."""
     path = path or scratch_path(spark, "statement-store")
     so.append_statements(spark, _stored_cells(spark, sf_dir), path)
     return so.read_statement_store(spark, path)
@@ -319,6 +366,7 @@ def pending_statements(spark: SparkSession, sf_dir: str, cutoff: dt.datetime = S
 
 
 def write_statement_tables(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+    """Publish numeric statement facts, replacing each company statement wholesale."""
     path = path or scratch_path(spark, "statement-tables")
     so.publish_facts(_facts(spark, sf_dir).facts, path)
     return so.read_published_facts(spark, path)
@@ -326,6 +374,7 @@ def write_statement_tables(spark: SparkSession, sf_dir: str, path: str | None =
 
 def ingest_filings(spark: SparkSession, sf_dir: str, form: str = fl.ANNUAL_FORM,
                    path: str | None = None) -> DataFrame:
+    """End-to-end ingest from the index and landed workbooks to the statement store."""
     t = Tables(spark, sf_dir)
     path = path or scratch_path(spark, "statement-store")
     result = ig.ingest_filings(spark, t.registry, t.index_lines, t.workbook_sheets, t.sheet_cells,
@@ -362,6 +411,7 @@ def upsert_macro_series(spark: SparkSession, sf_dir: str, path: str | None = Non
 
 def stream_price_bars(spark: SparkSession, sf_dir: str, table: str | None = None,
                       checkpoint: str | None = None) -> DataFrame:
+    """Apply landed price deliveries as a stream to the current price table and read it."""
     shared_root(spark)
     table = table or scratch_path(spark, "prices")
     checkpoint = checkpoint or scratch_path(spark, "prices-checkpoint")
@@ -372,6 +422,7 @@ def stream_price_bars(spark: SparkSession, sf_dir: str, table: str | None = None
 
 def stream_filing_index(spark: SparkSession, sf_dir: str, table: str | None = None,
                         checkpoint: str | None = None) -> DataFrame:
+    """Apply landed index lines as a stream to the de-duplicated filings table and read it."""
     shared_root(spark)
     table = table or scratch_path(spark, "filings")
     checkpoint = checkpoint or scratch_path(spark, "filings-checkpoint")
