@@ -378,7 +378,8 @@ def ingest_filings(spark: SparkSession, sf_dir: str, form: str = fl.ANNUAL_FORM,
     t = Tables(spark, sf_dir)
     path = path or scratch_path(spark, "statement-store")
     result = ig.ingest_filings(spark, t.registry, t.index_lines, t.workbook_sheets, t.sheet_cells,
-                               t.landed_files, path, form)
+                               t.landed_files, path, form,
+                               manifest_path=f"{path}-manifest", rejects_path=f"{path}-rejects")
     return result.store
 
 

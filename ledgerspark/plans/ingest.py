@@ -23,7 +23,8 @@ class IngestResult:
 
 def ingest_filings(spark: SparkSession, registry: DataFrame, index_lines: DataFrame,
                    workbook_sheets: DataFrame, sheet_cells: DataFrame, landed_files: DataFrame,
-                   store_path: str, form: str = fl.ANNUAL_FORM) -> IngestResult:
+                   store_path: str, form: str = fl.ANNUAL_FORM, manifest_path: str | None = None,
+                   rejects_path: str | None = None) -> IngestResult:
     """Store the statement sheets of every landed, readable workbook whose
     filing is one of the registry companies' filings of ``form``.
 
@@ -31,10 +32,18 @@ def ingest_filings(spark: SparkSession, registry: DataFrame, index_lines: DataFr
     whether it landed. Only landed workbooks are read; statements already in
     the store are skipped, so a rerun, or a rerun after a failed run, leaves
     the same store with no cell twice.
+
+    When ``manifest_path`` and ``rejects_path`` are given, the run also
+    replaces the download manifest (every wanted workbook, landed or not) and
+    the quarantine list (unreadable workbooks, missing statement sheets) at
+    those paths, as Parquet snapshots of this run.
     """
     filings = read_filing_index(index_lines)
     found = fl.find_filings(filings, registry, form)
     manifest = fl.report_urls(found, landed_files)
+    if manifest_path:
+        manifest.write.mode("overwrite").parquet(manifest_path)
+        manifest = spark.read.parquet(manifest_path)
     wanted = manifest.where("landed").select("path", "cik", "accession")
     books = workbook_sheets.join(wanted.select("path"), "path", "left_semi")
     meta = statement_sheets(books, report_year(books, sheet_cells)) \
@@ -43,4 +52,7 @@ def ingest_filings(spark: SparkSession, registry: DataFrame, index_lines: DataFr
     store.append_statements(spark, cells, store_path)
     chosen = meta.select("path", "statement")
     rejects = open_rejects(books).unionByName(classify_rejects(readable_workbooks(books), chosen))
+    if rejects_path:
+        rejects.write.mode("overwrite").parquet(rejects_path)
+        rejects = spark.read.parquet(rejects_path)
     return IngestResult(manifest, rejects, store.read_statement_store(spark, store_path))

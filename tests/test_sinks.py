@@ -118,3 +118,17 @@ def test_price_stream_restarts_without_loss_or_repeats(spark):
     expected = _fresh("prices")
     up.upsert_prices(spark, expected, rows)
     assert _rows(up.read_price_table(spark, table)) == _rows(up.read_price_table(spark, expected))
+
+
+def test_ingest_writes_manifest_and_rejects_and_a_rerun_adds_nothing(spark, sf_small):
+    from ledgerspark import jobs
+    path = _fresh("store")
+    first = _rows(jobs.ingest_filings(spark, sf_small, path=path))
+    second = _rows(jobs.ingest_filings(spark, sf_small, path=path))
+    assert first == second and len(first) > 0
+    manifest = spark.read.parquet(f"{path}-manifest")
+    assert manifest.count() == jobs.report_urls(spark, sf_small).count()
+    stored = {r["accession"] for r in jobs.ingest_filings(spark, sf_small, path=path).collect()}
+    not_landed = {r["accession"] for r in manifest.where("NOT landed").collect()}
+    assert not (stored & not_landed)
+    assert set(spark.read.parquet(f"{path}-rejects").columns) >= {"path", "stage", "reason"}
