@@ -128,7 +128,7 @@ def test_ingest_writes_manifest_and_rejects_and_a_rerun_adds_nothing(spark, sf_s
     assert first == second and len(first) > 0
     manifest = spark.read.parquet(f"{path}-manifest")
     assert manifest.count() == jobs.report_urls(spark, sf_small).count()
-    stored = {r["accession"] for r in jobs.ingest_filings(spark, sf_small, path=path).collect()}
+    stored = {row[1] for row in second}
     not_landed = {r["accession"] for r in manifest.where("NOT landed").collect()}
     assert not (stored & not_landed)
     assert set(spark.read.parquet(f"{path}-rejects").columns) >= {"path", "stage", "reason"}
