@@ -29,9 +29,15 @@ def current_bars(price_bars: DataFrame) -> DataFrame:
     return best.select("symbol", "price_date", "b.close", "b.adj_close", "b.loaded_at")
 
 
-def read_prices(price_bars: DataFrame) -> DataFrame:
+def read_prices(price_bars: DataFrame, symbols: DataFrame | None = None) -> DataFrame:
     """One adjusted close per symbol and day, the latest delivery winning:
-    ``symbol, price_date, adj_close`` (zero and NULL closes kept)."""
+    ``symbol, price_date, adj_close`` (zero and NULL closes kept).
+
+    ``symbols`` (a ``symbol`` column) restricts the result to those symbols;
+    the semi join runs before the aggregation, and adaptive execution
+    broadcasts the symbol list when it is small."""
+    if symbols is not None:
+        price_bars = price_bars.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
     return current_bars(price_bars).select("symbol", "price_date", "adj_close")
 
 

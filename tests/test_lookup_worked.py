@@ -54,3 +54,27 @@ def test_pending_index_quarters(spark):
     out = fl.pending_index_files(spark, landed, 2021, 2021).orderBy("quarter").collect()
     assert [r["quarter"] for r in out] == [2, 3, 4]
     assert out[0]["url"] == "https://www.sec.gov/Archives/edgar/full-index/2021/QTR2/master.idx"
+
+
+def test_index_files_that_are_not_utf8_are_read_as_latin1(spark, scratch):
+    from ledgerspark.sources.filing_index import read_index_text
+    # A made-up index file with an accented company name in ISO-8859-1.
+    text = ("CIK|Company Name|Form Type|Date Filed|Filename\n"
+            "1001|CAFÉ CORP|10-K|2021-02-19|edgar/data/1001/0000001001-21-000007.txt\n")
+    with open(f"{scratch}/master2021QTR1.idx", "wb") as fh:
+        fh.write(text.encode("latin-1"))
+    lines = read_index_text(spark, f"{scratch}/master2021QTR1.idx")
+    filings = read_filing_index(lines).collect()
+    assert [r["company_name"] for r in filings] == ["CAFÉ CORP"]
+    assert lines.where("line_no = 1").collect()[0]["source_file"] == "master2021QTR1.idx"
+
+
+def test_price_reader_keeps_only_requested_symbols(spark):
+    import datetime as dt
+    from ledgerspark.operators import prices as px
+    t = dt.datetime(2024, 1, 3)
+    bars = spark.createDataFrame(
+        [("A", dt.date(2024, 1, 2), 1.0, 1.0, 0, t), ("B", dt.date(2024, 1, 2), 2.0, 2.0, 0, t)],
+        "symbol string, price_date date, close double, adj_close double, volume bigint, loaded_at timestamp")
+    wanted = spark.createDataFrame([("B",), ("B",), ("C",)], "symbol string")
+    assert [r["symbol"] for r in px.read_prices(bars, wanted).collect()] == ["B"]
