@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.text import first_year
 from ledgerspark.sources.workbooks import list_sheets
 
 STATEMENTS = ("income", "balance", "cash")
@@ -114,3 +115,37 @@ def statement_cells(sheet_meta: DataFrame, sheet_cells: DataFrame) -> DataFrame:
     metadata; a sheet chosen for two statements appears once per statement."""
     cells = sheet_cells.select("path", "sheet_idx", "row_idx", "col_idx", "text")
     return cells.join(sheet_meta, ["path", "sheet_idx"])
+
+
+def chosen_sheets(workbook_sheets: DataFrame, filings: DataFrame | None = None) -> DataFrame:
+    """Per chosen statement sheet: ``path, cik, accession, statement,
+    sheet_idx`` and, when ``filings`` is given, the filing's ``form``.
+    Built from the sheet lists and the index alone; no cell is read."""
+    chosen = classify_sheets(list_sheets(workbook_sheets)).drop("sheet_name")
+    if filings is not None:
+        chosen = chosen.join(filings.select("cik", "accession", "form"), ["cik", "accession"], "left")
+    return chosen
+
+
+def cells_with_report_year(sheets: DataFrame, sheet_cells: DataFrame) -> DataFrame:
+    """All cells of the chosen statement sheets (:func:`chosen_sheets`),
+    tagged with the sheet's metadata and the workbook's ``report_year``, from
+    a single scan of the cells.
+
+    The first sheet's two header rows are joined in alongside the statement
+    sheets; the report year (first four-digit run, by column, row 0 before
+    row 1) is a window over the workbook's cells, and the header rows are
+    dropped afterwards. The window partitions by workbook, a layout every
+    later per-sheet window reuses, and a workbook is bounded in size.
+    """
+    meta_cols = [c for c in ("cik", "accession", "form") if c in sheets.columns]
+    targets = sheets.select("path", "sheet_idx", "statement", *meta_cols)
+    headers = sheets.select("path", *meta_cols).dropDuplicates(["path"]).select(
+        "path", F.lit(0).alias("sheet_idx"), F.lit(None).cast("string").alias("statement"), *meta_cols)
+    cells = sheet_cells.select("path", "sheet_idx", "row_idx", "col_idx", "text") \
+        .join(targets.unionByName(headers), ["path", "sheet_idx"])
+    is_header = F.col("statement").isNull()
+    cells = cells.where(~is_header | (F.col("row_idx") <= 1))
+    year = F.when(is_header, first_year(F.col("text")))
+    first = F.min_by(year, F.when(year.isNotNull(), F.struct("col_idx", "row_idx")))
+    return cells.withColumn("report_year", first.over(Window.partitionBy("path"))).where(~is_header)

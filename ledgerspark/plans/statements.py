@@ -11,10 +11,10 @@ from ledgerspark.operators import forecast as fc
 from ledgerspark.operators import growth as gr
 from ledgerspark.operators import merge as mg
 from ledgerspark.operators import periods as pr
-from ledgerspark.operators.sheets import classify_rejects, statement_cells, statement_sheets
+from ledgerspark.operators.sheets import cells_with_report_year, chosen_sheets, classify_rejects
 from ledgerspark.session import materialize
 from ledgerspark.sources.filing_index import read_filing_index
-from ledgerspark.sources.workbooks import open_rejects, readable_workbooks, report_year
+from ledgerspark.sources.workbooks import open_rejects, readable_workbooks
 from ledgerspark.tables import Tables
 
 ANNUAL_FORM = "10-K"
@@ -46,17 +46,17 @@ def extract_facts(workbook_sheets: DataFrame, sheet_cells: DataFrame,
     while the join to the cells and the per-sheet shuffle see only them.
     """
     filings = read_filing_index(index_lines)
-    meta = statement_sheets(workbook_sheets, report_year(workbook_sheets, sheet_cells), filings)
+    meta = chosen_sheets(workbook_sheets, filings)
     if statements is not None:
         meta = meta.where(F.col("statement").isin(*statements))
     if forms is not None:
         meta = meta.where(F.col("form").isin(*forms))
-    # One row per chosen sheet: small next to the cells, and the product of
-    # three scans and aggregations. Materialized, it is computed once and
-    # the join with the cells is planned against its real size (a broadcast
-    # when it is small, a shuffle join otherwise).
+    # One row per chosen sheet, from the sheet lists and the index: small
+    # next to the cells. Materialized, it is computed once and the join
+    # with the cells is planned against its real size (a broadcast when it
+    # is small, a shuffle join otherwise).
     meta = materialize(meta)
-    cells = statement_cells(meta, sheet_cells)
+    cells = cells_with_report_year(meta, sheet_cells)
     annotated = pr.annotate_periods(cells)
     labelled = pr.periods_to_facts(annotated)
     unmarked = pr.drop_marker_row(labelled)

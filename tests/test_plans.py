@@ -35,10 +35,13 @@ def test_extraction_shuffles_the_cells_once(spark, sf_small):
     from ledgerspark.tables import Tables
     facts = st.extract_from_tables(Tables(spark, sf_small)).labelled
     plan = _plan(facts)
-    # The chosen sheets are checkpointed; the cells are scanned once and
-    # shuffled once by sheet, every window reusing that layout.
+    # The chosen sheets are checkpointed; the cells (report-year header
+    # rows included) are scanned once and shuffled once by workbook, every
+    # window reusing that layout. Ancestors of the scan print above it.
     assert plan.count("sheet_cells.parquet") == 1
-    assert plan.count("Exchange hashpartitioning") <= 1
+    above_scan = plan[:plan.index("FileScan parquet [path")]
+    assert above_scan.count("Exchange ") == 1
+    assert "Exchange hashpartitioning(path#" in above_scan
 
 
 def test_price_filters_reach_the_scan(spark, sf_small):
