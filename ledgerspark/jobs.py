@@ -78,8 +78,8 @@ def report_year(spark: SparkSession, sf_dir: str) -> DataFrame:
 def read_workbook_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every cell of the chosen statement sheets, tagged with statement type and report year."""
     t = Tables(spark, sf_dir)
-    meta = sh.statement_sheets(t.workbook_sheets, wb.report_year(t.workbook_sheets, t.sheet_cells))
-    return sh.statement_cells(meta, t.sheet_cells).select(
+    meta = sh.chosen_sheets(t.workbook_sheets)
+    return sh.cells_with_report_year(meta, t.sheet_cells).select(
         "path", "cik", "accession", "statement", "report_year", "sheet_idx", "row_idx", "col_idx", "text")
 
 
@@ -331,8 +331,7 @@ def capm(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame
 def _stored_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = Tables(spark, sf_dir)
     filings = _read_filing_index(t.index_lines)
-    meta = sh.statement_sheets(t.workbook_sheets, wb.report_year(t.workbook_sheets, t.sheet_cells), filings)
-    return sh.statement_cells(meta, t.sheet_cells)
+    return sh.cells_with_report_year(sh.chosen_sheets(t.workbook_sheets, filings), t.sheet_cells)
 
 
 def write_statement_csv(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
@@ -359,8 +358,7 @@ def pending_statements(spark: SparkSession, sf_dir: str, cutoff: dt.datetime = S
     cells = _stored_cells(spark, sf_dir)
     so.append_statements(spark, cells.join(early, "path", "left_semi"), path)
     filings = _read_filing_index(t.index_lines)
-    chosen = sh.statement_sheets(t.workbook_sheets, wb.report_year(t.workbook_sheets, t.sheet_cells),
-                                 filings).select(*so.STATEMENT_KEY)
+    chosen = sh.chosen_sheets(t.workbook_sheets, filings).select(*so.STATEMENT_KEY)
     missing = so.pending_statements(chosen, so.stored_statements(spark, path))
     return missing.select("cik", "accession", "form", "statement")
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import filings as fl
-from ledgerspark.operators.sheets import classify_rejects, statement_cells, statement_sheets
+from ledgerspark.operators.sheets import cells_with_report_year, chosen_sheets, classify_rejects
 from ledgerspark.sources import store
 from ledgerspark.sources.filing_index import read_filing_index
-from ledgerspark.sources.workbooks import open_rejects, readable_workbooks, report_year
+from ledgerspark.sources.workbooks import open_rejects, readable_workbooks
 
 
 @dataclass
@@ -46,9 +46,8 @@ def ingest_filings(spark: SparkSession, registry: DataFrame, index_lines: DataFr
         manifest = spark.read.parquet(manifest_path)
     wanted = manifest.where("landed").select("path", "cik", "accession")
     books = workbook_sheets.join(wanted.select("path"), "path", "left_semi")
-    meta = statement_sheets(books, report_year(books, sheet_cells)) \
-        .withColumn("form", F.lit(form))
-    cells = statement_cells(meta, sheet_cells)
+    meta = chosen_sheets(books).withColumn("form", F.lit(form))
+    cells = cells_with_report_year(meta, sheet_cells)
     store.append_statements(spark, cells, store_path)
     chosen = meta.select("path", "statement")
     rejects = open_rejects(books).unionByName(classify_rejects(readable_workbooks(books), chosen))
