@@ -99,24 +99,6 @@ def classify_rejects(readable: DataFrame, chosen: DataFrame) -> DataFrame:
     )
 
 
-def statement_sheets(workbook_sheets: DataFrame, report_years: DataFrame,
-                     filings: DataFrame | None = None) -> DataFrame:
-    """Per chosen sheet: ``path, cik, accession, statement, sheet_idx,
-    report_year`` and, when ``filings`` is given, the filing's ``form``."""
-    chosen = classify_sheets(list_sheets(workbook_sheets))
-    meta = chosen.join(report_years, "path", "left")
-    if filings is not None:
-        meta = meta.join(filings.select("cik", "accession", "form"), ["cik", "accession"], "left")
-    return meta
-
-
-def statement_cells(sheet_meta: DataFrame, sheet_cells: DataFrame) -> DataFrame:
-    """All cells of the chosen statement sheets, tagged with the sheet's
-    metadata; a sheet chosen for two statements appears once per statement."""
-    cells = sheet_cells.select("path", "sheet_idx", "row_idx", "col_idx", "text")
-    return cells.join(sheet_meta, ["path", "sheet_idx"])
-
-
 def chosen_sheets(workbook_sheets: DataFrame, filings: DataFrame | None = None) -> DataFrame:
     """Per chosen statement sheet: ``path, cik, accession, statement,
     sheet_idx`` and, when ``filings`` is given, the filing's ``form``.
