@@ -78,3 +78,19 @@ def test_price_reader_keeps_only_requested_symbols(spark):
         "symbol string, price_date date, close double, adj_close double, volume bigint, loaded_at timestamp")
     wanted = spark.createDataFrame([("B",), ("B",), ("C",)], "symbol string")
     assert [r["symbol"] for r in px.read_prices(bars, wanted).collect()] == ["B"]
+
+
+def test_sheet_choice_by_alias_and_by_pattern(spark):
+    from ledgerspark.operators import sheets as sh
+    from ledgerspark.sources.workbooks import list_sheets
+    path = "edgar/data/1001/000000100121000007/Financial_Report.xlsx"
+    names = ["Document and Entity Information", "Consolidated Statements of Oper",
+             "Consolidated Statements of Inco", "Consolidated Balance Sheets",
+             "Consolidated Statements of Cash"]
+    ws = spark.createDataFrame([(path, 1001, i, n, "ok") for i, n in enumerate(names)],
+                               "path string, cik bigint, sheet_idx int, sheet_name string, status string")
+    sheets = list_sheets(ws)
+    by_alias = {r["statement"]: r["sheet_idx"] for r in sh.classify_sheets(sheets).collect()}
+    assert by_alias == {"income": 1, "balance": 3, "cash": 4}
+    by_pattern = {r["statement"]: r["sheet_idx"] for r in sh.match_sheets(sheets).collect()}
+    assert by_pattern == {"income": 2, "cash flow": 4}
