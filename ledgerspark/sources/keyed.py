@@ -42,7 +42,9 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys: list[str]
     shared_root(spark)
     merged = pick_per_key(batch, keys, order, pick)
     if path_exists(spark, path):
-        touched = [r[0] for r in merged.select(partition_col).distinct().collect()]
+        # The partition is a function of the key, so the raw batch names the
+        # same partitions as the aggregated one, without aggregating twice.
+        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
         if not touched:
             return
         current = spark.read.parquet(path).select(*batch.columns)
