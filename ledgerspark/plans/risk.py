@@ -10,6 +10,7 @@ from ledgerspark.operators import companies as co
 from ledgerspark.operators import macro as mc
 from ledgerspark.operators import prices as px
 from ledgerspark.operators import risk as rk
+from ledgerspark.session import materialize
 
 DEFAULT_AS_OF = dt.date(2026, 10, 1)
 
@@ -21,21 +22,37 @@ def resampled(price_bars: DataFrame, as_of: dt.date = DEFAULT_AS_OF, years: int
     return px.resample_prices(window, interval)
 
 
+def benchmarks(price_bars: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each traded stock's benchmark index, materialized once: a small table
+    (one row per traded stock) that both sides of the alignment use."""
+    return materialize(co.resolve_benchmark(co.stock_requests(price_bars), registry))
+
+
 def aligned(price_bars: DataFrame, registry: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
-            years: int = 5, interval: str = "month") -> DataFrame:
-    benchmarks = co.resolve_benchmark(co.stock_requests(price_bars), registry)
-    return px.align_prices(resampled(price_bars, as_of, years, interval), benchmarks)
+            years: int = 5, interval: str = "month",
+            closes: DataFrame | None = None) -> DataFrame:
+    """Stocks and their benchmarks on one calendar. The resampled closes feed
+    both the stock and the index side, so they are computed once (or passed
+    in as ``closes``) rather than read from the price table twice."""
+    if closes is None:
+        closes = materialize(resampled(price_bars, as_of, years, interval))
+    return px.align_prices(closes, benchmarks(price_bars, registry))
 
 
 def market_returns(price_bars: DataFrame, as_of: dt.date = DEFAULT_AS_OF, years: int = 5,
-                   interval: str = "month") -> DataFrame:
-    return rk.market_return(px.log_returns(resampled(price_bars, as_of, years, interval)))
+                   interval: str = "month", closes: DataFrame | None = None) -> DataFrame:
+    if closes is None:
+        closes = resampled(price_bars, as_of, years, interval)
+    return rk.market_return(px.log_returns(closes))
 
 
 def capm(price_bars: DataFrame, registry: DataFrame, macro_obs: DataFrame,
          as_of: dt.date = DEFAULT_AS_OF, years: int = 5, interval: str = "month") -> DataFrame:
-    """Beta, market return, risk-free rates and CAPM expected return per stock."""
-    betas = rk.beta(aligned(price_bars, registry, as_of, years, interval))
-    market = market_returns(price_bars, as_of, years, interval)
+    """Beta, market return, risk-free rates and CAPM expected return per stock.
+    The price table is read once into resampled closes that serve both the
+    betas and the market returns."""
+    closes = materialize(resampled(price_bars, as_of, years, interval))
+    betas = rk.beta(aligned(price_bars, registry, as_of, years, interval, closes))
+    market = market_returns(price_bars, as_of, years, interval, closes)
     rates = mc.risk_free_rate(mc.read_macro_series(macro_obs), as_of=as_of)
     return rk.capm(betas, market, rates, interval)
