@@ -23,9 +23,9 @@ def resampled(price_bars: DataFrame, as_of: dt.date = DEFAULT_AS_OF, years: int
 
 
 def benchmarks(price_bars: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each traded stock's benchmark index, materialized once: a small table
-    (one row per traded stock) that both sides of the alignment use."""
-    return materialize(co.resolve_benchmark(co.stock_requests(price_bars), registry))
+    """Each traded stock's benchmark index: one row per traded stock. Both
+    sides of the alignment use the same plan, so its shuffle is reused."""
+    return co.resolve_benchmark(co.stock_requests(price_bars), registry)
 
 
 def aligned(price_bars: DataFrame, registry: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
