@@ -1,20 +1,18 @@
-"""Jaccard join of documents on word shingles, by pivots in nested regions.
+"""Jaccard join of documents on word shingles, by pivots and their regions.
 
 One minus the Jaccard similarity of two shingle sets is a metric. Over a whole
 corpus almost all distances are 1, so that no document tells others apart from
-afar; the first regions are therefore formed by min-hashes. Each of ``BANDS``
-regions a document lies in holds those that agree in ``ROWS`` min-hashes, and
-two documents at a similarity of 0.8 miss each other in all of them with a
-probability of 3 in a billion.
-
-Within a region everything is exact. Its smallest set is the pivot, and every
-member's distance from it is measured. If two members link, then either both
-link with the pivot, or they share shingles that the pivot lacks: with fewer in
-common than the pivot holds, the bound on distances rules them out. So members
-are copied into regions within the region, one for each shingle of theirs
-beyond the pivot that a partner can't do without, and these join in the same
-way, until no region holds documents that aren't connected yet. A thousand
-near copies take about a thousand comparisons a level, not a million.
+afar; what can be near is therefore found by min-hashes. Documents that agree in
+``ROWS`` min-hashes of one of ``BANDS`` bands are neighbours, and two documents
+at a similarity of 0.8 miss each other in all bands with a probability of 3 in a
+billion.
+
+The first document of every set of neighbours is a pivot, and its region holds
+all its neighbours, so boundary documents lie in several regions. Distances from
+the pivot are exact. Documents that link with it are connected already, and a
+region all of whose documents are needs no more work.
+Regions that still hold unconnected documents are joined exactly, in blocks of
+a bounded size, which return no more links than connect their documents.
 """
 
 from __future__ import annotations
@@ -28,6 +26,7 @@ from ledgerspark.llm.components import components, stored
 from ledgerspark.llm.words import WHITESPACE, mix, split_words, text_blocks, window_hashes
 
 BANDS, ROWS = 50, 5
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 1_000_000
 _RNG = np.random.default_rng(5)
 _FACTORS = (_RNG.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1))[:, None]
 _SHIFTS = _RNG.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)[:, None]
@@ -92,42 +91,70 @@ def _sets(size: int):
     return run
 
 
-def _compared(percent: int, level: int):
-    """Similarity of a member to its pivot, and its regions within the region."""
+def _linked(percent: int):
+    """Whether the two sets of each row link."""
     def run(batches):
         for batch in batches:
-            links, inner = [], []
-            for pivot, first, second in zip(batch.column(0).to_pylist(), batch.column(2), batch.column(3)):
+            links = []
+            for first, second in zip(batch.column(2), batch.column(3)):
                 a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (first, second))
-                place = np.minimum(np.searchsorted(a, b), len(a) - 1)
-                beyond = b[a[place] != b]
-                both = len(b) - len(beyond)
-                links.append(100 * both >= percent * (len(a) + len(beyond)))
-                # A partner has at least as many shingles as the pivot, and shares so many.
-                smallest = max(len(a), -(-percent * len(b) // 100))
-                needed = max(1, -(-percent * (len(b) + smallest) // (100 + percent)) - both)
-                seed = mix(np.array([pivot * 64 + level], np.int64).view(np.uint64))
-                inner.append(mix(beyond[:max(0, len(beyond) - needed + 1)] ^ seed).view(np.int64))
-            ends = np.concatenate([[0], np.cumsum([len(x) for x in inner])]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(links, pa.bool_()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *inner])))],
-                ["a", "b", "is_link", "regions"])
+                both = int((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum())
+                links.append(100 * both >= percent * (len(a) + len(b) - both))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(links, pa.bool_())], ["a", "b", "is_link"])
 
     return run
 
 
-def compare_with_pivots(spread: DataFrame, sets: DataFrame, percent: int, level: int) -> DataFrame:
-    """``a`` (the pivot), ``b``, ``is_link`` and ``regions`` of every member of the
-    regions in ``spread`` (``region``, ``doc_id``, ``n_shingles``)."""
-    size = F.struct("n_shingles", "doc_id")
-    shared = (spread.groupBy("region").agg(F.min(size).alias("least"), F.max(size).alias("most"))
-              .filter("least != most").select("region", F.col("least.doc_id").alias("a")))
-    pairs = (spread.join(shared, "region").filter("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct())
-    return stored(pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
-                  .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
-                  .select("a", "b", "set_a", "set_b")
-                  .mapInArrow(_compared(percent, level), "a long, b long, is_link boolean, regions array<long>"), "compared")
+def shared_counts(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many shingles each two of the sets share, by products of 0/1 matrices."""
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    place = np.cumsum(times > 1) - 1   # only shingles of two sets or more matter
+    use = times[column] > 1
+    rows, column = rows[use], place[column[use]]
+    order = np.argsort(column, kind="stable")
+    rows, column = rows[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, columns):
+        low, high = np.searchsorted(column, (first, first + columns))
+        part = np.zeros((len(sets), columns), np.float32)
+        part[rows[low:high], column[low:high] - first] = 1
+        shared += part @ part.T
+    return shared
+
+
+def _joined_block(percent: int):
+    """Links that connect what is connected within one block."""
+    def run(table: pa.Table) -> pa.Table:
+        ids = table["doc_id"].to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        size = np.array([len(s) for s in sets], np.float64)
+        shared = shared_counts(sets)
+        near = 100 * shared >= percent * (size[:, None] + size[None] - shared)
+        np.fill_diagonal(near, True)
+        label, before = np.arange(len(ids)), None
+        while before is None or (label != before).any():
+            before = label
+            label = np.where(near, label[None], len(ids)).min(axis=1)
+        moved = label != np.arange(len(ids))
+        return pa.table({"a": ids[label[moved]], "b": ids[moved]})
+
+    return run
+
+
+def region_blocks(regions: DataFrame) -> DataFrame:
+    """``pivot``, ``block`` and ``doc_id``: every two documents of a region meet in a block.
+
+    A region is dealt into parts of about ``BLOCK_DOCUMENTS`` documents and
+    ``BLOCK_SHINGLES`` shingles at most; each two parts make a block.
+    """
+    parts = regions.groupBy("pivot").agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS),
+                                                    F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("parts"))
+    dealt = regions.join(parts, "pivot").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+    others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
+        F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: i != F.col("part")))
+    return (dealt.withColumn("other", F.explode(others))
+            .select("pivot", F.struct(F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).alias("block"), "doc_id"))
 
 
 def link_documents(documents: DataFrame, similarity_percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -145,31 +172,29 @@ def link_documents(documents: DataFrame, similarity_percent: int = 80, shingle_w
     classes = (sketches.filter("n_shingles > 0 and doc_id is not null").groupBy(*same)
                .agg(F.min("doc_id").alias("class_id")))
     of_class = stored(sketches.drop("regions").join(classes, same, "left"), "classes")
-    spread = (sketches.join(of_class.filter("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi")
-              .select(F.explode("regions").alias("region"), "doc_id", "n_shingles").distinct())
-    crowded = spread.groupBy("region").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low != high")
-    spread = stored(spread.join(crowded.select("region"), "region", "left_semi"), "regions")
-    sizes = spread.select("doc_id", "n_shingles").distinct()
-    sets = stored(texts.join(sizes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    banded = (sketches.join(of_class.filter("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi")
+              .select(F.explode("regions").alias("band"), "doc_id", "n_shingles"))
+    neighbours = (banded.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
+                  .filter("pivot != last").select("band", "pivot"))
+    regions = stored(banded.join(neighbours, "band").select("pivot", "doc_id", "n_shingles").distinct(), "regions")
+    sets = stored(texts.join(regions.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                   .mapInArrow(_sets(shingle_words), "doc_id long, shingles binary"), "sets")
-    links, level = None, 0
-    while True:
-        compared = compare_with_pivots(spread, sets, similarity_percent, level)
-        found = compared.filter("is_link").select("a", "b")
-        links = found if links is None else links.union(found)
-        labels = components(links)
-        # Only regions that hold documents of several components can add a link.
-        inner = (compared.select(F.explode("regions").alias("region"), F.col("b").alias("doc_id")).distinct()
-                 .join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                 .withColumn("component", F.coalesce("component", "doc_id")))
-        open_regions = (inner.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                        .filter("low != high").select("region"))
-        spread = stored(inner.join(open_regions, "region", "left_semi").join(sizes, "doc_id")
-                        .select("region", "doc_id", "n_shingles"), "regions")
-        level += 1
-        if spread.isEmpty():
-            break
-    label = labels.select(F.col("node").alias("class_id"), "component")
+    links = stored(regions.filter("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
+                   .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
+                   .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
+                   .select("a", "b", "set_a", "set_b")
+                   .mapInArrow(_linked(similarity_percent), "a long, b long, is_link boolean").filter("is_link").select("a", "b"), "links")
+    # Only regions that hold documents of several components can add a link; the
+    # pivot itself has been compared with all of them.
+    label = components(links)
+    placed = (regions.filter("doc_id != pivot").join(label.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .withColumn("component", F.coalesce("component", "doc_id")))
+    unsettled = (placed.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                 .filter("low != high").select("pivot"))
+    blocks = region_blocks(stored(placed.join(unsettled, "pivot", "left_semi").select("pivot", "doc_id", "n_shingles"), "regions"))
+    more = (blocks.join(sets, "doc_id").groupBy("pivot", "block")
+            .applyInArrow(_joined_block(similarity_percent), "a long, b long"))
+    label = components(links.union(stored(more, "links"))).select(F.col("node").alias("class_id"), "component")
     return of_class.join(label, "class_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"))
 
