@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,12 +67,14 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     copies = earlier_copies(texts).select(F.col("doc_id").alias("copy_id"))
-    # Every stage reads the texts through a left join on doc_id, so that Spark
-    # shuffles them once and reuses the exchange.
+    # Every stage reads the texts through a left join on doc_id alone, so that
+    # Spark shuffles them once and reuses the exchange; a filter on the joined
+    # rows would make another join of it.
     fresh = texts.join(copies, F.col("doc_id") == F.col("copy_id"), "left")
 
     def level_one(batches):
         for batch in batches:
+            batch = batch.filter(pc.is_null(batch.column(2)))
             for block in text_blocks(batch.column(1)):
                 words = split_words(block, WHITESPACE)
                 places = np.unique(anchors(words, window)[1])
@@ -82,14 +85,15 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
                     [pa.array(hashes.view(np.int64)), _rows_of(batch, block, row),
                      pa.array((places - words.offsets[row]).astype(np.int32))], ["hash", "doc_id", "place"])
 
-    marked = (fresh.filter("copy_id is null and doc_id is not null").select("doc_id", "text")
-              .mapInArrow(level_one, "hash long, doc_id long, place int"))
+    marked = (fresh.select("doc_id", "text", "copy_id").mapInArrow(level_one, "hash long, doc_id long, place int")
+              .filter("doc_id is not null"))
     repeated = marked.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
     candidates = (marked.join(repeated, "hash", "left_semi").groupBy("doc_id")
                   .agg(F.collect_list("place").alias("places")).withColumnRenamed("doc_id", "found_id"))
 
     def level_two(batches):
         for batch in batches:
+            batch = batch.filter(pc.is_valid(batch.column(2)))
             lists = batch.column(2)
             ends, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
             for block in text_blocks(batch.column(1)):
@@ -105,7 +109,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
                     [pa.array(hashes.view(np.int64)), _rows_of(batch, block, row),
                      pa.array((starts - words.offsets[row]).astype(np.int32))], ["hash", "doc_id", "start"])
 
-    full = (texts.join(candidates, F.col("doc_id") == F.col("found_id"), "left").filter("found_id is not null")
+    full = (texts.join(candidates, F.col("doc_id") == F.col("found_id"), "left")
             .select("doc_id", "text", "places").mapInArrow(level_two, "hash long, doc_id long, start int"))
     first = (full.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
              .filter("n > 1").select("hash", "first"))

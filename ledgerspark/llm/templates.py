@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,7 +69,7 @@ def boilerplate_lines(documents: DataFrame, least_documents: int = 6, depth: int
     template's words are fixed. Lines end at ``\\n`` and count from 0. Null texts
     and rows without ``doc_id`` have none; repeated rows count alike.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = documents.select("doc_id", "text")
 
     def leaves(batches):
         for batch in batches:
@@ -86,6 +87,7 @@ def boilerplate_lines(documents: DataFrame, least_documents: int = 6, depth: int
 
     def words_of_lines(batches):
         for batch in batches:
+            batch = batch.filter(pc.is_valid(batch.column(2)))
             wanted = batch.column(2).to_pylist()
             for block in text_blocks(batch.column(1)):
                 x = parsed_lines(block, depth, least_words)
@@ -100,7 +102,8 @@ def boilerplate_lines(documents: DataFrame, least_documents: int = 6, depth: int
                      batch.column(0).take(repeat(row + block.first)), repeat(x["line"][use].astype(np.int32)),
                      repeat(x["context"][row].view(np.int64))], ["leaf", "place", "word", "doc_id", "line", "context"])
 
-    words = (texts.join(chosen, F.col("doc_id") == F.col("found_id"), "left").filter("found_id is not null")
+    # As in the last step, a plain left join: Spark then shuffles the texts once.
+    words = (texts.join(chosen, F.col("doc_id") == F.col("found_id"), "left")
              .select("doc_id", "text", "lines").mapInArrow(words_of_lines, WORD))
     at = ["leaf", "place", "word"]
     fixed = _recurring(words, at, least_documents, share=0.0).withColumn("is_fixed", F.lit(True))
