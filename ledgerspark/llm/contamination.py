@@ -118,6 +118,8 @@ def longest(tests: TestSuffixes, suffix: np.ndarray, position: np.ndarray) -> np
     item, start, depth = tests.item[suffix], tests.start[suffix], tests.depth[suffix]
     order = np.lexsort((start, position - start, item))
     item, start, depth, position = item[order], start[order], depth[order], position[order]
+    if not len(order):
+        return np.zeros((0, 4), np.int64)
     opens = np.ones(len(order), bool)
     opens[1:] = (item[1:] != item[:-1]) | (position[1:] != position[:-1] + 1) | (start[1:] != start[:-1] + 1)
     first = np.flatnonzero(opens)

@@ -8,7 +8,7 @@ up the line's template. Templates that recur in enough unlike documents are
 boilerplate, and their lines are dropped wherever they occur.
 
 Copies of one text all share its lines, which makes none of them boilerplate.
-So documents count by context, a min-hash that copies and near copies share,
+So documents count by context, a min-hash of word pairs that near copies share,
 and most documents with a template must have contexts of their own.
 """
 
@@ -20,10 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.words import NEWLINE, WHITESPACE, Block, byte_set, mix, split_words, text_blocks
+from ledgerspark.llm.words import NEWLINE, WHITESPACE, Block, byte_set, mix, split_words, text_blocks, window_hashes
 
 _DIGITS = byte_set((0x30, 0x39))
-LONG_WORD = 8   # bytes; the context comes from words of at least that length
 LINE = "leaf long, doc_id long, line int, context long"
 WORD = "leaf long, place int, word long, doc_id long, line int, context long"
 
@@ -45,9 +44,9 @@ def parsed_lines(block: Block, depth: int, least_words: int) -> dict[str, np.nda
     leaf = mix(size.astype(np.uint64))
     for i in range(min(depth, least_words)):
         leaf = mix(leaf * np.uint64(31) + tokens[first + i])
-    hashes = np.where(words.ends - words.starts >= LONG_WORD, words.hashes, np.iinfo(np.uint64).max)
     context = np.full(block.rows, np.iinfo(np.uint64).max, np.uint64)
-    np.minimum.at(context, owner, hashes)
+    starts, pairs = window_hashes(words, 2)
+    np.minimum.at(context, owner[starts], pairs)
     return {"row": owner[first], "line": line[first], "leaf": leaf, "first": first, "size": size, "tokens": tokens,
             "context": context}
 
