@@ -60,11 +60,13 @@ def fit(texts: list[str], grades: list[int], steps: int = 150, rate: float = 0.2
     """Maximum likelihood by Adam over all given texts; every grade counts alike.
     Buckets that fewer than ``least_texts`` texts use get no weight."""
     known = sorted(set(grades))
-    parts = [(r + b.first, k, v) for b in text_blocks(pa.array(texts, pa.string())) for r, k, v in [text_features(b)]]
+    size, parts = (1 << BITS) + REPEAT_STEPS, []
+    for block in text_blocks(pa.array(texts, pa.string())):
+        rows, buckets, values = text_features(block)
+        cells, back = np.unique(rows * size + buckets, return_inverse=True)
+        parts.append(((cells // size + block.first).astype(np.int32), (cells % size).astype(np.int32),
+                      np.bincount(back, values).astype(np.float32)))
     rows, buckets, values = (np.concatenate(x) for x in zip(*parts))
-    size = (1 << BITS) + REPEAT_STEPS
-    cells, back = np.unique(rows * size + buckets, return_inverse=True)
-    values, rows, buckets = np.bincount(back, values), cells // size, cells % size
     common = (np.bincount(buckets, minlength=size) >= min(least_texts, len(texts) / 10))[buckets]
     values, rows, buckets = values[common], rows[common], buckets[common]
     y = np.searchsorted(known, grades)
