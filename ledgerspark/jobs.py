@@ -26,7 +26,7 @@ from ledgerspark.operators import sheets as sh
 from ledgerspark.plans import ingest as ig
 from ledgerspark.plans import risk as rp
 from ledgerspark.plans import statements as st
-from ledgerspark.session import materialize, scratch_path, shared_root
+from ledgerspark.session import is_folder, materialize, scratch_path, shared_root
 from ledgerspark.sources import registry as rg
 from ledgerspark.sources import store as so
 from ledgerspark.sources import workbooks as wb
@@ -326,6 +326,12 @@ def capm(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame
     return spark.read.parquet(path)
 
 
+def capm_by_interval(spark: SparkSession, sf_dir: str, as_of: dt.date = rp.DEFAULT_AS_OF, years: int = 5) -> DataFrame:
+    """Beta, market return and CAPM of every stock from daily, weekly and monthly closes."""
+    t = Tables(spark, sf_dir)
+    return rp.capm_by_interval(t.price_bars, t.registry, t.macro_obs, as_of, years)
+
+
 # -- statement store and published tables -----------------------------------
 
 def _stored_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -383,39 +389,35 @@ def ingest_filings(spark: SparkSession, sf_dir: str, form: str = fl.ANNUAL_FORM,
 
 # -- keyed current-value tables and streams -----------------------------------
 
-def _delivery_batches(price_bars: DataFrame) -> list[int]:
-    # Deliveries are applied one load year at a time: a small, bounded list.
-    return sorted(r[0] for r in price_bars.select(F.year("loaded_at")).distinct().collect())
-
-
 def upsert_prices(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
-    """Apply every price delivery, one load year per batch, to a new price table."""
-    bars = Tables(spark, sf_dir).price_bars
+    """Merge every price delivery into a new price table and read its current rows."""
     path = path or scratch_path(spark, "prices")
-    for year in _delivery_batches(bars):
-        up.upsert_prices(spark, path, bars.where(F.year("loaded_at") == year))
+    up.upsert_prices(spark, path, Tables(spark, sf_dir).price_bars)
     return up.read_price_table(spark, path)
 
 
 def upsert_macro_series(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
-    """Apply every published vintage, one publication decade per batch."""
-    obs = Tables(spark, sf_dir).macro_obs
+    """Merge every published vintage into a new table and read its current rows."""
     path = path or scratch_path(spark, "macro")
-    decades = sorted(r[0] for r in obs.select((F.year("realtime_start") / 10).cast("int"))
-                     .distinct().collect())
-    for d in decades:
-        up.upsert_macro_series(spark, path, obs.where((F.year("realtime_start") / 10).cast("int") == d))
+    up.upsert_macro_series(spark, path, Tables(spark, sf_dir).macro_obs)
     return up.read_macro_table(spark, path)
 
 
+def _feed(spark: SparkSession, sf_dir: str, name: str) -> tuple[str, str | None]:
+    """Where a stream finds a table: its folder of part files, or the folder
+    around its single file and that file's name."""
+    path = f"{sf_dir.rstrip('/')}/{name}.parquet"
+    return (path, None) if is_folder(spark, path) else (sf_dir, f"{name}.parquet")
+
+
 def stream_price_bars(spark: SparkSession, sf_dir: str, table: str | None = None,
                       checkpoint: str | None = None) -> DataFrame:
     """Apply landed price deliveries as a stream to the current price table and read it."""
     shared_root(spark)
     table = table or scratch_path(spark, "prices")
     checkpoint = checkpoint or scratch_path(spark, "prices-checkpoint")
-    feeds.stream_price_bars(spark, sf_dir, table, checkpoint,
-                            files="price_bars.parquet").awaitTermination()
+    source, files = _feed(spark, sf_dir, "price_bars")
+    feeds.stream_price_bars(spark, source, table, checkpoint, files=files).awaitTermination()
     return up.read_price_table(spark, table)
 
 
@@ -425,6 +427,6 @@ def stream_filing_index(spark: SparkSession, sf_dir: str, table: str | None = No
     shared_root(spark)
     table = table or scratch_path(spark, "filings")
     checkpoint = checkpoint or scratch_path(spark, "filings-checkpoint")
-    feeds.stream_filing_index(spark, sf_dir, table, checkpoint,
-                              files="index_lines.parquet").awaitTermination()
+    source, files = _feed(spark, sf_dir, "index_lines")
+    feeds.stream_filing_index(spark, source, table, checkpoint, files=files).awaitTermination()
     return feeds.read_filings_table(spark, table)

@@ -83,17 +83,16 @@ def align_prices(resampled: DataFrame, benchmarks: DataFrame) -> DataFrame:
     r_stock, r_market``.
 
     ``benchmarks`` holds ``request, benchmark`` (see
-    :func:`~ledgerspark.operators.companies.resolve_benchmark`). The index
-    closes are one row per index and interval, a small table that adaptive
-    execution broadcasts, so the many stocks measured against one index are
-    never gathered into one task. The full join and the return window are
+    :func:`~ledgerspark.operators.companies.resolve_benchmark`); a benchmark
+    may have any symbol. Few symbols are benchmarks, and adaptive execution
+    splits the join on one that very many stocks share. The full join and the return window are
     keyed by ticker.
     """
     stocks = benchmarks.where(F.col("benchmark").isNotNull()) \
         .select(F.col("request").alias("ticker"), "benchmark")
     stock_bars = resampled.join(stocks, resampled["symbol"] == stocks["ticker"]) \
         .select("ticker", "benchmark", "period_start", F.col("adj_close").alias("stock_close"))
-    index_bars = resampled.where(is_index(F.col("symbol"))).select(
+    index_bars = resampled.select(
         F.col("symbol").alias("benchmark"), "period_start", F.col("adj_close").alias("market_close"))
     market_bars = stocks.join(index_bars, "benchmark")
     aligned = stock_bars.join(market_bars, ["ticker", "benchmark", "period_start"], "full")

@@ -14,9 +14,13 @@ def market_return(returns: DataFrame) -> DataFrame:
     """Mean log return of each market index on its own calendar, not
     annualised, and the number of returns: ``symbol, market_return,
     n_returns``."""
-    idx = returns.where(is_index(F.col("symbol")))
-    return idx.groupBy("symbol").agg(F.avg("log_return").alias("market_return"),
-                                     F.count("log_return").alias("n_returns"))
+    return benchmark_return(returns.where(is_index(F.col("symbol"))))
+
+
+def benchmark_return(returns: DataFrame) -> DataFrame:
+    """As :func:`market_return`, for every symbol: any of them can be a benchmark."""
+    return returns.groupBy("symbol").agg(F.avg("log_return").alias("market_return"),
+                                         F.count("log_return").alias("n_returns"))
 
 
 def return_moments(aligned: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerspark.operators import companies as co
 from ledgerspark.operators import macro as mc
@@ -56,3 +58,20 @@ def capm(price_bars: DataFrame, registry: DataFrame, macro_obs: DataFrame,
     market = market_returns(price_bars, as_of, years, interval, closes)
     rates = mc.risk_free_rate(mc.read_macro_series(macro_obs), as_of=as_of)
     return rk.capm(betas, market, rates, interval)
+
+
+def capm_by_interval(price_bars: DataFrame, registry: DataFrame, macro_obs: DataFrame,
+                     as_of: dt.date = DEFAULT_AS_OF, years: int = 5,
+                     intervals: tuple[str, ...] = ("day", "week", "month")) -> DataFrame:
+    """Beta and CAPM per stock and interval, whatever the benchmark's symbol.
+    The cleaned closes are computed once and resampled to each interval."""
+    window = materialize(px.lookback_window(px.read_prices(price_bars), as_of, years))
+    stocks = benchmarks(price_bars, registry)
+    rates = mc.risk_free_rate(mc.read_macro_series(macro_obs), as_of=as_of)
+    parts = []
+    for interval in intervals:
+        closes = px.resample_prices(window, interval)
+        market = rk.benchmark_return(px.log_returns(closes))
+        rows = rk.capm(rk.beta(px.align_prices(closes, stocks)), market, rates, interval)
+        parts.append(rows.select("ticker", F.lit(interval).alias("interval"), *rows.columns[1:]))
+    return reduce(DataFrame.unionByName, parts)

@@ -1,11 +1,10 @@
-"""Keyed Parquet tables updated by merging batches of rows.
-
-A keyed table holds one row per key. Merging a batch keeps, per key, the
-row that ranks highest under an ordering (for example the latest delivery),
-so merging the same rows again, in any split or order, leaves the table
-unchanged. The table is partitioned by a column derived from the key; a
-merge reads and rewrites only the partitions the batch touches, and swaps
-them with dynamic partition overwrite.
+"""Keyed Parquet tables that only ever grow.
+
+A keyed table shows one row per key: of all rows ever delivered, the one that
+ranks highest under an ordering (for example the latest delivery). Merging a
+batch appends its best rows, and reading picks the best per key. No stored row
+is deleted or rewritten, so an update that is interrupted at any point loses
+nothing, and repeating it, in any split or order, changes nothing that is read.
 """
 
 from __future__ import annotations
@@ -13,8 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from ledgerspark.session import path_exists, shared_root
+from pyspark.sql.types import StructType
 
 
 def pick_per_key(rows: DataFrame, keys: list[str], order: Callable[[], Column],
@@ -28,35 +26,24 @@ def pick_per_key(rows: DataFrame, keys: list[str], order: Callable[[], Column],
     return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in others])
 
 
-def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
-               order: Callable[[], Column], partition_col: str, pick: str = "max") -> None:
+def merge_into(path: str, batch: DataFrame, keys: list[str], order: Callable[[], Column],
+               partition_col: str, pick: str = "max") -> None:
     """Merge ``batch`` into the keyed table at ``path`` (created on first use).
 
-    ``batch`` must already carry ``partition_col``, a function of the key.
-    The touched partition values are a small, bounded set (one per partition
-    the batch writes), read to prune the table scan to those partitions. The
-    merged rows are checkpointed to the shared checkpoint folder before the
-    overwrite, so the write never reads the files it replaces and a lost
-    executor recomputes from the checkpoint.
+    ``batch`` must already carry ``partition_col``, a function of the key, by
+    which readers skip folders. The cost follows the batch, not the table.
     """
-    shared_root(spark)
-    merged = pick_per_key(batch, keys, order, pick)
-    if path_exists(spark, path):
-        # The partition is a function of the key, so the raw batch names the
-        # same partitions as the aggregated one, without aggregating twice.
-        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-        if not touched:
-            return
-        current = spark.read.parquet(path).select(*batch.columns)
-        values = [v for v in touched if v is not None]
-        in_touched = F.col(partition_col).isin(values)
-        if len(values) < len(touched):
-            in_touched = in_touched | F.col(partition_col).isNull()
-        merged = pick_per_key(current.where(in_touched).unionByName(merged), keys, order, pick)
-    merged = merged.checkpoint()
-    merged.repartition(partition_col, *keys).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
-
-
-def read_keyed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    best = pick_per_key(batch, keys, order, pick)
+    best.repartition(partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+
+
+def read_keyed(spark: SparkSession, path: str, schema: StructType | str, keys: list[str],
+               order: Callable[[], Column], columns: list[str], pick: str = "max") -> DataFrame:
+    """The table's current rows. The schema is given, so a table that has only
+    received empty batches is read as an empty one."""
+    return pick_per_key(spark.read.schema(schema).parquet(path), keys, order, pick).select(*columns)
+
+
+def compact(current: DataFrame, path: str, partition_col: str) -> None:
+    """Write a table's current rows, with ``partition_col``, to the new folder ``path``."""
+    current.repartition(partition_col).write.partitionBy(partition_col).parquet(path)

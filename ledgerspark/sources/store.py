@@ -38,7 +38,7 @@ STORE_SCHEMA = T.StructType(STORE_FILE_SCHEMA.fields + [
 # CSV settings that keep text exact: every value quoted, white space kept,
 # embedded quotes doubled, line breaks inside quotes allowed, UTF-8. A NULL
 # is written as the marker \N and an empty text as "", so the two stay
-# apart when read back (a cell whose whole text is \N reads back as NULL).
+# apart when read back; a text that starts with a backslash gets one more.
 NULL_MARKER = "\\N"
 CSV_OPTIONS = {
     "header": "true",
@@ -85,7 +85,7 @@ def read_statement_store(spark: SparkSession, path: str) -> DataFrame:
     storage paths: ``cik, accession, form, statement, report_year, row_idx,
     col_idx, text``. Filters on the partition columns prune folders."""
     df = spark.read.schema(STORE_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
-    return df.select(*STORE_COLUMNS)
+    return df.withColumn("text", F.regexp_replace("text", r"^\\", "")).select(*STORE_COLUMNS)
 
 
 def stored_statements(spark: SparkSession, path: str) -> DataFrame | None:
@@ -111,10 +111,13 @@ def append_statements(spark: SparkSession, cells: DataFrame, path: str) -> None:
 
     Rows are shuffled by statement (not by folder, since one form and year
     can hold most of the data), so every task writes whole statements and a
-    busy folder is written by many tasks at once.
+    busy folder is written by many tasks at once. Each statement's cells are
+    stored, and so read back, in the order of its sheet.
     """
     new = pending_statements(cells.select(*STORE_COLUMNS), stored_statements(spark, path))
-    out = new.repartition(*STATEMENT_KEY).sortWithinPartitions(*STORE_PARTITIONS, "cik", "accession")
+    exact = F.when(F.col("text").startswith("\\"), F.concat(F.lit("\\"), "text")).otherwise(F.col("text"))
+    out = new.withColumn("text", exact).repartition(*STATEMENT_KEY) \
+        .sortWithinPartitions(*STORE_PARTITIONS, "cik", "accession", "row_idx", "col_idx")
     out.select("cik", "accession", "row_idx", "col_idx", "text", *STORE_PARTITIONS) \
         .write.mode("append").partitionBy(*STORE_PARTITIONS).options(**CSV_WRITE_OPTIONS).csv(path)
 

@@ -35,8 +35,7 @@ INDEX_LINE_SCHEMA = T.StructType([
 ])
 
 FILING_KEY = ["cik", "accession"]
-FILING_BUCKETS = 64
-FILING_PARTITION = "cik_bucket"
+FILING_PARTITION = "accession_year"
 
 
 def _start(stream: DataFrame, apply, checkpoint: str, once: bool) -> StreamingQuery:
@@ -71,21 +70,22 @@ def stream_price_bars(spark: SparkSession, source: str, table: str, checkpoint:
 
 def filing_rows(index_lines: DataFrame) -> DataFrame:
     """Filing candidates in table form: the filing columns plus the order
-    key that decides which copy wins, and the key's bucket."""
+    key that decides which copy wins, and the two-digit year in the accession."""
     parsed = parse_index_lines(index_lines)
     return parsed.select(*FILING_COLUMNS, "file_order",
-                         F.pmod(F.col("cik"), F.lit(FILING_BUCKETS)).cast("int").alias(FILING_PARTITION))
+                         F.expr("try_cast(substring(accession, 12, 2) AS int)").alias(FILING_PARTITION))
 
 
 def merge_filings(spark: SparkSession, table: str, index_lines: DataFrame) -> None:
     """Merge parsed index lines into the filings table at ``table``; per
     filing the copy from the earliest index file and lowest line wins."""
-    merge_into(spark, table, filing_rows(index_lines), FILING_KEY, lambda: F.col("file_order"),
+    merge_into(table, filing_rows(index_lines), FILING_KEY, lambda: F.col("file_order"),
                FILING_PARTITION, pick="min")
 
 
 def read_filings_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_keyed(spark, table, FILING_COLUMNS)
+    schema = filing_rows(spark.createDataFrame([], INDEX_LINE_SCHEMA)).schema
+    return read_keyed(spark, table, schema, FILING_KEY, lambda: F.col("file_order"), FILING_COLUMNS, pick="min")
 
 
 def stream_filing_index(spark: SparkSession, source: str, table: str, checkpoint: str,
