@@ -2,7 +2,7 @@
 
 from ledgerspark.functions.text import (accession_from_path, first_year, parse_amount,
                                         parse_number, strip_spaces)
-from ledgerspark.functions.numeric import ceil_step, safe_log_ratio
+from ledgerspark.functions.numeric import safe_log_ratio
 
 __all__ = ["accession_from_path", "first_year", "parse_amount", "parse_number",
-           "strip_spaces", "ceil_step", "safe_log_ratio"]
+           "strip_spaces", "safe_log_ratio"]

@@ -5,16 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Doubles at or beyond 2**52 are already whole numbers; rounding them through
-# a 64-bit integer could saturate, so they are kept as they are.
-WHOLE_DOUBLE_LIMIT = float(2 ** 52)
-
-
-def ceil_step(x: Column) -> Column:
-    """Round up to a whole number, as a double; NaN and huge values unchanged."""
-    return F.when(F.isnan(x) | (F.abs(x) >= F.lit(WHOLE_DOUBLE_LIMIT)), x) \
-        .otherwise(F.ceil(x).cast("double"))
-
 
 def safe_log_ratio(current: Column, previous: Column) -> Column:
     """ln(current / previous), NULL unless both prices are positive."""
