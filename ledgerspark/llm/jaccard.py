@@ -9,9 +9,12 @@ billion.
 
 The first document of every set of neighbours is a pivot, and its region holds
 all its neighbours, so boundary documents lie in several regions. Distances from
-the pivot are exact. Documents that link with it are connected already, and a
-region all of whose documents are needs no more work.
-Regions that still hold unconnected documents are joined exactly, in blocks of
+the pivot are exact and divide the region into rings as wide as the greatest
+distance of a link. By the triangle inequality, linked documents lie in the same
+ring or in adjacent ones, so each ring is joined in a window with the ring
+inside it. Documents that link with the pivot are connected already, and a
+window all of whose documents are needs no more work.
+Windows that still hold unconnected documents are joined exactly, in blocks of
 a bounded size, which return no more links than connect their documents.
 """
 
@@ -91,16 +94,19 @@ def _sets(size: int):
     return run
 
 
-def _linked(percent: int):
-    """Whether the two sets of each row link."""
+def _measured(percent: int):
+    """Whether each row's document links with its pivot, and its ring around it."""
     def run(batches):
         for batch in batches:
-            links = []
-            for first, second in zip(batch.column(2), batch.column(3)):
+            links, rings = [], []
+            for first, second in zip(batch.column(3), batch.column(4)):
                 a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (first, second))
                 both = int((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum())
-                links.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(links, pa.bool_())], ["a", "b", "is_link"])
+                union = len(a) + len(b) - both
+                links.append(100 * both >= percent * union)
+                rings.append(100 * (union - both) // (max(100 - percent, 1) * union))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(links, pa.bool_()), pa.array(rings, pa.int32())],
+                                             ["pivot", "doc_id", "n_shingles", "is_link", "ring"])
 
     return run
 
@@ -142,19 +148,34 @@ def _joined_block(percent: int):
     return run
 
 
-def region_blocks(regions: DataFrame) -> DataFrame:
-    """``pivot``, ``block`` and ``doc_id``: every two documents of a region meet in a block.
+def ring_windows(measured: DataFrame, label: DataFrame) -> DataFrame:
+    """``pivot``, ``window``, ``doc_id`` and ``n_shingles``: window ``i`` of a region holds
+    rings ``i`` and ``i - 1``. Windows without their own ring repeat the one before,
+    and those of a single component in ``label`` can add no link; neither is returned.
+    """
+    placed = (measured.join(label.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .withColumn("component", F.coalesce("component", "doc_id"))
+              .withColumn("window", F.explode(F.array("ring", F.col("ring") + 1))))
+    unsettled = (placed.groupBy("pivot", "window")
+                 .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("ring").alias("outer"))
+                 .filter("low != high and outer = window").select("pivot", "window"))
+    return placed.join(unsettled, ["pivot", "window"], "left_semi").select("pivot", "window", "doc_id", "n_shingles")
+
+
+def window_blocks(windows: DataFrame) -> DataFrame:
+    """``pivot``, ``window``, ``block`` and ``doc_id``: every two documents of a window meet in a block.
 
-    A region is dealt into parts of about ``BLOCK_DOCUMENTS`` documents and
+    A window is dealt into parts of about ``BLOCK_DOCUMENTS`` documents and
     ``BLOCK_SHINGLES`` shingles at most; each two parts make a block.
     """
-    parts = regions.groupBy("pivot").agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS),
-                                                    F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("parts"))
-    dealt = regions.join(parts, "pivot").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+    key = ["pivot", "window"]
+    parts = windows.groupBy(*key).agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS),
+                                                   F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("parts"))
+    dealt = windows.join(parts, key).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
     others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: i != F.col("part")))
     return (dealt.withColumn("other", F.explode(others))
-            .select("pivot", F.struct(F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).alias("block"), "doc_id"))
+            .select(*key, F.struct(F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).alias("block"), "doc_id"))
 
 
 def link_documents(documents: DataFrame, similarity_percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -179,20 +200,16 @@ def link_documents(documents: DataFrame, similarity_percent: int = 80, shingle_w
     regions = stored(banded.join(neighbours, "band").select("pivot", "doc_id", "n_shingles").distinct(), "regions")
     sets = stored(texts.join(regions.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                   .mapInArrow(_sets(shingle_words), "doc_id long, shingles binary"), "sets")
-    links = stored(regions.filter("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
-                   .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
-                   .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
-                   .select("a", "b", "set_a", "set_b")
-                   .mapInArrow(_linked(similarity_percent), "a long, b long, is_link boolean").filter("is_link").select("a", "b"), "links")
-    # Only regions that hold documents of several components can add a link; the
-    # pivot itself has been compared with all of them.
-    label = components(links)
-    placed = (regions.filter("doc_id != pivot").join(label.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .withColumn("component", F.coalesce("component", "doc_id")))
-    unsettled = (placed.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .filter("low != high").select("pivot"))
-    blocks = region_blocks(stored(placed.join(unsettled, "pivot", "left_semi").select("pivot", "doc_id", "n_shingles"), "regions"))
-    more = (blocks.join(sets, "doc_id").groupBy("pivot", "block")
+    measured = stored(regions.filter("doc_id != pivot")
+                      .join(sets.select("doc_id", F.col("shingles").alias("own")), "doc_id")
+                      .join(sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("center")), "pivot")
+                      .select("pivot", "doc_id", "n_shingles", "own", "center")
+                      .mapInArrow(_measured(similarity_percent),
+                                  "pivot long, doc_id long, n_shingles long, is_link boolean, ring int"), "measured")
+    links = measured.filter("is_link").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
+    # The pivot itself has been compared with its whole region.
+    blocks = window_blocks(stored(ring_windows(measured, components(links)), "windows"))
+    more = (blocks.join(sets, "doc_id").groupBy("pivot", "window", "block")
             .applyInArrow(_joined_block(similarity_percent), "a long, b long"))
     label = components(links.union(stored(more, "links"))).select(F.col("node").alias("class_id"), "component")
     return of_class.join(label, "class_id", "left").select(

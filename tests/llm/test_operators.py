@@ -115,6 +115,16 @@ def test_a_region_larger_than_a_block_is_joined_whole(spark, monkeypatch):
     assert found == dict(enumerate(group))
 
 
+def test_rings_far_apart_never_meet(spark):
+    measured = spark.createDataFrame([(0, i, 10, ring) for i, ring in enumerate([0, 0, 1, 2, 4], 1)],
+                                     "pivot long, doc_id long, n_shingles long, ring int")
+    label = spark.createDataFrame([(0, 0), (1, 0), (2, 0)], "node long, component long")
+    windows = {}
+    for r in jaccard.ring_windows(measured, label).collect():
+        windows.setdefault(r.window, set()).add(r.doc_id)
+    assert windows == {1: {1, 2, 3}, 2: {3, 4}}
+
+
 def test_repeated_windows_equal_a_scan_in_order(documents, rows, odd, empty):
     seen, expected = set(), {}
     for key, text, *_ in rows:
