@@ -23,7 +23,9 @@ from ledgerspark.operators import merge as mg
 from ledgerspark.operators import forecast as fc
 from ledgerspark.operators import periods as pr
 from ledgerspark.operators import sheets as sh
+from ledgerspark.plans import analysis as an
 from ledgerspark.plans import ingest as ig
+from ledgerspark.plans import quarterly as qt
 from ledgerspark.plans import risk as rp
 from ledgerspark.plans import statements as st
 from ledgerspark.session import is_folder, materialize, scratch_path, shared_root
@@ -52,11 +54,20 @@ def _income(spark: SparkSession, sf_dir: str) -> DataFrame:
     return st.annual_income_from_tables(Tables(spark, sf_dir))
 
 
+def _store_rejects(rejects: DataFrame, path: str | None) -> None:
+    """Write what a job could not use to a new folder, if one is named."""
+    if path:
+        rejects.write.parquet(path)
+
+
 # -- sheets and facts -------------------------------------------------------
 
-def list_sheets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sheets of every workbook that could be opened, with the filing's accession."""
-    return wb.list_sheets(Tables(spark, sf_dir).workbook_sheets)
+def list_sheets(spark: SparkSession, sf_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Sheets of every workbook that could be opened, with the filing's accession.
+    The others go to ``rejects_path``."""
+    sheets = Tables(spark, sf_dir).workbook_sheets
+    _store_rejects(wb.open_rejects(sheets), rejects_path)
+    return wb.list_sheets(sheets)
 
 
 def classify_sheets(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -83,9 +94,12 @@ def read_workbook_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
         "path", "cik", "accession", "statement", "report_year", "sheet_idx", "row_idx", "col_idx", "text")
 
 
-def label_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Statement cells as long-form facts: account label, occurrence and fiscal year per amount cell."""
-    return _facts(spark, sf_dir).labelled.drop("col_idx")
+def label_periods(spark: SparkSession, sf_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Statement cells as long-form facts: account label, occurrence and fiscal year per amount cell.
+    Columns without a year and sheets with a repeated one go to ``rejects_path``."""
+    stages = _facts(spark, sf_dir)
+    _store_rejects(pr.label_rejects(stages.annotated), rejects_path)
+    return stages.labelled.drop("col_idx")
 
 
 def drop_marker_row(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,9 +107,12 @@ def drop_marker_row(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _facts(spark, sf_dir).unmarked.drop("col_idx")
 
 
-def cast_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Facts with amount text converted to numbers; text that is not a number becomes NULL."""
-    return _facts(spark, sf_dir).facts.drop("col_idx")
+def cast_amounts(spark: SparkSession, sf_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Facts with amount text converted to numbers; text that is not a number becomes NULL
+    and goes to ``rejects_path``."""
+    stages = _facts(spark, sf_dir)
+    _store_rejects(pr.cast_rejects(stages.unmarked), rejects_path)
+    return stages.facts.drop("col_idx")
 
 
 def ingest_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -193,6 +210,57 @@ def forecast_statement(spark: SparkSession, sf_dir: str, periods: int = 5) -> Da
     return st.forecast_statement(_income(spark, sf_dir), periods)
 
 
+# -- comparable figures -------------------------------------------------------
+
+def _facts_with_units(spark: SparkSession, sf_dir: str, statements: tuple[str, ...] | None, *forms: str) -> DataFrame:
+    return materialize(an.facts_with_units(st.extract_from_tables(Tables(spark, sf_dir), statements, forms)))
+
+
+def scaled_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Multi-year annual statements in whole dollars and shares, whatever units the reports use."""
+    return an.scaled_statements(_facts_with_units(spark, sf_dir, None, st.ANNUAL_FORM))
+
+
+def restatements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every annual figure that a later report or amendment changed."""
+    facts = _facts_with_units(spark, sf_dir, None, st.ANNUAL_FORM, f"{st.ANNUAL_FORM}/A")
+    return an.restatements(facts, read_filing_index(spark, sf_dir))
+
+
+def company_ratios(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Profitability, liquidity and leverage of every company and year, ranked against the market."""
+    return an.company_ratios(scaled_statements(spark, sf_dir))
+
+
+def forecast_backtest(spark: SparkSession, sf_dir: str, periods: int = 5) -> DataFrame:
+    """The statement forecast made from every earlier year, beside what was then reported."""
+    statement = _formatted_once(spark, sf_dir)
+    return an.forecast_backtest(statement, gr.growth_series(gr.revenue_series(statement)), periods)
+
+
+def quarterly_statements(spark: SparkSession, sf_dir: str, form: str = "10-Q") -> DataFrame:
+    """Every company's quarterly figures by period end and length of period."""
+    t = Tables(spark, sf_dir)
+    return qt.quarterly_statements(t.workbook_sheets, t.sheet_cells, t.index_lines, form)
+
+
+def price_earnings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly price-earnings ratio of every stock, from the annual report known at the time."""
+    t = Tables(spark, sf_dir)
+    stages = st.extract_from_tables(t, (st.INCOME,), (st.ANNUAL_FORM,))
+    return an.price_earnings(t.price_bars, resolve_cik(spark, sf_dir), stages, _read_filing_index(t.index_lines))
+
+
+def income_valuation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Five projected years of net income of every stock, discounted at its CAPM expected return."""
+    t = Tables(spark, sf_dir)
+    facts = _facts_with_units(spark, sf_dir, (st.INCOME,), st.ANNUAL_FORM)
+    return an.income_valuation(rp.capm(t.price_bars, t.registry, t.macro_obs), resolve_cik(spark, sf_dir), facts,
+                               st.forecast_statement(facts))
+
+
+# -- filings ------------------------------------------------------------------
+
 def read_filing_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every quarterly master index line parsed into one row per filing."""
     return _read_filing_index(Tables(spark, sf_dir).index_lines)

@@ -21,7 +21,7 @@ def forecast_periods(statement: DataFrame, periods: int = 5) -> DataFrame:
     return history.unionByName(ahead.withColumn("is_forecast", F.lit(True)))
 
 
-def _projection(seed: str, factor: str, periods: int) -> Column:
+def projection(seed: str, factor: str, periods: int) -> Column:
     # v[k] = ceil(v[k-1] * factor), rounded every year; values at or beyond
     # 2**52 (and NaN) are left unrounded.
     step = (f"CASE WHEN isnan(acc[size(acc) - 1] * {factor}) "
@@ -48,6 +48,6 @@ def forecast_accounts(statement: DataFrame, growth: DataFrame, periods: int = 5)
     factors = growth.select("cik", (F.lit(1.0) + F.col("growth")).alias("factor"))
     x = seeds.join(factors, "cik", "left")
     values = F.when(F.col("factor").isNull(), F.expr(f"array_repeat(CAST(NULL AS DOUBLE), {int(periods)})")) \
-        .otherwise(_projection("seed", "factor", periods))
+        .otherwise(projection("seed", "factor", periods))
     out = x.select(*keys, "last_year", F.posexplode(values).alias("k", "amount"))
     return out.select(*keys, (F.col("last_year") + F.col("k") + 1).cast("int").alias("fiscal_year"), "amount")

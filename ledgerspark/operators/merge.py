@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.periods import UNIT_COLUMNS
+
 GROUP = ["cik", "form", "statement"]
 
 
@@ -96,10 +98,12 @@ def statement_labels(facts: DataFrame) -> DataFrame:
 def merge_statements(facts: DataFrame, prefer: str = "first") -> DataFrame:
     """Multi-year statement per group with no label lost: each year from its
     winning report, rows aligned by label, every label of any report numbered
-    by ``line_no``. One row per label the winner holds, per year."""
+    by ``line_no``. One row per label the winner holds, per year, with the
+    label's units there if the facts carry them."""
     facts = usable_facts(facts)
+    units = [c for c in UNIT_COLUMNS if c in facts.columns]
     winners = year_winners(facts, prefer)
-    labels_of_report = facts.select(*GROUP, "report_year", "accession", "account", "occurrence").distinct()
+    labels_of_report = facts.select(*GROUP, "report_year", "accession", "account", "occurrence", *units).distinct()
     rows = winners.join(labels_of_report, [*GROUP, "report_year", "accession"])
     amounts = facts.select(*GROUP, "report_year", "accession", "account", "occurrence",
                            "fiscal_year", "amount")
@@ -107,7 +111,7 @@ def merge_statements(facts: DataFrame, prefer: str = "first") -> DataFrame:
                                  "fiscal_year"], "left")
     labels = statement_labels(facts)
     return merged.join(labels, [*GROUP, "account", "occurrence"]) \
-        .select(*GROUP, "account", "occurrence", "fiscal_year", "line_no", "amount")
+        .select(*GROUP, "account", "occurrence", "fiscal_year", "line_no", "amount", *units)
 
 
 def fill_missing(merged: DataFrame, labels: DataFrame | None = None,

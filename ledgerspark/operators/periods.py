@@ -17,6 +17,7 @@ MARKER_LABEL = "Income Statement [Abstract]"
 
 FACT_COLUMNS = ["path", "cik", "accession", "form", "statement", "report_year", "row_idx",
                 "col_idx", "account", "occurrence", "fiscal_year"]
+UNIT_COLUMNS = ["measure", "scale"]   # carried along where present
 
 
 def annotate_periods(cells: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def periods_to_facts(annotated: DataFrame) -> DataFrame:
     facts = annotated.where(
         (F.col("col_idx") >= 1) & F.col("account").isNotNull() & F.col("fiscal_year").isNotNull()
         & ~F.col("repeated_year"))
-    cols = list(FACT_COLUMNS)
+    cols = FACT_COLUMNS + [c for c in UNIT_COLUMNS if c in annotated.columns]
     if "form" not in annotated.columns:
         facts = facts.withColumn("form", F.lit(None).cast("string"))
     return facts.select(*cols, F.col("text").alias("amount_text"))

@@ -46,7 +46,7 @@ SHEET_PATTERNS = {
 }
 
 
-def _alias_lookup(aliases: dict[str, list[str]]):
+def alias_lookup(aliases: dict[str, list[str]]):
     pairs = []
     for statement, names in aliases.items():
         for priority, name in enumerate(names):
@@ -64,7 +64,7 @@ def classify_sheets(sheets: DataFrame, aliases: dict[str, list[str]] | None = No
     no join; the pick is one partially aggregated group-by per workbook.
     Output: ``path, cik, accession, statement, sheet_idx, sheet_name``.
     """
-    hit = F.try_element_at(_alias_lookup(aliases or STATEMENT_ALIASES), F.col("sheet_name"))
+    hit = F.try_element_at(alias_lookup(aliases or STATEMENT_ALIASES), F.col("sheet_name"))
     tagged = sheets.select("path", "cik", "accession", "sheet_idx", "sheet_name", hit.alias("hit")) \
         .where(F.col("hit").isNotNull())
     best = tagged.groupBy("path", F.col("hit.statement").alias("statement")).agg(
