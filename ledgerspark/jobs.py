@@ -140,9 +140,7 @@ def merge_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fill_missing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merged statements completed to a full label-by-year grid, zeros where nothing was reported."""
-    facts = mg.usable_facts(_all_facts(spark, sf_dir))
-    return mg.fill_missing(mg.merge_statements(facts), mg.statement_labels(facts),
-                           mg.year_winners(facts).select(*mg.GROUP, "fiscal_year"))
+    return mg.fill_missing(_all_facts(spark, sf_dir))
 
 
 def formatted_statement(spark: SparkSession, sf_dir: str) -> DataFrame:

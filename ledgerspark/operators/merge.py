@@ -80,19 +80,43 @@ def merge_last(facts: DataFrame) -> DataFrame:
     return merge_by_label(facts, "last")
 
 
-def statement_labels(facts: DataFrame) -> DataFrame:
-    """Every label of every report of a group, numbered by display order:
-    ``line_no`` from 1 by (earliest report holding the label, its row there).
-
-    Labels are aggregated first (partial aggregation), so the numbering
-    window sees one row per label of one company statement.
+def _cells_of(years: Column, cells: Column, units: list[str]) -> Column:
+    """The label's cells in each of ``years``; a year without any gets one cell with a NULL amount."""
+    def of_year(year: Column) -> Column:
+        found = F.filter(cells, lambda c: c["fiscal_year"] == year)
+        none = F.struct(year.alias("fiscal_year"), F.lit(None).cast("double").alias("amount"), *[F.col(u) for u in units])
+        return F.when(F.size(found) > 0, found).otherwise(F.array(none))
+    return F.flatten(F.transform(years, of_year))
+
+
+def merged_labels(facts: DataFrame, prefer: str = "first") -> DataFrame:
+    """One row per group and label of any report: ``line_no``, numbered from 1 by
+    (earliest report holding the label, its row there), ``cells``, the label's
+    year, amount and units in the reports that supply each year, and ``years``,
+    all years of the group.
+
+    The facts are reduced once to one row per report and label. Reports are laid
+    out by themselves, so a company with very many is spread over tasks; only the
+    merged labels of one company statement come together for numbering.
     """
     facts = usable_facts(facts)
-    first_seen = facts.groupBy(*GROUP, "account", "occurrence").agg(
-        F.min(F.struct("report_year", "accession", "row_idx")).alias("seen"))
-    order = Window.partitionBy(*GROUP).orderBy("seen", "account", "occurrence")
-    return first_seen.select(*GROUP, "account", "occurrence",
-                             F.row_number().over(order).alias("line_no"))
+    units = [c for c in UNIT_COLUMNS if c in facts.columns]
+    report = [*GROUP, "report_year", "accession"]
+    label = ["account", "occurrence"]
+    reported = facts.repartition(*report).groupBy(*report, *label, *units).agg(
+        F.min("row_idx").alias("row_idx"),
+        F.collect_list(F.struct("fiscal_year", "amount", *units)).alias("cells"))
+    supplied = year_winners(reported.select(*report, F.explode("cells.fiscal_year").alias("fiscal_year")), prefer) \
+        .groupBy(*report).agg(F.collect_list("fiscal_year").alias("supplied"))
+    used = reported.join(supplied, report, "left") \
+        .withColumn("used", _cells_of(F.col("supplied"), F.col("cells"), units))
+    merged = used.groupBy(*GROUP, *label).agg(
+        F.min(F.struct("report_year", "accession", "row_idx")).alias("seen"),
+        F.flatten(F.collect_list("used")).alias("cells"))
+    group = Window.partitionBy(*GROUP)
+    return merged.select(
+        *GROUP, *label, "cells", F.row_number().over(group.orderBy("seen", *label)).alias("line_no"),
+        F.array_distinct(F.flatten(F.collect_set("cells.fiscal_year").over(group))).alias("years"))
 
 
 def merge_statements(facts: DataFrame, prefer: str = "first") -> DataFrame:
@@ -100,41 +124,23 @@ def merge_statements(facts: DataFrame, prefer: str = "first") -> DataFrame:
     winning report, rows aligned by label, every label of any report numbered
     by ``line_no``. One row per label the winner holds, per year, with the
     label's units there if the facts carry them."""
-    facts = usable_facts(facts)
     units = [c for c in UNIT_COLUMNS if c in facts.columns]
-    winners = year_winners(facts, prefer)
-    labels_of_report = facts.select(*GROUP, "report_year", "accession", "account", "occurrence", *units).distinct()
-    rows = winners.join(labels_of_report, [*GROUP, "report_year", "accession"])
-    amounts = facts.select(*GROUP, "report_year", "accession", "account", "occurrence",
-                           "fiscal_year", "amount")
-    merged = rows.join(amounts, [*GROUP, "report_year", "accession", "account", "occurrence",
-                                 "fiscal_year"], "left")
-    labels = statement_labels(facts)
-    return merged.join(labels, [*GROUP, "account", "occurrence"]) \
+    return merged_labels(facts, prefer).select(*GROUP, "account", "occurrence", "line_no", F.inline("cells")) \
         .select(*GROUP, "account", "occurrence", "fiscal_year", "line_no", "amount", *units)
 
 
-def fill_missing(merged: DataFrame, labels: DataFrame | None = None,
-                 years: DataFrame | None = None) -> DataFrame:
-    """Complete each group to a full label-by-year grid; amounts that are NULL
-    or absent become 0 with ``is_filled`` true. ``labels`` (with ``line_no``)
-    defaults to the labels present in ``merged`` and ``years`` (group and
-    ``fiscal_year``) to its years; passing the per-year winners instead saves
-    a second pass over the merged rows.
+def fill_missing(facts: DataFrame, prefer: str = "first") -> DataFrame:
+    """The merged statements of ``facts`` as full label-by-year grids; amounts
+    that are NULL or absent become 0 with ``is_filled`` true.
 
-    The grid is the output itself: per group it pairs the group's distinct
-    labels with its distinct years, both small aggregates.
+    A grid holds every label of any report of the group. A label found only in
+    reports that supply no year is therefore a line of zeros.
     """
-    if labels is None:
-        labels = merged.select(*GROUP, "account", "occurrence", "line_no").distinct()
-    if years is None:
-        years = merged.select(*GROUP, "fiscal_year").distinct()
-    grid = labels.join(years, GROUP)
-    values = merged.select(*GROUP, "account", "occurrence", "fiscal_year", "amount")
-    full = grid.join(values, [*GROUP, "account", "occurrence", "fiscal_year"], "left")
-    return full.select(*GROUP, "account", "occurrence", "fiscal_year", "line_no",
-                       F.coalesce("amount", F.lit(0.0)).alias("amount"),
-                       F.col("amount").isNull().alias("is_filled"))
+    grid = merged_labels(facts.drop(*UNIT_COLUMNS), prefer)
+    return grid.select(*GROUP, "account", "occurrence", "line_no",
+                       F.inline(_cells_of(F.col("years"), F.col("cells"), []))) \
+        .select(*GROUP, "account", "occurrence", "fiscal_year", "line_no",
+                F.coalesce("amount", F.lit(0.0)).alias("amount"), F.col("amount").isNull().alias("is_filled"))
 
 
 def pivot_statement(statement: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Statement sheets to long-form facts: labels, periods and amounts.
 
-All steps run as window functions over one sheet at a time. The windows all
-partition by the sheet key (or a superset of it), so the cells are shuffled
-once, by sheet, and every later step is a local sort within that layout.
+The cells arrive laid out by workbook. They are folded into one row per sheet
+row, the steps that look across a sheet run on those rows, and the cells are
+unfolded at the end; no step shuffles them again.
 """
 
 from __future__ import annotations
@@ -31,27 +31,30 @@ def annotate_periods(cells: DataFrame) -> DataFrame:
     label by row. ``repeated_year`` flags sheets where two value columns share
     a year.
     """
-    c, r = F.col("col_idx"), F.col("row_idx")
-    sheet = Window.partitionBy(*SHEET_KEY)
-    column = Window.partitionBy(*SHEET_KEY, "col_idx")
-    row = Window.partitionBy(*SHEET_KEY, "row_idx")
-    year = first_year(F.col("text"))
-    x = cells.withColumn("header_row", F.when(
-        F.max(F.when((r == 1) & (c == 0), F.lit(1))).over(sheet).isNotNull(), F.lit(0)).otherwise(F.lit(1)))
-    x = x.withColumn("y0", F.max(F.when(r == 0, year)).over(column)) \
-        .withColumn("y1", F.max(F.when(r == 1, year)).over(column)) \
-        .withColumn("label", F.max(F.when(c == 0, F.col("text"))).over(row))
-    x = x.withColumn("fiscal_year", F.when(c >= 1, F.when(
-        F.col("header_row") == 1, F.coalesce("y1", "y0")).otherwise(F.col("y0")))) \
-        .withColumn("account", F.when(r > F.col("header_row"), F.col("label")))
-    same_year = Window.partitionBy(*SHEET_KEY, "fiscal_year")
-    x = x.withColumn("year_cols_differ", F.when(
-        F.col("fiscal_year").isNotNull(),
-        F.min(F.when(c >= 1, c)).over(same_year) != F.max(F.when(c >= 1, c)).over(same_year)))
-    x = x.withColumn("repeated_year", F.coalesce(F.max("year_cols_differ").over(sheet), F.lit(False)))
+    r = F.col("row_idx")
+    row_columns = [c for c in cells.columns if c not in ("col_idx", "text")]
+    rows = cells.groupBy(*row_columns).agg(F.collect_list(F.struct("col_idx", "text")).alias("cells"))
+    header_cells = F.when(r <= 1, F.transform("cells", lambda x: F.struct(
+        x["col_idx"].alias("col"), r.alias("row"), first_year(x["text"]).alias("year"))))
+    rows = rows.withColumn("headers", F.flatten(F.collect_list(header_cells).over(Window.partitionBy(*SHEET_KEY))))
+    labelled = F.exists("headers", lambda h: (h["row"] == 1) & (h["col"] == 0))
+    rows = rows.withColumn("header_row", F.when(labelled, F.lit(0)).otherwise(F.lit(1)))
+    # Sorted by column and row, the last year of each column is its fiscal year.
+    years = F.array_sort(F.filter("headers", lambda h: (
+        h["year"].isNotNull() & (h["col"] >= 1) & (h["row"] <= F.col("header_row")))))
+    rows = rows.withColumn("years", years).withColumn("years", F.filter("years", lambda y, i: (
+        ~F.get("years", i + 1)["col"].eqNullSafe(y["col"]))))
+    year_of = F.map_from_entries(F.transform("years", lambda y: F.struct(y["col"], y["year"])))
+    label = F.array_max(F.transform(F.filter("cells", lambda x: x["col_idx"] == 0), lambda x: x["text"]))
+    rows = rows.withColumn("year_of", year_of) \
+        .withColumn("repeated_year", F.size(F.array_distinct("years.year")) < F.size("years")) \
+        .withColumn("account", F.when(r > F.col("header_row"), label))
     label_rows = Window.partitionBy(*SHEET_KEY, "account").orderBy("row_idx")
-    x = x.withColumn("occurrence", F.when(F.col("account").isNotNull(), F.dense_rank().over(label_rows)))
-    return x.drop("y0", "y1", "label", "year_cols_differ")
+    rows = rows.withColumn("occurrence", F.when(F.col("account").isNotNull(), F.dense_rank().over(label_rows)))
+    dated = F.transform("cells", lambda x: F.struct(
+        x["col_idx"].alias("col_idx"), x["text"].alias("text"),
+        F.when(x["col_idx"] >= 1, F.try_element_at("year_of", x["col_idx"])).alias("fiscal_year")))
+    return rows.select(*row_columns, "header_row", "account", "occurrence", "repeated_year", F.inline(dated))
 
 
 def periods_to_facts(annotated: DataFrame) -> DataFrame:
@@ -66,11 +69,6 @@ def periods_to_facts(annotated: DataFrame) -> DataFrame:
     return facts.select(*cols, F.col("text").alias("amount_text"))
 
 
-def label_periods(cells: DataFrame) -> DataFrame:
-    """Statement cells to long-form facts (see :func:`annotate_periods`)."""
-    return periods_to_facts(annotate_periods(cells))
-
-
 def _reject_rows(annotated: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """Quarantine rows of the chosen kinds from one pass over the annotated
     cells: ``yearless`` (a value column without a year, ``col_idx`` set),

@@ -114,20 +114,22 @@ def cells_with_report_year(sheets: DataFrame, sheet_cells: DataFrame) -> DataFra
     tagged with the sheet's metadata and the workbook's ``report_year``, from
     a single scan of the cells.
 
-    The first sheet's two header rows are joined in alongside the statement
-    sheets; the report year (first four-digit run, by column, row 0 before
-    row 1) is a window over the workbook's cells, and the header rows are
-    dropped afterwards. The window partitions by workbook, a layout every
-    later per-sheet window reuses, and a workbook is bounded in size.
+    The sheets are folded into one row per workbook first, so the join and the
+    window that finds the report year share one layout, by workbook, which
+    every later per-sheet step reuses. A workbook is bounded in size. The
+    report year is the first four-digit run of the first sheet's two header
+    rows, by column, row 0 before row 1.
     """
     meta_cols = [c for c in ("cik", "accession", "form") if c in sheets.columns]
-    targets = sheets.select("path", "sheet_idx", "statement", *meta_cols)
-    headers = sheets.select("path", *meta_cols).dropDuplicates(["path"]).select(
-        "path", F.lit(0).alias("sheet_idx"), F.lit(None).cast("string").alias("statement"), *meta_cols)
-    cells = sheet_cells.select("path", "sheet_idx", "row_idx", "col_idx", "text") \
-        .join(targets.unionByName(headers), ["path", "sheet_idx"])
-    is_header = F.col("statement").isNull()
-    cells = cells.where(~is_header | (F.col("row_idx") <= 1))
+    books = sheets.groupBy("path").agg(
+        F.collect_list(F.struct("sheet_idx", "statement", *meta_cols)).alias("chosen"))
+    is_header = (F.col("sheet_idx") == 0) & (F.col("row_idx") <= 1)
+    cells = sheet_cells.select("path", "sheet_idx", "row_idx", "col_idx", "text").join(books, "path") \
+        .withColumn("chosen", F.filter("chosen", lambda s: s["sheet_idx"] == F.col("sheet_idx"))) \
+        .where(is_header | (F.size("chosen") > 0))
     year = F.when(is_header, first_year(F.col("text")))
     first = F.min_by(year, F.when(year.isNotNull(), F.struct("col_idx", "row_idx")))
-    return cells.withColumn("report_year", first.over(Window.partitionBy("path"))).where(~is_header)
+    return cells.withColumn("report_year", first.over(Window.partitionBy("path"))) \
+        .withColumn("sheet", F.explode("chosen")) \
+        .select("path", "sheet_idx", "row_idx", "col_idx", "text", "sheet.statement",
+                *[f"sheet.{c}" for c in meta_cols], "report_year")

@@ -84,23 +84,15 @@ def annual_income_facts(facts: DataFrame) -> DataFrame:
 def formatted_statement(facts: DataFrame) -> DataFrame:
     """Every company's multi-year annual income statement: first report wins
     each year, rows align by label, missing amounts are zero-filled."""
-    income = mg.usable_facts(annual_income_facts(facts))
-    merged = mg.merge_statements(income, "first")
-    filled = mg.fill_missing(merged, mg.statement_labels(income),
-                             mg.year_winners(income).select(*mg.GROUP, "fiscal_year"))
-    return filled.select(*STATEMENT_COLUMNS)
+    return mg.fill_missing(annual_income_facts(facts)).select(*STATEMENT_COLUMNS)
 
 
 def annual_statements(facts: DataFrame) -> DataFrame:
     """Every company's multi-year annual income, balance-sheet and cash-flow
     statements: first report wins each year, rows align by label, missing
     amounts are zero-filled. Each statement type is its own grid."""
-    annual = mg.usable_facts(facts.where(F.col("form") == ANNUAL_FORM))
-    merged = mg.merge_statements(annual, "first")
-    filled = mg.fill_missing(merged, mg.statement_labels(annual),
-                             mg.year_winners(annual).select(*mg.GROUP, "fiscal_year"))
-    return filled.select("cik", "statement", "account", "occurrence", "fiscal_year",
-                         "line_no", "amount", "is_filled")
+    return mg.fill_missing(facts.where(F.col("form") == ANNUAL_FORM)).select(
+        "cik", "statement", "account", "occurrence", "fiscal_year", "line_no", "amount", "is_filled")
 
 
 def forecast_statement(facts: DataFrame, periods: int = 5) -> DataFrame:
