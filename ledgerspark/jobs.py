@@ -400,24 +400,21 @@ def capm_by_interval(spark: SparkSession, sf_dir: str, as_of: dt.date = rp.DEFAU
 
 # -- statement store and published tables -----------------------------------
 
-def _stored_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _statement_sheets(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = Tables(spark, sf_dir)
-    filings = _read_filing_index(t.index_lines)
-    return sh.cells_with_report_year(sh.chosen_sheets(t.workbook_sheets, filings), t.sheet_cells)
+    return sh.chosen_sheets(t.workbook_sheets, _read_filing_index(t.index_lines))
 
 
 def write_statement_csv(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
     """Append every extracted statement sheet to the CSV store and read the store back."""
     path = path or scratch_path(spark, "statement-store")
-    so.append_statements(spark, _stored_cells(spark, sf_dir), path)
+    ig.store_new_statements(spark, _statement_sheets(spark, sf_dir), Tables(spark, sf_dir).sheet_cells, path)
     return so.read_statement_store(spark, path)
 
 
 def read_statement_csv(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
     """Every stored statement read back from the CSV store as cells, in row order."""
-    path = path or scratch_path(spark, "statement-store")
-    so.append_statements(spark, _stored_cells(spark, sf_dir), path)
-    return so.read_statement_store(spark, path)
+    return write_statement_csv(spark, sf_dir, path)
 
 
 def pending_statements(spark: SparkSession, sf_dir: str, cutoff: dt.datetime = STORE_CUTOFF,
@@ -427,11 +424,9 @@ def pending_statements(spark: SparkSession, sf_dir: str, cutoff: dt.datetime = S
     t = Tables(spark, sf_dir)
     path = path or scratch_path(spark, "statement-store")
     early = t.landed_files.where(F.col("landed_at") < F.lit(cutoff)).select("path")
-    cells = _stored_cells(spark, sf_dir)
-    so.append_statements(spark, cells.join(early, "path", "left_semi"), path)
-    filings = _read_filing_index(t.index_lines)
-    chosen = sh.chosen_sheets(t.workbook_sheets, filings).select(*so.STATEMENT_KEY)
-    missing = so.pending_statements(chosen, so.stored_statements(spark, path))
+    sheets = materialize(_statement_sheets(spark, sf_dir))
+    ig.store_new_statements(spark, sheets.join(early, "path", "left_semi"), t.sheet_cells, path)
+    missing = so.pending_statements(sheets, so.stored_statements(spark, path))
     return missing.select("cik", "accession", "form", "statement")
 
 

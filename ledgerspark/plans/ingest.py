@@ -9,11 +9,23 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import filings as fl
 from ledgerspark.operators.sheets import cells_with_report_year, chosen_sheets, classify_rejects
+from ledgerspark.session import materialize, path_exists
 from ledgerspark.sources import store
 from ledgerspark.sources.filing_index import read_filing_index
 from ledgerspark.sources.workbooks import open_rejects, readable_workbooks
 
 
+def store_new_statements(spark: SparkSession, sheets: DataFrame, sheet_cells: DataFrame, path: str) -> None:
+    """Store the cells of the chosen ``sheets`` that the store at ``path`` lacks.
+
+    Stored statements are taken off the sheet list before any cell is read, so a
+    run costs what is new, and a run without news reads no cells.
+    """
+    new = materialize(store.pending_statements(sheets, store.stored_statements(spark, path)))
+    if not new.isEmpty() or not path_exists(spark, path):
+        store.append_cells(cells_with_report_year(new, sheet_cells), path)
+
+
 @dataclass
 class IngestResult:
     manifest: DataFrame   # workbooks of the chosen filings, with ``landed``
@@ -47,8 +59,7 @@ def ingest_filings(spark: SparkSession, registry: DataFrame, index_lines: DataFr
     wanted = manifest.where("landed").select("path", "cik", "accession")
     books = workbook_sheets.join(wanted.select("path"), "path", "left_semi")
     meta = chosen_sheets(books).withColumn("form", F.lit(form))
-    cells = cells_with_report_year(meta, sheet_cells)
-    store.append_statements(spark, cells, store_path)
+    store_new_statements(spark, meta, sheet_cells, store_path)
     chosen = meta.select("path", "statement")
     rejects = open_rejects(books).unionByName(classify_rejects(readable_workbooks(books), chosen))
     if rejects_path:

@@ -22,6 +22,8 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_intermediates: list[str] = []   # folders written by this process
+
 
 def build_session(master: str | None = None, app_name: str = "ledgerspark",
                   shuffle_partitions: int | None = None,
@@ -101,14 +103,25 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and return a
+    """Compute ``df`` once into a new folder under the shared root and return a
     DataFrame that reads it back.
 
     Used where one expensive intermediate result (statement facts, a merged
     statement) feeds several branches of a plan: without it every branch
-    would rescan and reshuffle the raw cells. The checkpoint is reliable
-    storage, so a lost executor does not force recomputation from the raw
-    tables.
+    would rescan and reshuffle the raw cells. A lost executor does not force
+    recomputation from the raw tables, and each branch reads only its columns.
+    :func:`remove_intermediates` removes the folders.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "intermediate")
+    df.write.parquet(path)
+    _intermediates.append(path)
+    return spark.read.parquet(path)
+
+
+def remove_intermediates(spark: SparkSession) -> None:
+    """Remove the folders that :func:`materialize` wrote in this process. DataFrames
+    returned by earlier jobs may still read them: store those results first."""
+    while _intermediates:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_intermediates.pop())
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

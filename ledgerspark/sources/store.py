@@ -1,7 +1,9 @@
 """The statement store and the published statement tables.
 
 The store keeps the raw cells of every extracted statement sheet as CSV,
-partitioned by form, statement and report year, and only ever appends. The
+partitioned by form, statement, report year and load, and only ever appends.
+A short list beside the cells names the statements of every finished load, so
+that a later run knows what is stored without reading the cells again. The
 published tables keep numeric facts as Parquet, partitioned by company
 statement, so republishing a company statement replaces exactly its own
 partition.
@@ -9,6 +11,7 @@ partition.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,7 @@ from pyspark.sql import types as T
 from ledgerspark.session import path_exists
 
 STORE_PARTITIONS = ["form", "statement", "report_year"]
+LOAD = "load"   # one name per append
 STATEMENT_KEY = ["cik", "form", "statement", "accession"]
 STORE_COLUMNS = ["cik", "accession", "form", "statement", "report_year", "row_idx", "col_idx", "text"]
 
@@ -33,8 +37,14 @@ STORE_SCHEMA = T.StructType(STORE_FILE_SCHEMA.fields + [
     T.StructField("form", T.StringType()),
     T.StructField("statement", T.StringType()),
     T.StructField("report_year", T.IntegerType()),
+    T.StructField(LOAD, T.StringType()),
 ])
 
+# The lists of stored statements and of the loads they cover. Spark leaves
+# folders that start with an underscore out when it reads the cells.
+LISTED_STATEMENTS, LISTED_LOADS = "_listed/statements", "_listed/loads"
+LISTED_SCHEMA = "cik bigint, form string, statement string, accession string"
+
 # CSV settings that keep text exact: every value quoted, white space kept,
 # embedded quotes doubled, line breaks inside quotes allowed, UTF-8. A NULL
 # is written as the marker \N and an empty text as "", so the two stay
@@ -80,46 +90,79 @@ def null_safe_key_join(left: DataFrame, right: DataFrame, keys: list[str], how:
     return left.join(r, cond, how)
 
 
+def _read_cells(spark: SparkSession, path: str) -> DataFrame:
+    df = spark.read.schema(STORE_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
+    return df.withColumn("text", F.regexp_replace("text", r"^\\", ""))
+
+
 def read_statement_store(spark: SparkSession, path: str) -> DataFrame:
     """Every stored cell, with form, statement and report year taken from the
     storage paths: ``cik, accession, form, statement, report_year, row_idx,
     col_idx, text``. Filters on the partition columns prune folders."""
-    df = spark.read.schema(STORE_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
-    return df.withColumn("text", F.regexp_replace("text", r"^\\", "")).select(*STORE_COLUMNS)
+    return _read_cells(spark, path).select(*STORE_COLUMNS)
+
+
+def _unlisted_loads(spark: SparkSession, path: str) -> list[str]:
+    """Loads whose cells are in the store but whose statements are not listed:
+    the latest one, and any that was interrupted. File names alone are read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
+        .option("pathGlobFilter", "*.csv").load(path)
+    loads = files.select(F.regexp_extract("path", f"/{LOAD}=([^/]+)/", 1).alias(LOAD)).distinct()
+    if path_exists(spark, f"{path}/{LISTED_LOADS}"):
+        listed = spark.read.schema(f"{LOAD} string").parquet(f"{path}/{LISTED_LOADS}")
+        loads = loads.join(listed, LOAD, "left_anti")
+    return [row[0] for row in loads.collect()]
 
 
 def stored_statements(spark: SparkSession, path: str) -> DataFrame | None:
     """The distinct ``(cik, form, statement, accession)`` already stored, or
-    None when the store does not exist yet."""
+    None when the store does not exist yet.
+
+    Brings the list of stored statements up to date first, reading only the
+    cells of loads it doesn't cover. A load counts as listed once all its
+    statements are, so a run that stops in between is listed again by the next.
+    """
     if not path_exists(spark, path):
         return None
-    return read_statement_store(spark, path).select(*STATEMENT_KEY).distinct()
+    loads = _unlisted_loads(spark, path)
+    if loads:
+        _read_cells(spark, path).where(F.col(LOAD).isin(loads)).select(*STATEMENT_KEY).distinct() \
+            .write.mode("append").parquet(f"{path}/{LISTED_STATEMENTS}")
+        spark.createDataFrame([(x,) for x in loads], f"{LOAD} string").coalesce(1) \
+            .write.mode("append").parquet(f"{path}/{LISTED_LOADS}")
+    if not path_exists(spark, f"{path}/{LISTED_STATEMENTS}"):
+        return None
+    return spark.read.schema(LISTED_SCHEMA).parquet(f"{path}/{LISTED_STATEMENTS}").distinct()
 
 
-def pending_statements(cells: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Cells of statements not yet in the store (``stored`` from
-    :func:`stored_statements`)."""
+def pending_statements(statements: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The rows of ``statements``, chosen sheets or their cells, whose statement is
+    not yet in the store (``stored`` from :func:`stored_statements`)."""
     if stored is None:
-        return cells
-    return null_safe_key_join(cells, stored, STATEMENT_KEY, "left_anti")
+        return statements
+    return null_safe_key_join(statements, stored, STATEMENT_KEY, "left_anti")
 
 
-def append_statements(spark: SparkSession, cells: DataFrame, path: str) -> None:
-    """Append the cells of statements not yet stored, partitioned by form,
-    statement and report year; earlier content is never rewritten, so a
-    second run with the same input writes nothing.
+def append_cells(cells: DataFrame, path: str) -> None:
+    """Append cells of statements that are not in the store yet, as a new load.
 
     Rows are shuffled by statement (not by folder, since one form and year
     can hold most of the data), so every task writes whole statements and a
     busy folder is written by many tasks at once. Each statement's cells are
     stored, and so read back, in the order of its sheet.
     """
-    new = pending_statements(cells.select(*STORE_COLUMNS), stored_statements(spark, path))
     exact = F.when(F.col("text").startswith("\\"), F.concat(F.lit("\\"), "text")).otherwise(F.col("text"))
-    out = new.withColumn("text", exact).repartition(*STATEMENT_KEY) \
+    out = cells.select(*STORE_COLUMNS).withColumn("text", exact).repartition(*STATEMENT_KEY) \
         .sortWithinPartitions(*STORE_PARTITIONS, "cik", "accession", "row_idx", "col_idx")
-    out.select("cik", "accession", "row_idx", "col_idx", "text", *STORE_PARTITIONS) \
-        .write.mode("append").partitionBy(*STORE_PARTITIONS).options(**CSV_WRITE_OPTIONS).csv(path)
+    out.select("cik", "accession", "row_idx", "col_idx", "text", *STORE_PARTITIONS,
+               F.lit(f"load-{uuid.uuid4().hex[:12]}").alias(LOAD)) \
+        .write.mode("append").partitionBy(*STORE_PARTITIONS, LOAD).options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def append_statements(spark: SparkSession, cells: DataFrame, path: str) -> None:
+    """Append the cells of statements not yet stored; earlier content is never
+    rewritten, so a second run with the same input writes nothing."""
+    append_cells(pending_statements(cells, stored_statements(spark, path)), path)
 
 
 def publish_facts(facts: DataFrame, path: str) -> None:
