@@ -49,9 +49,9 @@ def _all_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return materialize(_facts(spark, sf_dir).facts)
 
 
-def _income(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Numeric facts of annual income statements, computed once per job."""
-    return st.annual_income_from_tables(Tables(spark, sf_dir))
+def _income(spark: SparkSession, sf_dir: str, form: str) -> DataFrame:
+    """Numeric facts of one form's income statements, computed once per job."""
+    return st.income_from_tables(Tables(spark, sf_dir), form)
 
 
 def _store_rejects(rejects: DataFrame, path: str | None) -> None:
@@ -75,9 +75,9 @@ def classify_sheets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sh.classify_sheets(wb.list_sheets(Tables(spark, sf_dir).workbook_sheets))
 
 
-def match_sheets(spark: SparkSession, sf_dir: str) -> DataFrame:
+def match_sheets(spark: SparkSession, sf_dir: str, patterns: dict[str, str] | None = None) -> DataFrame:
     """Statement sheets chosen by loose name pattern, the highest matching sheet index winning."""
-    return sh.match_sheets(wb.list_sheets(Tables(spark, sf_dir).workbook_sheets))
+    return sh.match_sheets(wb.list_sheets(Tables(spark, sf_dir).workbook_sheets), patterns)
 
 
 def report_year(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -143,15 +143,15 @@ def fill_missing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mg.fill_missing(_all_facts(spark, sf_dir))
 
 
-def formatted_statement(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every company's multi-year annual income statement, merged and zero-filled."""
-    return st.formatted_statement(_income(spark, sf_dir))
+def formatted_statement(spark: SparkSession, sf_dir: str, form: str = st.ANNUAL_FORM) -> DataFrame:
+    """Every company's multi-year income statement from one form, merged and zero-filled."""
+    return st.formatted_statement(_income(spark, sf_dir, form), form)
 
 
-def annual_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
+def annual_statements(spark: SparkSession, sf_dir: str, form: str = st.ANNUAL_FORM) -> DataFrame:
     """Income, balance-sheet and cash-flow statements of annual reports."""
-    stages = st.extract_from_tables(Tables(spark, sf_dir), forms=(st.ANNUAL_FORM,))
-    return st.annual_statements(materialize(stages.facts))
+    stages = st.extract_from_tables(Tables(spark, sf_dir), forms=(form,))
+    return st.annual_statements(materialize(stages.facts), form)
 
 
 def _formatted_once(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -186,9 +186,9 @@ def insert_growth_row(spark: SparkSession, sf_dir: str) -> DataFrame:
     return gr.insert_growth_row(statement, gr.growth_series(gr.revenue_series(statement)))
 
 
-def statement_with_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
+def statement_with_growth(spark: SparkSession, sf_dir: str, form: str = st.ANNUAL_FORM) -> DataFrame:
     """Restated income statement (latest report wins, no zero fill) with a growth line."""
-    return st.statement_with_growth(_income(spark, sf_dir))
+    return st.statement_with_growth(_income(spark, sf_dir, form), form)
 
 
 def forecast_periods(spark: SparkSession, sf_dir: str, periods: int = 5) -> DataFrame:
@@ -203,9 +203,10 @@ def forecast_accounts(spark: SparkSession, sf_dir: str, periods: int = 5) -> Dat
     return fc.forecast_accounts(statement.drop("line_no"), growth, periods)
 
 
-def forecast_statement(spark: SparkSession, sf_dir: str, periods: int = 5) -> DataFrame:
+def forecast_statement(spark: SparkSession, sf_dir: str, periods: int = 5,
+                       form: str = st.ANNUAL_FORM) -> DataFrame:
     """Every company's annual income statement with history and projected years."""
-    return st.forecast_statement(_income(spark, sf_dir), periods)
+    return st.forecast_statement(_income(spark, sf_dir, form), periods, form)
 
 
 # -- comparable figures -------------------------------------------------------
@@ -315,9 +316,10 @@ def resolve_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # -- macro series -----------------------------------------------------------
 
-def read_macro_series(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Latest-vintage monthly CPI and three-month bill values as numbers."""
-    return mc.read_macro_series(Tables(spark, sf_dir).macro_obs)
+def read_macro_series(spark: SparkSession, sf_dir: str,
+                      series: tuple[str, ...] = mc.DEFAULT_SERIES) -> DataFrame:
+    """Latest-vintage monthly values of the chosen series as numbers, by default CPI and the three-month bill."""
+    return mc.read_macro_series(Tables(spark, sf_dir).macro_obs, series)
 
 
 def latest_observation(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -325,9 +327,10 @@ def latest_observation(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF)
     return mc.latest_observation(read_macro_series(spark, sf_dir), as_of)
 
 
-def inflation_rate(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def inflation_rate(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF,
+                   base_date: dt.date = mc.DEFAULT_BASE) -> DataFrame:
     """Cumulative CPI inflation from the base month to the latest observation."""
-    return mc.inflation_rate(read_macro_series(spark, sf_dir), as_of=as_of)
+    return mc.inflation_rate(read_macro_series(spark, sf_dir), base_date, as_of)
 
 
 def risk_free_rate(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -358,37 +361,43 @@ def log_returns(spark: SparkSession, sf_dir: str, interval: str = "month") -> Da
     return px.log_returns(resample_prices(spark, sf_dir, interval))
 
 
-def align_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+def align_prices(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF, years: int = 5,
+                 interval: str = "month") -> DataFrame:
     """Each stock and its benchmark index on one calendar, returns taken after alignment."""
     t = Tables(spark, sf_dir)
-    return rp.aligned(t.price_bars, t.registry)
+    return rp.aligned(t.price_bars, t.registry, as_of, years, interval)
 
 
-def market_return(spark: SparkSession, sf_dir: str) -> DataFrame:
+def market_return(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF, years: int = 5,
+                  interval: str = "month") -> DataFrame:
     """Mean log return of each benchmark index over the lookback window, not annualised."""
-    return rp.market_returns(Tables(spark, sf_dir).price_bars)
+    return rp.market_returns(Tables(spark, sf_dir).price_bars, as_of, years, interval)
 
 
-def return_covariance(spark: SparkSession, sf_dir: str) -> DataFrame:
+def return_covariance(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF, years: int = 5,
+                      interval: str = "month") -> DataFrame:
     """Sample covariance of each stock's returns with its benchmark's, over complete pairs."""
-    return rk.return_covariance(align_prices(spark, sf_dir))
+    return rk.return_covariance(align_prices(spark, sf_dir, as_of, years, interval))
 
 
-def market_variance(spark: SparkSession, sf_dir: str) -> DataFrame:
+def market_variance(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF, years: int = 5,
+                    interval: str = "month") -> DataFrame:
     """Sample variance of the benchmark returns on each stock's aligned calendar."""
-    return rk.market_variance(align_prices(spark, sf_dir))
+    return rk.market_variance(align_prices(spark, sf_dir, as_of, years, interval))
 
 
-def beta(spark: SparkSession, sf_dir: str) -> DataFrame:
+def beta(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF, years: int = 5,
+         interval: str = "month") -> DataFrame:
     """Each stock's beta: complete-pair covariance over all-return market variance."""
-    return rk.beta(align_prices(spark, sf_dir))
+    return rk.beta(align_prices(spark, sf_dir, as_of, years, interval))
 
 
-def capm(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+def capm(spark: SparkSession, sf_dir: str, path: str | None = None, as_of: dt.date = AS_OF,
+         years: int = 5, interval: str = "month") -> DataFrame:
     """CAPM per stock, written to the risk table at ``path`` and read back."""
     t = Tables(spark, sf_dir)
     path = path or scratch_path(spark, "risk")
-    rp.capm(t.price_bars, t.registry, t.macro_obs).write.mode("overwrite").parquet(path)
+    rp.capm(t.price_bars, t.registry, t.macro_obs, as_of, years, interval).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

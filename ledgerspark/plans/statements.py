@@ -69,38 +69,38 @@ def extract_from_tables(tables: Tables, statements: tuple[str, ...] | None = Non
                          statements, forms)
 
 
-def annual_income_from_tables(tables: Tables) -> DataFrame:
-    """Numeric facts of annual income statements only, materialized once."""
-    stages = extract_from_tables(tables, (INCOME,), (ANNUAL_FORM,))
+def income_from_tables(tables: Tables, form: str = ANNUAL_FORM) -> DataFrame:
+    """Numeric facts of one form's income statements only, materialized once."""
+    stages = extract_from_tables(tables, (INCOME,), (form,))
     return materialize(stages.facts)
 
 
-def annual_income_facts(facts: DataFrame) -> DataFrame:
-    """Facts of annual (10-K) income statements only; filtering before the
-    merge keeps quarterly and amended reports out of every shuffle."""
-    return facts.where((F.col("statement") == INCOME) & (F.col("form") == ANNUAL_FORM))
+def income_facts(facts: DataFrame, form: str = ANNUAL_FORM) -> DataFrame:
+    """Facts of one form's income statements only; filtering before the merge
+    keeps all other reports out of every shuffle."""
+    return facts.where((F.col("statement") == INCOME) & (F.col("form") == form))
 
 
-def formatted_statement(facts: DataFrame) -> DataFrame:
+def formatted_statement(facts: DataFrame, form: str = ANNUAL_FORM) -> DataFrame:
     """Every company's multi-year annual income statement: first report wins
     each year, rows align by label, missing amounts are zero-filled."""
-    return mg.fill_missing(annual_income_facts(facts)).select(*STATEMENT_COLUMNS)
+    return mg.fill_missing(income_facts(facts, form)).select(*STATEMENT_COLUMNS)
 
 
-def annual_statements(facts: DataFrame) -> DataFrame:
+def annual_statements(facts: DataFrame, form: str = ANNUAL_FORM) -> DataFrame:
     """Every company's multi-year annual income, balance-sheet and cash-flow
     statements: first report wins each year, rows align by label, missing
     amounts are zero-filled. Each statement type is its own grid."""
-    return mg.fill_missing(facts.where(F.col("form") == ANNUAL_FORM)).select(
+    return mg.fill_missing(facts.where(F.col("form") == form)).select(
         "cik", "statement", "account", "occurrence", "fiscal_year", "line_no", "amount", "is_filled")
 
 
-def forecast_statement(facts: DataFrame, periods: int = 5) -> DataFrame:
+def forecast_statement(facts: DataFrame, periods: int = 5, form: str = ANNUAL_FORM) -> DataFrame:
     """History plus ``periods`` projected years per company, every account
     grown at the latest revenue growth, rounding up each year."""
     # The history feeds the output, the growth rates and the projection
     # seeds; computing it once keeps the facts from being merged three times.
-    history = materialize(formatted_statement(facts))
+    history = materialize(formatted_statement(facts, form))
     growth = gr.latest_growth(gr.growth_series(gr.revenue_series(history)))
     projected = fc.forecast_accounts(history, growth, periods)
     return history.withColumn("is_forecast", F.lit(False)).unionByName(
@@ -108,10 +108,10 @@ def forecast_statement(facts: DataFrame, periods: int = 5) -> DataFrame:
                          F.lit(False).alias("is_filled"), F.lit(True).alias("is_forecast")))
 
 
-def statement_with_growth(facts: DataFrame) -> DataFrame:
+def statement_with_growth(facts: DataFrame, form: str = ANNUAL_FORM) -> DataFrame:
     """Restated annual income statement (latest report wins, rows of the first
     report, no zero fill) with a growth line under revenue."""
-    merged = mg.merge_last(annual_income_facts(facts))
+    merged = mg.merge_last(income_facts(facts, form))
     numbered = merged.withColumn("line_no", F.dense_rank().over(
         Window.partitionBy("cik").orderBy("row_idx")))
     # The restated rows feed the output, the revenue line and the growth

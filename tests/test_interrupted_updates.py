@@ -3,7 +3,11 @@
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from ledgerspark import jobs
+from ledgerspark.plans import ingest as ig
+from ledgerspark.tables import Tables
 from ledgerspark.operators import prices as px
 from ledgerspark.operators import risk as rk
 from ledgerspark.operators import upserts as up
@@ -70,3 +74,27 @@ def test_the_store_keeps_sheet_order_and_backslashes(spark):
                                                "row_idx int, col_idx int, text string")
     so.append_statements(spark, frame, path)
     assert [r.text for r in so.read_statement_store(spark, path).collect()] == texts
+
+
+def _cells(spark, *accessions):
+    rows = [(1, a, "10-K", "income", 2020, 0, i, t) for a in accessions for i, t in enumerate("xy")]
+    return spark.createDataFrame(rows, "cik bigint, accession string, form string, statement string, report_year int, "
+                                       "row_idx int, col_idx int, text string")
+
+
+def test_a_stop_before_a_load_is_listed_leaves_no_cell_twice(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
+    so.append_statements(spark, _cells(spark, "A"), path)
+    so.append_cells(_cells(spark, "B"), path)      # stops here, its statements not listed
+    so.append_statements(spark, _cells(spark, "A", "B", "C"), path)
+    stored = [(r.accession, r.text) for r in so.read_statement_store(spark, path).collect()]
+    assert sorted(stored) == [(a, t) for a in "ABC" for t in "xy"]
+    assert {r.accession for r in so.stored_statements(spark, path).collect()} == set("ABC")
+
+
+def test_a_rerun_without_new_statements_reads_no_cells(spark, sf_small):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
+    first = jobs.write_statement_csv(spark, sf_small, path).count()
+    unreadable = Tables(spark, sf_small).sheet_cells.withColumn("text", F.raise_error(F.lit("cells were read")).cast("string"))
+    ig.store_new_statements(spark, jobs._statement_sheets(spark, sf_small), unreadable, path)
+    assert so.read_statement_store(spark, path).count() == first > 0
