@@ -2,10 +2,8 @@
 
 A group is one company statement ``(cik, form, statement)``; its reports are
 ordered by ``(report_year, accession)``. A whole year column comes from one
-report (the winner), never cell by cell. Every aggregate below is keyed by the
-group plus a year, report or label, so no task sees more than one company's
-statement at a time, and the only per-group joins are between aggregated,
-per-year or per-label tables.
+report (the winner), never cell by cell. No task sees more than one company's
+statement at a time, and what meets there is one row per label, not raw cells.
 """
 
 from __future__ import annotations
