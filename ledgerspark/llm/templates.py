@@ -8,8 +8,9 @@ up the line's template. Templates that recur in enough unlike documents are
 boilerplate, and their lines are dropped wherever they occur.
 
 Copies of one text all share its lines, which makes none of them boilerplate.
-So documents count by context, a min-hash of word pairs that near copies share,
-and most documents with a template must have contexts of their own.
+So each document has a sketch of ``PLACES`` min-hashes of its word pairs. Near
+copies agree in many of them, and a template needs a fixed number of documents
+of which no two agree in ``ALIKE`` or more, however many copies there are besides.
 """
 
 from __future__ import annotations
@@ -17,14 +18,34 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.words import NEWLINE, WHITESPACE, Block, byte_set, mix, split_words, text_blocks, window_hashes
 
 _DIGITS = byte_set((0x30, 0x39))
 LINE = "leaf long, doc_id long, line int, context long"
-WORD = "leaf long, place int, word long, doc_id long, line int, context long"
+WORD = "leaf long, place int, word long, doc_id long, line int, context long, low long, high long"
+PLACES, ALIKE = 16, 6
+PARTS = 256   # into which the documents of a template are dealt
+_NONE = np.iinfo(np.uint64).max
+
+
+def min_hashes(owner: np.ndarray, pairs: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The least word pair of each text, and its sketch: one byte per min-hash, as two numbers.
+
+    Pairs are dealt into ``PLACES`` by their hash and each place keeps its least;
+    a place without pairs takes over that of the next one that has some.
+    """
+    least = np.full(rows * PLACES, _NONE, np.uint64)
+    np.minimum.at(least, owner * PLACES + (pairs % np.uint64(PLACES)).astype(np.int64), pairs)
+    least = least.reshape(rows, PLACES)
+    filled = least.copy()
+    for step in range(1, PLACES):
+        after = np.roll(least, -step, axis=1)
+        take = (filled == _NONE) & (after != _NONE)
+        filled[take] = mix(after[take] + np.uint64(step))
+    return least.min(axis=1), (mix(filled) >> np.uint64(56)).astype(np.uint8).view(np.int64)
 
 
 def parsed_lines(block: Block, depth: int, least_words: int) -> dict[str, np.ndarray]:
@@ -44,19 +65,45 @@ def parsed_lines(block: Block, depth: int, least_words: int) -> dict[str, np.nda
     leaf = mix(size.astype(np.uint64))
     for i in range(min(depth, least_words)):
         leaf = mix(leaf * np.uint64(31) + tokens[first + i])
-    context = np.full(block.rows, np.iinfo(np.uint64).max, np.uint64)
     starts, pairs = window_hashes(words, 2)
-    np.minimum.at(context, owner[starts], pairs)
+    context, sketch = min_hashes(owner[starts], pairs, block.rows)
     return {"row": owner[first], "line": line[first], "leaf": leaf, "first": first, "size": size, "tokens": tokens,
-            "context": context}
+            "context": context, "sketch": sketch}
+
+
+def _recurring(rows: DataFrame, keys: list[str], least: int) -> DataFrame:
+    """Keys that occur in ``least`` contexts or more; summed by context first, so
+    no key is gathered whole."""
+    return (rows.select(*keys, "context").distinct().groupBy(*keys).agg(F.count("*").alias("contexts"))
+            .filter(F.col("contexts") >= least).select(*keys))
+
+
+def _agreeing(a: Column, b: Column) -> Column:
+    """How many of the eight bytes of two numbers are equal."""
+    differs = a.bitwiseXOR(b)
+    for shift in (4, 2, 1):   # gathers each byte's bits in its lowest one
+        differs = differs.bitwiseOR(F.shiftrightunsigned(differs, shift))
+    return 8 - F.bit_count(differs.bitwiseAND(F.lit(0x0101010101010101)))
+
+
+def _unlike(sketches: Column, most: Column) -> Column:
+    """Sketches of which no two are alike, up to ``most``; the others resemble one of them."""
+    def alike(a: Column, b: Column) -> Column:
+        return _agreeing(a["low"], b["low"]) + _agreeing(a["high"], b["high"]) >= ALIKE
+
+    return F.aggregate(F.array_sort(sketches), F.array().cast("array<struct<low:bigint,high:bigint>>"),
+                       lambda found, new: F.when((F.size(found) >= most) | F.exists(found, lambda old: alike(old, new)), found)
+                       .otherwise(F.concat(found, F.array(new))))
 
 
-def _recurring(rows: DataFrame, keys: list[str], least: int, share: float = 0.5) -> DataFrame:
-    """Keys that occur in ``least`` contexts or more, and in as many as ``share``
-    of their documents; summed by context first, so no key is gathered whole."""
-    return (rows.groupBy(*keys, "context").agg(F.count("*").alias("n")).groupBy(*keys)
-            .agg(F.count("*").alias("contexts"), F.sum("n").alias("n"))
-            .filter((F.col("contexts") >= least) & (F.col("contexts") >= share * F.col("n"))).select(*keys))
+def _in_unlike_documents(rows: DataFrame, keys: list[str], least: Column) -> DataFrame:
+    """Keys that occur in ``least`` unlike documents or more. A key's documents are
+    dealt into parts by their sketch, so that none is gathered whole."""
+    sketch = F.struct("low", "high")
+    parts = (rows.groupBy(*keys, F.pmod(F.xxhash64("low", "high"), F.lit(PARTS)).alias("part"))
+             .agg(F.collect_set(sketch).alias("sketches")).withColumn("sketches", _unlike(F.col("sketches"), least)))
+    return (parts.groupBy(*keys).agg(F.flatten(F.collect_list("sketches")).alias("sketches"))
+            .filter(F.size(_unlike(F.col("sketches"), least)) >= least).select(*keys))
 
 
 def boilerplate_lines(documents: DataFrame, least_documents: int = 6, depth: int = 3, least_words: int = 5,
@@ -80,7 +127,7 @@ def boilerplate_lines(documents: DataFrame, least_documents: int = 6, depth: int
                     ["leaf", "doc_id", "line", "context"])
 
     lines = texts.filter("doc_id is not null and text is not null").mapInArrow(leaves, LINE)
-    busy = _recurring(lines, ["leaf"], least_documents, share=0.0)
+    busy = _recurring(lines, ["leaf"], least_documents)
     chosen = (lines.join(busy, "leaf", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
               .withColumnRenamed("doc_id", "found_id"))
 
@@ -99,20 +146,24 @@ def boilerplate_lines(documents: DataFrame, least_documents: int = 6, depth: int
                     [repeat(x["leaf"][use].view(np.int64)), pa.array(inner.astype(np.int32)),
                      pa.array(x["tokens"][np.repeat(first, size) + inner].view(np.int64)),
                      batch.column(0).take(repeat(row + block.first)), repeat(x["line"][use].astype(np.int32)),
-                     repeat(x["context"][row].view(np.int64))], ["leaf", "place", "word", "doc_id", "line", "context"])
+                     repeat(x["context"][row].view(np.int64)),
+                     # Only a line's first word carries the sketch.
+                     *(pa.array(np.where(inner == 0, np.repeat(half[row], size), 0)) for half in x["sketch"].T)],
+                    ["leaf", "place", "word", "doc_id", "line", "context", "low", "high"])
 
     # As in the last step, a plain left join: Spark then shuffles the texts once.
     words = (texts.join(chosen, F.col("doc_id") == F.col("found_id"), "left")
              .select("doc_id", "text", "lines").mapInArrow(words_of_lines, WORD))
     at = ["leaf", "place", "word"]
-    fixed = _recurring(words, at, least_documents, share=0.0).withColumn("is_fixed", F.lit(True))
+    fixed = _recurring(words, at, least_documents).withColumn("is_fixed", F.lit(True))
     part = F.when(F.col("is_fixed") & (F.col("word") != 1), F.col("word")).otherwise(F.lit(0).cast("long"))
     shaped = (words.join(fixed, at, "left").groupBy("doc_id", "line", "leaf", "context")
               .agg(F.bit_xor(F.xxhash64("place", part)).alias("shape"),
-                   F.avg((part != 0).cast("int")).alias("share"))
+                   F.avg((part != 0).cast("int")).alias("share"),
+                   F.bit_or("low").alias("low"), F.bit_or("high").alias("high"))
               .filter(F.col("share") >= fixed_share))
     template = ["leaf", "shape"]
-    return (shaped.join(_recurring(shaped, template, least_documents), template, "left_semi")
+    return (shaped.join(_in_unlike_documents(shaped, template, F.lit(least_documents)), template, "left_semi")
             .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")).withColumnRenamed("doc_id", "dropped_id"))
 
 

@@ -250,6 +250,16 @@ def test_template_lines_go_and_copies_keep_theirs(spark, documents, rows, empty)
     assert templates.drop_templates(empty).count() == 0
 
 
+def test_template_lines_go_however_common_they_are(spark):
+    footer = "Printed by the kolak press for all its readers"
+    texts = ["\n".join([prose(400 + i, 60), footer, footer, footer]) for i in range(12)]
+    copied = prose(500, 200)
+    texts += [f"{edited(copied, 600 + i, 4)}\n{footer}\n{prose(501, 12)}" for i in range(60)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in templates.drop_templates(documents).collect():
+        assert r.text == "\n".join(line for line in texts[r.doc_id].split("\n") if line != footer)
+
+
 def test_text_statistics_equal_their_definitions(spark, documents, rows, empty):
     found = {r.doc_id: r for r in importance.assess(documents, spark.createDataFrame([(33,), (None,)], "doc_id long")).collect()}
     for key, text, *_ in rows:
