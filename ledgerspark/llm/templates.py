@@ -5,12 +5,14 @@ of fixed depth sorts lines as a log parser does, by their number of words and
 then their leading words, words with digits counting alike. Within a leaf a
 word that few documents have at its place is a variable field; the others make
 up the line's template. Templates that recur in enough unlike documents are
-boilerplate, and their lines are dropped wherever they occur.
+boilerplate, and their lines are dropped wherever they occur. Short lines have
+too few words for fields other than numbers: all their words lead to the leaf,
+which is their template, and as headings recur too, they need more documents.
 
 Copies of one text all share its lines, which makes none of them boilerplate.
 So each document has a sketch of ``PLACES`` min-hashes of its word pairs. Near
 copies agree in many of them, and a template needs a fixed number of documents
-of which no two agree in ``ALIKE`` or more, however many copies there are besides.
+of which no two have like sketches, however many copies there are besides.
 """
 
 from __future__ import annotations
@@ -21,12 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.components import stored
 from ledgerspark.llm.words import NEWLINE, WHITESPACE, Block, byte_set, mix, split_words, text_blocks, window_hashes
 
 _DIGITS = byte_set((0x30, 0x39))
-LINE = "leaf long, doc_id long, line int, context long"
+LINE = "leaf long, doc_id long, line int, context long, low long, high long, words int, numbers int"
 WORD = "leaf long, place int, word long, doc_id long, line int, context long, low long, high long"
-PLACES, ALIKE = 16, 6
+PLACES = 16
+ALIKE_BITS = 42   # of 128; a min-hash that differs changes 4 bits on average
 PARTS = 256   # into which the documents of a template are dealt
 _NONE = np.iinfo(np.uint64).max
 
@@ -49,8 +53,9 @@ def min_hashes(owner: np.ndarray, pairs: np.ndarray, rows: int) -> tuple[np.ndar
 
 
 def parsed_lines(block: Block, depth: int, least_words: int) -> dict[str, np.ndarray]:
-    """The lines of a block with ``least_words`` or more: text and line number,
-    leaf, first word and number of words; and every word with fields masked."""
+    """The lines of a block that have words: text and line number, leaf, first
+    word, number of words and of those with digits; and every word with fields
+    masked. All words of lines below ``least_words`` lead to the leaf."""
     words = split_words(block, WHITESPACE)
     digits = np.concatenate([[0], np.cumsum(_DIGITS[block.data])])
     tokens = np.where(digits[words.ends] > digits[words.starts], np.uint64(1), words.hashes)
@@ -61,13 +66,15 @@ def parsed_lines(block: Block, depth: int, least_words: int) -> dict[str, np.nda
     opens[1:] = (owner[1:] != owner[:-1]) | (line[1:] != line[:-1])
     first = np.flatnonzero(opens)
     size = np.diff(np.append(first, len(tokens)))
-    first, size = first[size >= least_words], size[size >= least_words]
     leaf = mix(size.astype(np.uint64))
-    for i in range(min(depth, least_words)):
-        leaf = mix(leaf * np.uint64(31) + tokens[first + i])
+    leading = np.where(size < least_words, size, min(depth, least_words))
+    for i in range(int(leading.max(initial=0))):
+        use = leading > i
+        leaf[use] = mix(leaf[use] * np.uint64(31) + tokens[first[use] + i])
+    numbers = np.diff(np.concatenate([[0], np.cumsum(tokens == 1)])[np.append(first, len(tokens))])
     starts, pairs = window_hashes(words, 2)
     context, sketch = min_hashes(owner[starts], pairs, block.rows)
-    return {"row": owner[first], "line": line[first], "leaf": leaf, "first": first, "size": size, "tokens": tokens,
+    return {"row": owner[first], "line": line[first], "leaf": leaf, "first": first, "size": size, "numbers": numbers, "tokens": tokens,
             "context": context, "sketch": sketch}
 
 
@@ -78,18 +85,10 @@ def _recurring(rows: DataFrame, keys: list[str], least: int) -> DataFrame:
             .filter(F.col("contexts") >= least).select(*keys))
 
 
-def _agreeing(a: Column, b: Column) -> Column:
-    """How many of the eight bytes of two numbers are equal."""
-    differs = a.bitwiseXOR(b)
-    for shift in (4, 2, 1):   # gathers each byte's bits in its lowest one
-        differs = differs.bitwiseOR(F.shiftrightunsigned(differs, shift))
-    return 8 - F.bit_count(differs.bitwiseAND(F.lit(0x0101010101010101)))
-
-
 def _unlike(sketches: Column, most: Column) -> Column:
     """Sketches of which no two are alike, up to ``most``; the others resemble one of them."""
     def alike(a: Column, b: Column) -> Column:
-        return _agreeing(a["low"], b["low"]) + _agreeing(a["high"], b["high"]) >= ALIKE
+        return F.bit_count(a["low"].bitwiseXOR(b["low"])) + F.bit_count(a["high"].bitwiseXOR(b["high"])) <= ALIKE_BITS
 
     return F.aggregate(F.array_sort(sketches), F.array().cast("array<struct<low:bigint,high:bigint>>"),
                        lambda found, new: F.when((F.size(found) >= most) | F.exists(found, lambda old: alike(old, new)), found)
@@ -107,12 +106,13 @@ def _in_unlike_documents(rows: DataFrame, keys: list[str], least: Column) -> Dat
 
 
 def boilerplate_lines(documents: DataFrame, least_documents: int = 6, depth: int = 3, least_words: int = 5,
-                      fixed_share: float = 0.6) -> DataFrame:
+                      fixed_share: float = 0.6, least_documents_short: int = 30) -> DataFrame:
     """``dropped_id`` of documents with boilerplate, and the numbers of those lines in ``dropped``.
 
     A line of at least ``least_words`` words goes if its template occurs in
     ``least_documents`` unlike documents and at least ``fixed_share`` of the
-    template's words are fixed. Lines end at ``\\n`` and count from 0. Null texts
+    template's words are fixed. A shorter line goes if it occurs, numbers aside, in
+    ``least_documents_short`` unlike documents, with the same share of fixed words. Lines end at ``\\n`` and count from 0. Null texts
     and rows without ``doc_id`` have none; repeated rows count alike.
     """
     texts = documents.select("doc_id", "text")
@@ -123,10 +123,16 @@ def boilerplate_lines(documents: DataFrame, least_documents: int = 6, depth: int
                 x = parsed_lines(block, depth, least_words)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x["leaf"].view(np.int64)), batch.column(0).take(pa.array(x["row"] + block.first)),
-                     pa.array(x["line"].astype(np.int32)), pa.array(x["context"][x["row"]].view(np.int64))],
-                    ["leaf", "doc_id", "line", "context"])
-
-    lines = texts.filter("doc_id is not null and text is not null").mapInArrow(leaves, LINE)
+                     pa.array(x["line"].astype(np.int32)), pa.array(x["context"][x["row"]].view(np.int64)),
+                     *(pa.array(half[x["row"]]) for half in x["sketch"].T),
+                     pa.array(x["size"].astype(np.int32)), pa.array(x["numbers"].astype(np.int32))],
+                    ["leaf", "doc_id", "line", "context", "low", "high", "words", "numbers"])
+
+    every = stored(texts.filter("doc_id is not null and text is not null").mapInArrow(leaves, LINE), "lines")
+    short = every.filter((F.col("words") < least_words) & (F.col("words") - F.col("numbers") >= fixed_share * F.col("words")))
+    often = short.groupBy("leaf").agg(F.count("*").alias("n")).filter(F.col("n") >= least_documents_short)
+    common = _in_unlike_documents(short.join(often, "leaf", "left_semi"), ["leaf"], F.lit(least_documents_short))
+    lines = every.filter(F.col("words") >= least_words)
     busy = _recurring(lines, ["leaf"], least_documents)
     chosen = (lines.join(busy, "leaf", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
               .withColumnRenamed("doc_id", "found_id"))
@@ -163,7 +169,8 @@ def boilerplate_lines(documents: DataFrame, least_documents: int = 6, depth: int
                    F.bit_or("low").alias("low"), F.bit_or("high").alias("high"))
               .filter(F.col("share") >= fixed_share))
     template = ["leaf", "shape"]
-    return (shaped.join(_in_unlike_documents(shaped, template, F.lit(least_documents)), template, "left_semi")
+    long = shaped.join(_in_unlike_documents(shaped, template, F.lit(least_documents)), template, "left_semi")
+    return (long.select("doc_id", "line").union(short.join(common, "leaf", "left_semi").select("doc_id", "line"))
             .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")).withColumnRenamed("doc_id", "dropped_id"))
 
 

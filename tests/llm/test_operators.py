@@ -260,6 +260,14 @@ def test_template_lines_go_however_common_they_are(spark):
         assert r.text == "\n".join(line for line in texts[r.doc_id].split("\n") if line != footer)
 
 
+def test_short_boilerplate_goes_and_rare_headings_stay(spark):
+    texts = [f"Summary\n{prose(700 + i, 60)}\nAll rights reserved.\n{i}\n" if i < 20 else f"{prose(700 + i, 60)}\nAll rights reserved.\n{i}\n"
+             for i in range(45)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in templates.drop_templates(documents).collect():
+        assert r.text == texts[r.doc_id].replace("All rights reserved.\n", "")
+
+
 def test_text_statistics_equal_their_definitions(spark, documents, rows, empty):
     found = {r.doc_id: r for r in importance.assess(documents, spark.createDataFrame([(33,), (None,)], "doc_id long")).collect()}
     for key, text, *_ in rows:
