@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.sampling import bounded_per_label
 from ledgerspark.llm.words import (NEWLINE, WHITESPACE, Block, byte_set, covered, ngram_buckets, per_row,
                                    repeated_in_row, split_words, text_blocks, window_hashes)
 
@@ -66,25 +65,17 @@ def log_ratios(target: np.ndarray, raw: np.ndarray, prior: float = 200.0) -> np.
     return np.log((target + weight * share) / (target.sum() + weight)) - np.log(share)
 
 
-def trusted_sample(documents: DataFrame, trusted: DataFrame, most: int) -> DataFrame:
-    """The texts of at most ``most`` trusted ``doc_id``; so few ids can be sent
-    to every executor, and the documents aren't shuffled."""
-    ids = bounded_per_label(trusted.select("doc_id", F.lit(1).alias("one")).filter("doc_id is not null").distinct(),
-                            "one", "doc_id", most).select("doc_id")
-    return documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
-
-
-def assess(documents: DataFrame, trusted: DataFrame, most_trusted: int = 20_000, threshold: float = -0.05,
-           min_words: int = 20, max_repeated_percent: int = 30) -> DataFrame:
+def assess(documents: DataFrame, trusted: DataFrame, threshold: float = -0.05, min_words: int = 20,
+           max_repeated_percent: int = 30) -> DataFrame:
     """One row per document: the five ``STATS``, ``base_failed``,
     ``log_ratio`` (mean per n-gram) and ``kept``.
 
-    ``trusted`` holds the ``doc_id`` of target documents, of which at most
-    ``most_trusted`` are counted; the raw counts cover every text. Null and
+    ``trusted`` holds the ``doc_id`` of target documents, all of which are
+    counted; the raw counts cover every text. Null and
     empty texts have no words and fail the base rules. Without any trusted
     document all ratios are 0. Repeated rows are kept; other columns are ignored.
     """
-    target = ngram_counts(trusted_sample(documents, trusted, most_trusted))
+    target = ngram_counts(documents.select("doc_id", "text").join(trusted.select("doc_id"), "doc_id", "left_semi"))
     ratios = log_ratios(target, ngram_counts(documents)) if target.any() else np.zeros(1 << BUCKET_BITS)
 
     def run(batches):

@@ -286,6 +286,11 @@ def test_text_statistics_equal_their_definitions(spark, documents, rows, empty):
     assert importance.assess(empty, empty.select("doc_id")).count() == 0
 
 
+def test_every_trusted_document_counts(spark):
+    documents = spark.range(21_000).select(F.col("id").alias("doc_id"), F.expr("repeat(concat('w', id, ' '), 25)").alias("text"))
+    assert importance.assess(documents, documents.select("doc_id")).filter("log_ratio < -0.05").count() == 0
+
+
 def test_languages_are_told_apart(spark, empty):
     kinds = {"aa": ["the", "and", "thing", "with", "other"], "bb": ["der", "und", "schön", "nicht", "über"], "cc": ["que", "los", "año", "para", "más"]}
     rng = random.Random(1)
