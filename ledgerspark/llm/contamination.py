@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -145,22 +145,24 @@ def find_matches(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     benchmark goes to the executors in parts of about ``part_chars`` characters,
     each looked up in all documents, so it may have any size. Null texts have no
     words. An item without id still marks words, with a null ``item_id``.
-    Repeated rows are kept, but merged by ``doc_id`` where the benchmark needs
-    several parts; other columns are ignored.
+    Repeated rows and rows without ``doc_id`` are kept; other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    parts = [_search_part(texts, items, window) for items in benchmark_parts(benchmark, part_chars)]
-    found = reduce(DataFrame.unionByName, parts)
-    if len(parts) > 1:
-        found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"),
-                                            F.array_sort(F.flatten(F.collect_list("matches"))).alias("matches"))
+    found = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    parts = benchmark_parts(benchmark, part_chars)
+    items = next(parts)
+    for following in chain(parts, [None]):
+        found, items = _search_part(found, items, window, is_last=following is None), following
+    found = found.select("doc_id", "n_words", F.array_sort(F.concat(*found.columns[2:])).alias("matches"))
     spans = "array_sort(transform(matches, m -> struct(m.start AS first, m.start + m.length AS last)))"
     n_hit = (f"aggregate({spans}, struct(0L AS n, 0 AS till), (a, m) -> struct("
              "a.n + greatest(0, m.last - greatest(a.till, m.first)) AS n, greatest(a.till, m.last) AS till), a -> a.n)")
     return found.select("doc_id", "n_words", F.expr(n_hit).alias("n_hit"), "matches")
 
 
-def _search_part(texts: DataFrame, items: list, window: int) -> DataFrame:
+def _search_part(texts: DataFrame, items: list, window: int, is_last: bool) -> DataFrame:
+    """The rows with one more column of matches; the last part puts ``n_words`` in place of the text."""
+    earlier = texts.columns[2:]
+    names_out = ["doc_id", "n_words" if is_last else "text", *earlier, f"matches_{len(earlier)}"]
     tests = test_suffixes([r.text for r in items], window)
     names = pa.array([None if r.item_id is None else str(r.item_id) for r in items], pa.string())
 
@@ -176,11 +178,13 @@ def _search_part(texts: DataFrame, items: list, window: int) -> DataFrame:
                     [names.take(pa.array(found[:, 0])), *(pa.array(x.astype(np.int32)) for x in numbers)],
                     ["item_id", "item_start", "start", "length"])
                 ends = pa.array(np.searchsorted(row, np.arange(block.rows + 1)).astype(np.int32))
+                own = batch.slice(block.first, block.rows).columns
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, block.rows), pa.array(np.diff(words.offsets)),
-                     pa.ListArray.from_arrays(ends, values)], ["doc_id", "n_words", "matches"])
+                    [own[0], pa.array(np.diff(words.offsets)) if is_last else own[1], *own[2:],
+                     pa.ListArray.from_arrays(ends, values)], names_out)
 
-    return texts.mapInArrow(run, f"doc_id long, n_words long, matches {MATCHES}")
+    kinds = ["long", "long" if is_last else "string", *[MATCHES] * (len(earlier) + 1)]
+    return texts.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in zip(names_out, kinds)))
 
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame, window: int = 10,

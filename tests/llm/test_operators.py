@@ -168,6 +168,13 @@ def test_benchmark_matches_equal_a_search_for_every_window(spark, documents, row
     assert contamination.find_matches(empty, benchmark).count() == 0
 
 
+def test_matches_do_not_depend_on_the_benchmark_s_size(spark, odd):
+    benchmark = spark.createDataFrame([(i, prose(2, 40 - i)) for i in range(6)], "item_id long, text string")
+    whole, parted = (sorted(map(repr, contamination.find_matches(odd.union(odd.filter("doc_id is null")), benchmark, part_chars=n).collect()))
+                     for n in (8_000_000, 400))
+    assert whole == parted
+
+
 def test_a_longest_match_is_reported_once_with_its_place(spark):
     item = "a b c d e f g h i j k l m n"
     documents = spark.createDataFrame([(1, f"x y {item} z")], "doc_id long, text string")
