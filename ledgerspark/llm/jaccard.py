@@ -218,7 +218,11 @@ def link_documents(documents: DataFrame, similarity_percent: int = 80, shingle_w
 
 def keep_first(documents: DataFrame, similarity_percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """The documents, with all their columns, but of each group of linked ones
-    only that with the least ``doc_id``. Rows without ``doc_id`` are kept."""
+    only that with the least ``doc_id``. Of rows with equal ``doc_id`` and text one
+    is kept; rows without ``doc_id`` all are."""
     linked = link_documents(documents, similarity_percent, shingle_words)
     extra = linked.filter("component_id != doc_id").select("doc_id").distinct()
-    return documents.join(extra, "doc_id", "left_anti")
+    kept = documents.join(extra, "doc_id", "left_anti")
+    repeated = documents.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    return kept.join(repeated, "doc_id", "left_anti").union(
+        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))

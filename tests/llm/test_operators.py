@@ -99,6 +99,12 @@ def test_linked_documents_equal_all_pairs(documents, rows, odd, empty):
     assert jaccard.link_documents(empty).count() == 0
 
 
+def test_one_of_equal_rows_stays(spark):
+    rows = [(1, prose(1, 50)), (1, prose(1, 50)), (2, None), (2, None), (3, prose(3, 50)), (None, "x"), (None, "x")]
+    kept = jaccard.keep_first(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 1, 2, 3]
+
+
 def test_a_region_larger_than_a_block_is_joined_whole(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", 3)
     base = prose(20, 200)
