@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.words import PUNCTUATION, Words, split_words, text_blocks
 
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 20
 MATCHES = "array<struct<item_id:string, item_start:int, start:int, length:int>>"
 
 

@@ -4,12 +4,13 @@ Texts are hashed straight from Arrow's byte buffer with numpy: a word's hash is
 the difference of two prefix sums of a polynomial over its bytes, so no Python
 string is made per word. Work proceeds in blocks of whole texts of about half a
 megabyte, which bounds memory whatever the batch holds; a longer text forms a
-block of its own. All hashes are 64 bits wide and the same in every process.
+block of its own, whose sums are taken in slices of a fixed size. All hashes are
+64 bits wide and the same in every process.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -18,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 19
+SLICE = 1 << 20
 _RATIO = 0x9E3779B97F4A7C15 | 1
 _RATIO_INVERSE = pow(_RATIO, -1, 1 << 64)
 
@@ -40,19 +42,43 @@ _FOLDED_VALUES = _BYTE_VALUES.copy()
 _FOLDED_VALUES[0x41:0x5B] = _BYTE_VALUES[0x61:0x7B]
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    def table(ratio: int) -> np.ndarray:
-        steps = np.full(size, ratio, np.uint64)
-        steps[0] = 1
-        return np.cumprod(steps, dtype=np.uint64)
-
-    return table(_RATIO), table(_RATIO_INVERSE)
-
-
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the polynomial's base and of its inverse, at least ``n`` each."""
-    return _powers(1 << max(20, int(n).bit_length()))
+def _powers(ratio: int) -> np.ndarray:
+    steps = np.full(SLICE, ratio, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
+@lru_cache(maxsize=1)
+def powers() -> tuple[np.ndarray, np.ndarray]:
+    """The first ``SLICE`` powers of the polynomial's base and of its inverse."""
+    return _powers(_RATIO), _powers(_RATIO_INVERSE)
+
+
+def span_sums(n: int, values: Callable[[int, int], np.ndarray], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The polynomial over ``values`` from each of ``starts`` to before each of ``ends``.
+
+    Both are ascending places among ``n`` values, of which ``values(first, last)``
+    returns a part. Prefix sums are only kept where a span starts or ends, so
+    memory follows the number of spans, not ``n``.
+    """
+    up, down = powers()
+    low, high, shift = (np.zeros(len(starts), np.uint64) for _ in range(3))
+    before, scale, inverse = 0, 1, 1   # of the slice's first place
+    for first in range(0, n + 1, SLICE):
+        last = min(first + SLICE, n)
+        sums = np.zeros(last - first + 1, np.uint64)
+        np.cumsum(values(first, last) * up[:last - first], out=sums[1:])
+        for places, found in ((starts, low), (ends, high)):
+            a, b = np.searchsorted(places, (first, first + SLICE))
+            found[a:b] = sums[places[a:b] - first] * np.uint64(scale) + np.uint64(before)
+            if found is low:
+                shift[a:b] = down[places[a:b] - first] * np.uint64(inverse)
+        before = (before + int(sums[-1]) * scale) % (1 << 64)
+        scale, inverse = (int(x[-1]) * y * r % (1 << 64) for x, y, r in
+                          ((up, scale, _RATIO), (down, inverse, _RATIO_INVERSE)))
+    high -= low
+    high *= shift
+    return high
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -124,11 +150,9 @@ def split_words(block: Block, separators: np.ndarray, fold_case: bool = False) -
     after[closing[closing > 0] - 1] = False
     starts = np.flatnonzero(inside & ~before)
     ends = np.flatnonzero(inside & ~after) + 1
-    up, down = powers(len(inside) + 1)
-    sums = np.zeros(len(inside) + 1, np.uint64)
-    np.cumsum((_FOLDED_VALUES if fold_case else _BYTE_VALUES)[block.data] * up[:len(inside)], out=sums[1:])
-    return Words(mix((sums[ends] - sums[starts]) * down[starts]), starts, ends,
-                 np.searchsorted(starts, block.offsets))
+    table = _FOLDED_VALUES if fold_case else _BYTE_VALUES
+    sums = span_sums(len(inside), lambda first, last: table[block.data[first:last]], starts, ends)
+    return Words(mix(sums), starts, ends, np.searchsorted(starts, block.offsets))
 
 
 def prefix_hashes(block: Block, words: Words, size: int) -> np.ndarray:
@@ -148,12 +172,9 @@ def window_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     n = len(words.hashes)
     if n < width:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    up, down = powers(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(words.hashes * up[:n], out=sums[1:])
     left = np.repeat(words.offsets[1:], np.diff(words.offsets)) - np.arange(n)
     starts = np.flatnonzero(left >= width)
-    return starts, mix((sums[starts + width] - sums[starts]) * down[starts])
+    return starts, mix(span_sums(n, lambda first, last: words.hashes[first:last], starts, starts + width))
 
 
 def covered(starts: np.ndarray, lengths: np.ndarray | int, n: int) -> np.ndarray:

@@ -1,6 +1,8 @@
 """Word and window hashes agree with words found by a regular expression."""
 
 import re
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -52,3 +54,27 @@ def test_coverage_and_sums():
     flags = words.covered(np.array([1, 2, 6]), 2, 8)
     assert flags.tolist() == [False, True, True, True, False, False, True, True]
     assert words.per_row(flags, np.array([0, 2, 2, 8])).tolist() == [1, 0, 4]
+
+
+def test_hashes_do_not_depend_on_slices(monkeypatch):
+    text = " ".join(f"w{i % 37}" * (1 + i % 5) for i in range(900)) + " " + "long" * 300
+    block = next(words.text_blocks(pa.array(["head", text, None, "tail of it"])))
+    whole = words.split_words(block, words.WHITESPACE)
+    windows = words.window_hashes(whole, 4)
+    for size in (64, 257):
+        monkeypatch.setattr(words, "SLICE", size)
+        words.powers.cache_clear()
+        cut = words.split_words(block, words.WHITESPACE)
+        assert (cut.hashes == whole.hashes).all()
+        assert all((a == b).all() for a, b in zip(words.window_hashes(cut, 4), windows))
+    words.powers.cache_clear()
+
+
+def test_a_very_long_text_needs_bounded_memory():
+    code = ("import resource, pyarrow as pa\nfrom ledgerspark.llm import words\n"
+            "text = pa.array(['lorem ipsum dolor amet ' * 2_900_000])\n"
+            "for block in words.text_blocks(text):\n"
+            "    words.window_hashes(words.split_words(block, words.WHITESPACE), 5)\n"
+            "print(resource.getrusage(resource.RUSAGE_SELF).ru_maxrss)")
+    peak = int(subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout)
+    assert peak < 1_400_000   # KB, of which the text and its bytes take 200,000
