@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import (chat, contamination, importance, jaccard, language, packing, ratings, repeats,
-                             sequence_files, templates)
+from ledgerspark.llm import (chat, contamination, importance, jaccard, language, packing, periodic, ratings,
+                             repeats, sequence_files, templates)
 from ledgerspark.llm.tokens import vocabulary_path
 from ledgerspark.session import scratch_path, ship_package
 
@@ -86,3 +86,16 @@ def document_token_files(spark: SparkSession, root: str, tokenizer: str | None =
     folder = folder or scratch_path(spark, "sequences")
     sequence_files.write_sequences(table(spark, root, "documents"), folder, vocabulary_path(tokenizer))
     return sequence_files.read_documents(spark, folder)
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """How often each document repeats itself with a fixed period, its run of the most
+    periods, and digests of all runs and of the text with each run cut to one period."""
+    found = periodic.collapse_runs(documents)
+    # Runs come by first word and period, so the first of equal exponents stays.
+    best = F.expr("aggregate(runs, element_at(runs, 1), (a, r) -> IF(r.length * a.period > a.length * r.period, r, a))")
+    listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.withColumn("best", F.when(F.size("runs") > 0, best)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"), F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
