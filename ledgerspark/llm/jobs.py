@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import (chat, contamination, importance, jaccard, language, packing, periodic, ratings,
-                             repeats, sequence_files, templates)
+                             repeats, sequence_files, templates, warc)
 from ledgerspark.llm.tokens import vocabulary_path
 from ledgerspark.session import scratch_path, ship_package
 
@@ -99,3 +99,10 @@ def periodic_runs(documents: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
         F.expr("1000 * best.length div best.period").alias("exponent_milli"), F.sha2(listed, 256).alias("runs_sha256"),
         F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
+
+
+def page_archives(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Archive all pages; what the archives hold, read back."""
+    folder = folder or scratch_path(spark, "archives")
+    warc.write_archives(table(spark, root, "pages"), folder)
+    return warc.read_archives(spark, folder, with_payload=False).drop("payload")
