@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import (chat, contamination, importance, jaccard, language, packing, periodic, ratings,
+from ledgerspark.llm import (alignment, chat, contamination, importance, jaccard, language, packing, periodic, ratings,
                              repeats, sequence_files, templates, warc)
 from ledgerspark.llm.tokens import vocabulary_path
 from ledgerspark.session import scratch_path, ship_package
@@ -106,3 +106,11 @@ def page_archives(spark: SparkSession, root: str, folder: str | None = None) ->
     folder = folder or scratch_path(spark, "archives")
     warc.write_archives(table(spark, root, "pages"), folder)
     return warc.read_archives(spark, folder, with_payload=False).drop("payload")
+
+
+def aligned_tokens(spark: SparkSession, root: str, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:
+    """How two vocabularies' tokens align in every document, and how common the aligned pairs are."""
+    aligned = alignment.align_tokens(table(spark, root, "documents"), vocabulary_path(byte_level, "byte_bpe_50k.json"),
+                                     vocabulary_path(pieces, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    return alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
