@@ -3,12 +3,12 @@
 Texts are tokenized whole by both vocabularies: one byte-level, with a space ahead of
 the text, and one of pieces, which adds that space itself. Where both have a token
 that ends at the same byte, and both next tokens begin with a space, the text is cut
-into windows. A window's alignment depends on its token ids alone, so each worker
-aligns every distinct pair of id tuples once and keeps the result.
+into windows. A window's alignment depends on its token ids alone, so of the windows
+with equal tuples of ids only one is aligned.
 
 Neither vocabulary has a token that goes on over a space after another sign, so texts
-are handed to the tokenizers in segments that begin there, each distinct one once,
-with the ids that the whole text would get.
+are handed to the tokenizers in segments that begin there. Each distinct one is encoded
+once, with the ids that the whole text would get.
 """
 
 from __future__ import annotations
@@ -18,41 +18,79 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.components import stored
 from ledgerspark.llm.words import Block, per_row, text_blocks
 
-KEPT = 1 << 18       # distinct segments, and windows, that a worker keeps
+KEPT = 1 << 19       # distinct segments that a worker keeps
+TOGETHER = 256       # segments in one call of a tokenizer
 FREQUENT = 1 << 19   # pairs whose counts go to all workers
+BLOCK_BYTES = 1 << 21
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, "
            "times array<int>")
 SCORED = "row long, n_best long, count_sum long, rare array<struct<pair:long, times:int>>"
 
 
-class Lists:
-    """Lists of integers, appended and looked up by number."""
+def bounds_of(lengths: np.ndarray) -> np.ndarray:
+    """Where lists of these lengths begin when they follow each other, and where the last ends."""
+    return np.concatenate([[0], np.cumsum(lengths)])
 
-    def __init__(self):
-        self.values, self.ends = np.zeros(1 << 16, np.int64), np.zeros(1 << 12, np.int64)
-        self.n = 0   # lists held; list i ends before ends[i + 1]
 
-    def extend(self, lists: list[list[int]]) -> None:
-        ends = self.ends[self.n] + np.cumsum([len(x) for x in lists])
-        while len(lists) and ends[-1] > len(self.values):
-            self.values = np.concatenate([self.values, np.zeros_like(self.values)])
-        while self.n + len(lists) >= len(self.ends):
+def take_lists(values: np.ndarray, bounds: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists of these numbers one after the other, and their bounds."""
+    first = bounds[numbers]
+    found = bounds_of(bounds[numbers + 1] - first)
+    return values[np.repeat(first - found[:-1], np.diff(found)) + np.arange(found[-1])], found
+
+
+def as_strings(bounds: np.ndarray, data: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(np.ascontiguousarray(bounds)),
+                                            pa.py_buffer(np.ascontiguousarray(data)))
+
+
+class Vocabulary:
+    """The bytes that each id stands for, and what was encoded so far."""
+
+    def __init__(self, tokens: list[bytes], encode):
+        self.encode = encode   # texts, each with a space ahead, to lists of ids
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        self.size = np.array([len(t) for t in tokens])
+        self.bounds = bounds_of(self.size)
+        self.spaced = np.array([t[:1] == b" " for t in tokens])
+        self.names = pa.array([str(i) for i in range(len(tokens))])
+        self.forget()
+
+    def forget(self) -> None:
+        self.ids, self.ends, self.n = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int64), 0
+
+    def learn(self, joined: list[str], single: list[str], ends: np.ndarray) -> None:
+        """Encode texts of many segments each, which close at the bytes ``ends``, and then
+        texts of one segment."""
+        some = np.array([i for ids in self.encode(joined) for i in ids], np.int32)
+        alone = self.encode(single)
+        cuts = np.searchsorted(np.cumsum(self.size[some]), ends) + 1
+        new = np.concatenate([some, np.array([i for ids in alone for i in ids], np.int32)])
+        cuts = np.concatenate([cuts, len(some) + np.cumsum([len(ids) for ids in alone], dtype=np.int64)])
+        start = self.ends[self.n]
+        while start + len(new) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        while self.n + len(cuts) >= len(self.ends):
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.values[self.ends[self.n]:ends[-1] if len(lists) else self.ends[self.n]] = [i for x in lists for i in x]
-        self.ends[self.n + 1:self.n + 1 + len(lists)] = ends
-        self.n += len(lists)
+        self.ids[start:start + len(new)] = new
+        self.ends[self.n + 1:self.n + 1 + len(cuts)] = start + cuts
+        self.n += len(cuts)
 
-    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lists one after the other, and where each begins, with the end of the last."""
-        first, lengths = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
-        bounds = np.concatenate([[0], np.cumsum(lengths)])
-        return self.values[np.repeat(first - bounds[:-1], lengths) + np.arange(bounds[-1])], bounds
+    def spells(self, first: int, segments: Block) -> np.ndarray:
+        """Which of the segments learned from number ``first`` on their tokens spell."""
+        ids, cuts = take_lists(self.ids, self.ends, np.arange(first, self.n))
+        fits = per_row(self.size[ids], cuts) == np.diff(segments.offsets)
+        ids = ids[np.repeat(fits, np.diff(cuts))]
+        wanted, bounds = take_lists(segments.data, segments.offsets, np.flatnonzero(fits))
+        fits[fits] = per_row(take_lists(self.data, self.bounds, ids)[0] != wanted, bounds) == 0
+        return fits
 
 
 def byte_of_sign() -> dict[str, int]:
@@ -75,122 +113,112 @@ def segment_starts(block: Block) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def align_window(a: list[int], b: list[int], size_a: np.ndarray, size_b: np.ndarray) -> tuple[list[tuple[int, int]], list[str]]:
-    """All overlapping pairs of tokens, and the groups between shared ends."""
-    links, groups, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-    end_a, end_b = size_a[a[0]], size_b[b[0]]
-    while True:
-        links.append((a[i], b[j]))
-        step_a, step_b = end_a <= end_b, end_b <= end_a
-        i, j = i + step_a, j + step_b
-        if step_a and step_b:
-            groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-            first_i, first_j = i, j
-            if i == len(a):
-                return links, groups
-        if step_a:
-            end_a += size_a[a[i]]
-        if step_b:
-            end_b += size_b[b[j]]
+def distinct_lists(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(representatives, classes)``: a list's number for each distinct list of 32-bit
+    integers, and the class of every list."""
+    keys = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds * 4), pa.py_buffer(values)])
+    coded = keys.dictionary_encode()
+    classes = coded.indices.to_numpy().astype(np.int64)
+    representatives = np.zeros(len(coded.dictionary), np.int64)
+    representatives[classes[::-1]] = np.arange(len(classes))[::-1]
+    return representatives, classes
+
+
+def join_lists(texts: pa.Array, bounds: np.ndarray, separator: str) -> pa.Array:
+    return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(bounds), texts), separator)
 
 
 class Aligner:
-    """Tokenizes and aligns blocks of texts; keeps what it learned of segments and windows."""
+    """Tokenizes and aligns blocks of texts, and keeps the ids of the segments it met."""
 
     def __init__(self, byte_level: str, pieces: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        self.a, self.b = Tokenizer.from_file(byte_level), SentencePieceProcessor(model_file=pieces)
-        self.a.encode_special_tokens = True   # their spelling inside a text is text
+        first, second = Tokenizer.from_file(byte_level), SentencePieceProcessor(model_file=pieces)
+        first.encode_special_tokens = True   # their spelling inside a text is text
         signs = byte_of_sign()
-        self.bytes_a = [bytes(signs.get(s, 0) for s in self.a.id_to_token(i) or "") for i in range(self.a.get_vocab_size())]
-        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i in range(self.b.get_piece_size()) for p in [self.b.id_to_piece(i)]]
-        self.size_a, self.size_b = (np.array([len(x) for x in t]) for t in (self.bytes_a, self.bytes_b))
-        self.spaced_a, self.spaced_b = (np.array([x[:1] == b" " for x in t]) for t in (self.bytes_a, self.bytes_b))
-        self.forget_segments()
-        self.forget_windows()
-
-    def forget_segments(self) -> None:
+        self.a = Vocabulary([bytes(signs.get(s, 0) for s in first.id_to_token(i) or "") for i in range(first.get_vocab_size())],
+                            lambda texts: [x.ids for x in first.encode_batch(texts, add_special_tokens=False)])
+        self.b = Vocabulary([bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode()
+                             for i in range(second.get_piece_size()) for p in [second.id_to_piece(i)]],
+                            lambda texts: second.encode([t[1:] for t in texts], num_threads=1))
+        self.forget()
+
+    def forget(self) -> None:
         self.segments: dict[str, int] = {}
-        self.ids_a, self.ids_b, self.verified = Lists(), Lists(), np.zeros(0, bool)
-
-    def forget_windows(self) -> None:
-        self.windows: dict[bytes, int] = {}
-        self.links, self.n_groups, self.groups = Lists(), np.zeros(0, np.int64), np.zeros(0, object)
+        self.verified = np.zeros(0, bool)
+        self.a.forget()
+        self.b.forget()
 
     def segment_numbers(self, segments: pa.Array) -> np.ndarray:
+        """The number under which both vocabularies keep each segment's ids."""
         coded = segments.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.segments) + len(distinct) > KEPT:
-            self.forget_segments()
+            self.forget()
         if new := [s for s in distinct if s not in self.segments]:
-            ids_a = [x.ids for x in self.a.encode_batch(new, add_special_tokens=False)]
-            ids_b = self.b.encode([s[1:] for s in new], num_threads=1)
-            same = [b"".join(map(self.bytes_a.__getitem__, a)) == s.encode() == b"".join(map(self.bytes_b.__getitem__, b))
-                    for s, a, b in zip(new, ids_a, ids_b)]
-            self.segments.update(zip(new, range(len(self.segments), len(self.segments) + len(new))))
-            self.ids_a.extend(ids_a)
-            self.ids_b.extend(ids_b)
-            self.verified = np.concatenate([self.verified, same])
+            # After a sign of ASCII any segment can follow without changing ids.
+            plain = [s for s in new if "!" <= s[-1] <= "~" and "▁" not in s]
+            single = [s for s in new if not ("!" <= s[-1] <= "~" and "▁" not in s)]
+            joined = ["".join(plain[i:i + TOGETHER]) for i in range(0, len(plain), TOGETHER)]
+            block, n = next(text_blocks(pa.array(plain + single), 1 << 62)), self.a.n
+            for vocabulary in (self.a, self.b):
+                vocabulary.learn(joined, single, block.offsets[1:len(plain) + 1])
+            self.verified = np.concatenate([self.verified, self.a.spells(n, block) & self.b.spells(n, block)])
+            self.segments.update(zip(plain + single, range(n, self.a.n)))
         return np.array([self.segments[s] for s in distinct], np.int64)[coded.indices.to_numpy()]
 
-    def window_numbers(self, a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> np.ndarray:
-        """The number of each window's alignment; a window's key is its ids of both
-        vocabularies, those of the second above all of the first."""
-        keys = np.zeros(len(a) + len(b), np.int32)
-        keys[np.arange(len(a)) + np.repeat(cuts_b[:-1], np.diff(cuts_a))] = a
-        keys[np.arange(len(b)) + np.repeat(cuts_a[1:], np.diff(cuts_b))] = b + len(self.size_a)
-        ends = (cuts_a + cuts_b) * 4
-        coded = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(keys)]).dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.windows) + len(distinct) > KEPT:
-            self.forget_windows()
-        if new := [w for w in distinct if w not in self.windows]:
-            found = []
-            for window in new:
-                ids = np.frombuffer(window, np.int32)
-                n_a = int(np.searchsorted(ids >= len(self.size_a), True))
-                found.append(align_window(ids[:n_a].tolist(), (ids[n_a:] - len(self.size_a)).tolist(), self.size_a, self.size_b))
-            self.windows.update(zip(new, range(len(self.windows), len(self.windows) + len(new))))
-            self.links.extend([[x * len(self.size_b) + y for x, y in links] for links, _ in found])
-            self.n_groups = np.concatenate([self.n_groups, [len(g) for _, g in found]])
-            self.groups = np.concatenate([self.groups, np.array([";".join(g) for _, g in found] + [None], object)[:-1]])
-        return np.array([self.windows[w] for w in distinct], np.int64)[coded.indices.to_numpy()]
+    def align_windows(self, a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray):
+        """``(links, bounds, n_groups, groups)`` of windows whose tokens follow each other.
+
+        Between two neighbouring ends of tokens, of either vocabulary, lie bytes of
+        exactly one token of each, and these two link.
+        """
+        ends_a, ends_b = np.cumsum(self.a.size[a]), np.cumsum(self.b.size[b])
+        ends = np.union1d(ends_a, ends_b)
+        links = a[np.searchsorted(ends_a, ends)].astype(np.int64) * len(self.b.size) + b[np.searchsorted(ends_b, ends)]
+        shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        of_a, of_b = (bounds_of(np.diff(np.searchsorted(x, shared), prepend=-1)) for x in (ends_a, ends_b))
+        groups = pc.binary_join_element_wise(join_lists(self.a.names.take(pa.array(a)), of_a, ","),
+                                             join_lists(self.b.names.take(pa.array(b)), of_b, ","), "|")
+        closing = ends_a[cuts_a[1:] - 1]
+        of_window = np.concatenate([[0], np.searchsorted(shared, closing) + 1])
+        return (links, np.concatenate([[0], np.searchsorted(ends, closing) + 1]), np.diff(of_window),
+                join_lists(groups, of_window, ";"))
 
     def align(self, block: Block) -> list[pa.Array]:
         """The columns of ``ALIGNED`` but for ``doc_id``. Each text has a space ahead."""
         starts = segment_starts(block)
-        bounds = np.append(starts, len(block.data))
-        texts = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(block.data)))
-        numbers = self.segment_numbers(texts)
+        numbers = self.segment_numbers(as_strings(np.append(starts, len(block.data)), block.data))
         cuts = np.searchsorted(starts, block.offsets)
         # Texts that either vocabulary can't render, and empty ones, have no tokens.
         sound = (per_row(~self.verified[numbers], cuts) == 0) & (np.diff(block.offsets) > 1)
         numbers = numbers[np.repeat(sound, np.diff(cuts))]
-        cuts = np.concatenate([[0], np.cumsum(np.diff(cuts) * sound)])
-        (a, in_a), (b, in_b) = self.ids_a.take(numbers), self.ids_b.take(numbers)
-        ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
-        # A shared end before tokens that both begin with a space; each text ends at one.
-        at = np.minimum(np.searchsorted(ends_b, ends_a), max(len(b) - 1, 0))
-        shared = np.flatnonzero(ends_b[at] == ends_a) if len(b) else at
-        anchor = np.append(self.spaced_a[a[1:]], True)[shared] & np.append(self.spaced_b[b[1:]], True)[at[shared]]
-        cuts_a, cuts_b = (np.concatenate([[0], x[anchor] + 1]) for x in (shared, at[shared]))
-        windows = self.window_numbers(a, b, cuts_a, cuts_b)
+        cuts = bounds_of(np.diff(cuts) * sound)
+        (a, in_a), (b, in_b) = (take_lists(v.ids, v.ends, numbers) for v in (self.a, self.b))
+        # Windows close at shared ends before tokens that both begin with a space, as every text does.
+        shared, at_a, at_b = np.intersect1d(np.cumsum(self.a.size[a]), np.cumsum(self.b.size[b]), assume_unique=True, return_indices=True)
+        anchor = np.append(self.a.spaced[a[1:]], True)[at_a] & np.append(self.b.spaced[b[1:]], True)[at_b]
+        cuts_a, cuts_b = (np.concatenate([[0], x[anchor] + 1]) for x in (at_a, at_b))
+        # A window's key: its ids of the first vocabulary, then those of the second above them.
+        keys = np.zeros(len(a) + len(b), np.int32)
+        keys[np.arange(len(a)) + np.repeat(cuts_b[:-1], np.diff(cuts_a))] = a
+        keys[np.arange(len(b)) + np.repeat(cuts_a[1:], np.diff(cuts_b))] = b + len(self.a.size)
+        chosen, windows = distinct_lists(keys, cuts_a + cuts_b)
+        (own_a, own_cuts_a), (own_b, own_cuts_b) = take_lists(a, cuts_a, chosen), take_lists(b, cuts_b, chosen)
+        links, in_links, n_groups, groups = self.align_windows(own_a, own_b, own_cuts_a, own_cuts_b)
         of_text = np.searchsorted(cuts_a, in_a[cuts])   # the first window of each text
-        links, in_links = self.links.take(windows)
+        links, in_links = take_lists(links, in_links, windows)
         n_links = np.diff(in_links[of_text])
-        owner = np.repeat(np.arange(block.rows), n_links)
-        span = len(self.size_a) * len(self.size_b)
-        pairs, times = np.unique(owner * span + links, return_counts=True)
+        span = len(self.a.size) * len(self.b.size)
+        pairs, times = np.unique(np.repeat(np.arange(block.rows), n_links) * span + links, return_counts=True)
         ends = np.searchsorted(pairs, np.arange(block.rows + 1) * span).astype(np.int32)
-        groups = self.groups[windows]
-        joined = [";".join(groups[first:last]) for first, last in zip(of_text[:-1].tolist(), of_text[1:].tolist())]
-        first, second = np.divmod(pairs % span, len(self.size_b))
-        return [pa.array(np.diff(in_a[cuts])), pa.array(np.diff(in_b[cuts])), pa.array(per_row(self.n_groups[windows], of_text)),
-                pa.array(n_links), pa.array(joined, pa.string()), pa.ListArray.from_arrays(ends, pa.array(first << 32 | second)),
+        first, second = np.divmod(pairs % span, len(self.b.size))
+        return [pa.array(np.diff(in_a[cuts])), pa.array(np.diff(in_b[cuts])), pa.array(per_row(n_groups[windows], of_text)),
+                pa.array(n_links), join_lists(groups.take(pa.array(windows)), of_text, ";").cast(pa.string()),
+                pa.ListArray.from_arrays(ends, pa.array(first << 32 | second)),
                 pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int32)))]
 
 
@@ -216,7 +244,7 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: str) -> DataFram
     """
     def run(batches):
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(1), BLOCK_BYTES):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, block.rows), *aligner(byte_level, pieces).align(block)],
                     [field.split()[0] for field in ALIGNED.split(", ")])

@@ -83,7 +83,7 @@ def test_odd_rows_and_empty_tables(spark, files):
     assert alignment.score_links(alignment.align_tokens(spark.createDataFrame([], SCHEMA), *files)).count() == 0
 
 
-def test_memory_of_segments_and_windows_is_bounded(files, monkeypatch):
+def test_forgetting_segments_changes_nothing(files, monkeypatch):
     import pyarrow as pa
     from ledgerspark.llm.words import text_blocks
 
