@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.skew import select_rows
 from ledgerspark.llm.words import (NEWLINE, WHITESPACE, Block, byte_set, covered, ngram_buckets, per_row,
                                    repeated_in_row, split_words, text_blocks, window_hashes)
 
@@ -75,7 +76,7 @@ def assess(documents: DataFrame, trusted: DataFrame, threshold: float = -0.05, m
     empty texts have no words and fail the base rules. Without any trusted
     document all ratios are 0. Repeated rows are kept; other columns are ignored.
     """
-    target = ngram_counts(documents.select("doc_id", "text").join(trusted.select("doc_id"), "doc_id", "left_semi"))
+    target = ngram_counts(select_rows(documents.select("doc_id", "text"), trusted, "doc_id"))
     ratios = log_ratios(target, ngram_counts(documents)) if target.any() else np.zeros(1 << BUCKET_BITS)
 
     def run(batches):

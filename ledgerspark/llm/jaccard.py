@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.components import components, stored
+from ledgerspark.llm.skew import select_rows
 from ledgerspark.llm.words import WHITESPACE, mix, split_words, text_blocks, window_hashes
 
 BANDS, ROWS = 50, 5
@@ -194,11 +195,11 @@ def link_documents(documents: DataFrame, similarity_percent: int = 80, shingle_w
                .agg(F.min("doc_id").alias("class_id")))
     of_class = stored(sketches.drop("regions").join(classes, same, "left"), "classes")
     banded = (sketches.join(of_class.filter("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi")
-              .select(F.explode("regions").alias("band"), "doc_id", "n_shingles"))
+              .select(F.explode("regions").alias("band"), "doc_id", "n_shingles").repartition("band"))
     neighbours = (banded.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
                   .filter("pivot != last").select("band", "pivot"))
     regions = stored(banded.join(neighbours, "band").select("pivot", "doc_id", "n_shingles").distinct(), "regions")
-    sets = stored(texts.join(regions.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = stored(select_rows(texts, regions, "doc_id").dropDuplicates(["doc_id"])
                   .mapInArrow(_sets(shingle_words), "doc_id long, shingles binary"), "sets")
     measured = stored(regions.filter("doc_id != pivot")
                       .join(sets.select("doc_id", F.col("shingles").alias("own")), "doc_id")
