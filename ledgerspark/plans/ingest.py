@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import filings as fl
 from ledgerspark.operators.sheets import cells_with_report_year, chosen_sheets, classify_rejects
-from ledgerspark.session import materialize, path_exists
+from ledgerspark.session import materialize
 from ledgerspark.sources import store
 from ledgerspark.sources.filing_index import read_filing_index
 from ledgerspark.sources.workbooks import open_rejects, readable_workbooks
@@ -21,9 +21,11 @@ def store_new_statements(spark: SparkSession, sheets: DataFrame, sheet_cells: Da
     Stored statements are taken off the sheet list before any cell is read, so a
     run costs what is new, and a run without news reads no cells.
     """
-    new = materialize(store.pending_statements(sheets, store.stored_statements(spark, path)))
-    if not new.isEmpty() or not path_exists(spark, path):
-        store.append_cells(cells_with_report_year(new, sheet_cells), path)
+    def new_cells(stored: DataFrame | None) -> DataFrame | None:
+        new = materialize(store.pending_statements(sheets, stored))
+        return None if new.isEmpty() else cells_with_report_year(new, sheet_cells)
+
+    store.append_load(spark, path, new_cells)
 
 
 @dataclass

@@ -87,14 +87,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/ledgerspark/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is an existing folder, through the cluster's file system."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

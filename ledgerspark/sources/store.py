@@ -1,24 +1,26 @@
 """The statement store and the published statement tables.
 
-The store keeps the raw cells of every extracted statement sheet as CSV,
-partitioned by form, statement, report year and load, and only ever appends.
-A short list beside the cells names the statements of every finished load, so
-that a later run knows what is stored without reading the cells again. The
-published tables keep numeric facts as Parquet, partitioned by company
-statement, so republishing a company statement replaces exactly its own
-partition.
+The store keeps the raw cells of every extracted statement sheet as CSV, one folder
+per load, partitioned by form, statement and report year, and only ever gains loads.
+Beside each load lies a short list of its statements, so that a later run knows what
+is stored without reading cells or listing their files.
+
+The published tables keep numeric facts as Parquet in a fixed number of buckets by
+company. Republishing some company statements rewrites the buckets they are in.
+
+Both have a log that names the folders that count (:mod:`ledgerspark.sources.commits`).
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerspark.session import path_exists
+from ledgerspark.sources.commits import latest, new_name, update
 
 STORE_PARTITIONS = ["form", "statement", "report_year"]
 LOAD = "load"   # one name per append
@@ -40,9 +42,7 @@ STORE_SCHEMA = T.StructType(STORE_FILE_SCHEMA.fields + [
     T.StructField(LOAD, T.StringType()),
 ])
 
-# The lists of stored statements and of the loads they cover. Spark leaves
-# folders that start with an underscore out when it reads the cells.
-LISTED_STATEMENTS, LISTED_LOADS = "_listed/statements", "_listed/loads"
+STATEMENT_LISTS = "_statements"   # one list per load
 LISTED_SCHEMA = "cik bigint, form string, statement string, accession string"
 
 # CSV settings that keep text exact: every value quoted, white space kept,
@@ -65,7 +65,8 @@ CSV_OPTIONS = {
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": ""}
 
-FACT_TABLE_PARTITIONS = ["form", "statement", "cik"]
+COMPANY_STATEMENT = ["cik", "form", "statement"]
+BUCKETS = 64
 FACT_COLUMNS = ["cik", "accession", "form", "statement", "report_year", "row_idx", "account",
                 "occurrence", "fiscal_year", "amount"]
 FACT_SCHEMA = T.StructType([
@@ -79,6 +80,7 @@ FACT_SCHEMA = T.StructType([
     T.StructField("form", T.StringType()),
     T.StructField("statement", T.StringType()),
     T.StructField("cik", T.LongType()),
+    T.StructField("bucket", T.IntegerType()),
 ])
 
 
@@ -90,8 +92,11 @@ def null_safe_key_join(left: DataFrame, right: DataFrame, keys: list[str], how:
     return left.join(r, cond, how)
 
 
-def _read_cells(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.schema(STORE_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
+def _read_cells(spark: SparkSession, path: str, loads: list[str]) -> DataFrame:
+    if not loads:
+        return spark.createDataFrame([], STORE_SCHEMA)
+    folders = [f"{path}/{LOAD}={load}" for load in loads]
+    df = spark.read.schema(STORE_SCHEMA).options(**CSV_READ_OPTIONS).option("basePath", path).csv(folders)
     return df.withColumn("text", F.regexp_replace("text", r"^\\", ""))
 
 
@@ -99,40 +104,18 @@ def read_statement_store(spark: SparkSession, path: str) -> DataFrame:
     """Every stored cell, with form, statement and report year taken from the
     storage paths: ``cik, accession, form, statement, report_year, row_idx,
     col_idx, text``. Filters on the partition columns prune folders."""
-    return _read_cells(spark, path).select(*STORE_COLUMNS)
+    return _read_cells(spark, path, latest(spark, path)[1].get("loads", [])).select(*STORE_COLUMNS)
 
 
-def _unlisted_loads(spark: SparkSession, path: str) -> list[str]:
-    """Loads whose cells are in the store but whose statements are not listed:
-    the latest one, and any that was interrupted. File names alone are read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
-        .option("pathGlobFilter", "*.csv").load(path)
-    loads = files.select(F.regexp_extract("path", f"/{LOAD}=([^/]+)/", 1).alias(LOAD)).distinct()
-    if path_exists(spark, f"{path}/{LISTED_LOADS}"):
-        listed = spark.read.schema(f"{LOAD} string").parquet(f"{path}/{LISTED_LOADS}")
-        loads = loads.join(listed, LOAD, "left_anti")
-    return [row[0] for row in loads.collect()]
+def _statements_of(spark: SparkSession, path: str, loads: list[str]) -> DataFrame | None:
+    lists = [f"{path}/{STATEMENT_LISTS}/{load}" for load in loads]
+    return spark.read.schema(LISTED_SCHEMA).parquet(*lists) if lists else None
 
 
 def stored_statements(spark: SparkSession, path: str) -> DataFrame | None:
-    """The distinct ``(cik, form, statement, accession)`` already stored, or
-    None when the store does not exist yet.
-
-    Brings the list of stored statements up to date first, reading only the
-    cells of loads it doesn't cover. A load counts as listed once all its
-    statements are, so a run that stops in between is listed again by the next.
-    """
-    if not path_exists(spark, path):
-        return None
-    loads = _unlisted_loads(spark, path)
-    if loads:
-        _read_cells(spark, path).where(F.col(LOAD).isin(loads)).select(*STATEMENT_KEY).distinct() \
-            .write.mode("append").parquet(f"{path}/{LISTED_STATEMENTS}")
-        spark.createDataFrame([(x,) for x in loads], f"{LOAD} string").coalesce(1) \
-            .write.mode("append").parquet(f"{path}/{LISTED_LOADS}")
-    if not path_exists(spark, f"{path}/{LISTED_STATEMENTS}"):
-        return None
-    return spark.read.schema(LISTED_SCHEMA).parquet(f"{path}/{LISTED_STATEMENTS}").distinct()
+    """The ``(cik, form, statement, accession)`` already stored, or None when
+    there are none. Only the loads' lists are read."""
+    return _statements_of(spark, path, latest(spark, path)[1].get("loads", []))
 
 
 def pending_statements(statements: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -143,39 +126,84 @@ def pending_statements(statements: DataFrame, stored: DataFrame | None) -> DataF
     return null_safe_key_join(statements, stored, STATEMENT_KEY, "left_anti")
 
 
-def append_cells(cells: DataFrame, path: str) -> None:
-    """Append cells of statements that are not in the store yet, as a new load.
+def write_load(cells: DataFrame, path: str) -> str:
+    """Write cells as a new load, which counts once the log names it.
 
     Rows are shuffled by statement (not by folder, since one form and year
     can hold most of the data), so every task writes whole statements and a
     busy folder is written by many tasks at once. Each statement's cells are
     stored, and so read back, in the order of its sheet.
     """
+    spark, load = cells.sparkSession, new_name()
     exact = F.when(F.col("text").startswith("\\"), F.concat(F.lit("\\"), "text")).otherwise(F.col("text"))
     out = cells.select(*STORE_COLUMNS).withColumn("text", exact).repartition(*STATEMENT_KEY) \
         .sortWithinPartitions(*STORE_PARTITIONS, "cik", "accession", "row_idx", "col_idx")
-    out.select("cik", "accession", "row_idx", "col_idx", "text", *STORE_PARTITIONS,
-               F.lit(f"load-{uuid.uuid4().hex[:12]}").alias(LOAD)) \
-        .write.mode("append").partitionBy(*STORE_PARTITIONS, LOAD).options(**CSV_WRITE_OPTIONS).csv(path)
+    out.select("cik", "accession", "row_idx", "col_idx", "text", *STORE_PARTITIONS) \
+        .write.partitionBy(*STORE_PARTITIONS).options(**CSV_WRITE_OPTIONS).csv(f"{path}/{LOAD}={load}")
+    _read_cells(spark, path, [load]).select(*STATEMENT_KEY).distinct() \
+        .write.parquet(f"{path}/{STATEMENT_LISTS}/{load}")
+    return load
+
+
+def append_load(spark: SparkSession, path: str, new_cells: Callable[[DataFrame | None], DataFrame | None]) -> None:
+    """Append what ``new_cells`` makes of the stored statements; None appends nothing.
+
+    If another writer appended in the meantime, ``new_cells`` is called again with
+    its statements among the stored ones, so no statement is stored twice.
+    """
+    def change(content: dict) -> dict | None:
+        loads = content.get("loads", [])
+        cells = new_cells(_statements_of(spark, path, loads))
+        if cells is None:
+            return None
+        load = write_load(cells, path)
+        return None if _statements_of(spark, path, [load]).isEmpty() else {"loads": [*loads, load]}
+
+    update(spark, path, change)
 
 
 def append_statements(spark: SparkSession, cells: DataFrame, path: str) -> None:
     """Append the cells of statements not yet stored; earlier content is never
-    rewritten, so a second run with the same input writes nothing."""
-    append_cells(pending_statements(cells, stored_statements(spark, path)), path)
+    rewritten, so a second run with the same input adds nothing."""
+    append_load(spark, path, lambda stored: pending_statements(cells, stored))
 
 
-def publish_facts(facts: DataFrame, path: str) -> None:
+def publish_facts(facts: DataFrame, path: str, buckets: int = BUCKETS) -> None:
     """Replace each ``(cik, form, statement)`` present in ``facts`` in the
     published table at ``path``; other company statements are untouched.
-    Dynamic partition overwrite swaps exactly the partitions written. Rows
-    are shuffled by report, so one company with very many reports is written
-    by many tasks."""
-    out = facts.select(*FACT_COLUMNS).repartition(*FACT_TABLE_PARTITIONS, "accession")
-    out.select(*[f.name for f in FACT_SCHEMA.fields]) \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(*FACT_TABLE_PARTITIONS).parquet(path)
+
+    New rows and what remains of their buckets go to new folders, and all of them
+    take effect at once. Spark splits large buckets over several tasks. ``buckets``
+    counts when the table is created and stays as it is.
+    """
+    spark = facts.sparkSession
+
+    def write(rows: DataFrame, folder: str) -> None:
+        rows.select(*[f.name for f in FACT_SCHEMA.fields]).hint("rebalance", "bucket") \
+            .sortWithinPartitions("bucket", *COMPANY_STATEMENT, "accession") \
+            .write.mode("append").partitionBy("bucket").parquet(f"{path}/{folder}")
+
+    def change(content: dict) -> dict:
+        n, folders = content.get("buckets", buckets), content.get("folders", {})
+        folder = f"version={new_name()}"
+        write(facts.withColumn("bucket", F.pmod(F.xxhash64("cik"), F.lit(n)).cast("int")), folder)
+        new = spark.read.schema(FACT_SCHEMA).parquet(f"{path}/{folder}")
+        touched = [str(row[0]) for row in new.select("bucket").distinct().collect()]
+        earlier = _read_buckets(spark, path, {b: folders[b] for b in touched if b in folders})
+        write(null_safe_key_join(earlier, new.select(*COMPANY_STATEMENT).distinct(), COMPANY_STATEMENT, "left_anti"), folder)
+        return {"buckets": n, "folders": folders | {b: folder for b in touched}}
+
+    update(spark, path, change)
+
+
+def _read_buckets(spark: SparkSession, path: str, folders: dict[str, str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    return spark.read.schema(FACT_SCHEMA).option("basePath", path) \
+        .parquet(*[f"{path}/{folder}/bucket={bucket}" for bucket, folder in sorted(folders.items())])
 
 
 def read_published_facts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+    """The published facts as of the last publication. Rows lie in the order of
+    companies, so that filters on ``cik`` skip most of a file."""
+    return _read_buckets(spark, path, latest(spark, path)[1].get("folders", {})).select(*FACT_COLUMNS)

@@ -85,7 +85,7 @@ def _cells(spark, *accessions):
 def test_a_stop_before_a_load_is_listed_leaves_no_cell_twice(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
     so.append_statements(spark, _cells(spark, "A"), path)
-    so.append_cells(_cells(spark, "B"), path)      # stops here, its statements not listed
+    so.write_load(_cells(spark, "B"), path)      # stops here, before the log names it
     so.append_statements(spark, _cells(spark, "A", "B", "C"), path)
     stored = [(r.accession, r.text) for r in so.read_statement_store(spark, path).collect()]
     assert sorted(stored) == [(a, t) for a in "ABC" for t in "xy"]
