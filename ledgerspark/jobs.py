@@ -89,7 +89,7 @@ def report_year(spark: SparkSession, sf_dir: str) -> DataFrame:
 def read_workbook_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every cell of the chosen statement sheets, tagged with statement type and report year."""
     t = Tables(spark, sf_dir)
-    meta = sh.chosen_sheets(t.workbook_sheets)
+    meta = materialize(sh.chosen_sheets(t.workbook_sheets))
     return sh.cells_with_report_year(meta, t.sheet_cells).select(
         "path", "cik", "accession", "statement", "report_year", "sheet_idx", "row_idx", "col_idx", "text")
 
@@ -154,35 +154,35 @@ def annual_statements(spark: SparkSession, sf_dir: str, form: str = st.ANNUAL_FO
     return st.annual_statements(materialize(stages.facts), form)
 
 
-def _formatted_once(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return materialize(formatted_statement(spark, sf_dir))
+def _formatted_once(spark: SparkSession, sf_dir: str, form: str) -> DataFrame:
+    return materialize(formatted_statement(spark, sf_dir, form))
 
 
-def pivot_statement(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The annual income statement as an account-by-year matrix, years ascending."""
-    return mg.pivot_statement(_formatted_once(spark, sf_dir))
+def pivot_statement(spark: SparkSession, sf_dir: str, form: str = st.ANNUAL_FORM) -> DataFrame:
+    """The income statement of one form as an account-by-year matrix, years ascending."""
+    return mg.pivot_statement(_formatted_once(spark, sf_dir, form))
 
 
 # -- growth and forecasts ---------------------------------------------------
 
-def revenue_series(spark: SparkSession, sf_dir: str) -> DataFrame:
+def revenue_series(spark: SparkSession, sf_dir: str, form: str = st.ANNUAL_FORM) -> DataFrame:
     """Each company's revenue per fiscal year, 'Revenue' outranking 'Net sales'."""
-    return gr.revenue_series(formatted_statement(spark, sf_dir))
+    return gr.revenue_series(formatted_statement(spark, sf_dir, form))
 
 
-def growth_series(spark: SparkSession, sf_dir: str) -> DataFrame:
+def growth_series(spark: SparkSession, sf_dir: str, form: str = st.ANNUAL_FORM) -> DataFrame:
     """Year-over-year revenue growth per company."""
-    return gr.growth_series(revenue_series(spark, sf_dir))
+    return gr.growth_series(revenue_series(spark, sf_dir, form))
 
 
-def latest_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
+def latest_growth(spark: SparkSession, sf_dir: str, form: str = st.ANNUAL_FORM) -> DataFrame:
     """Each company's most recent revenue growth rate."""
-    return gr.latest_growth(growth_series(spark, sf_dir))
+    return gr.latest_growth(growth_series(spark, sf_dir, form))
 
 
-def insert_growth_row(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The annual income statement with a 'Growth rate' line directly under revenue."""
-    statement = _formatted_once(spark, sf_dir)
+def insert_growth_row(spark: SparkSession, sf_dir: str, form: str = st.ANNUAL_FORM) -> DataFrame:
+    """The income statement of one form with a 'Growth rate' line directly under revenue."""
+    statement = _formatted_once(spark, sf_dir, form)
     return gr.insert_growth_row(statement, gr.growth_series(gr.revenue_series(statement)))
 
 
@@ -191,14 +191,14 @@ def statement_with_growth(spark: SparkSession, sf_dir: str, form: str = st.ANNUA
     return st.statement_with_growth(_income(spark, sf_dir, form), form)
 
 
-def forecast_periods(spark: SparkSession, sf_dir: str, periods: int = 5) -> DataFrame:
+def forecast_periods(spark: SparkSession, sf_dir: str, periods: int = 5, form: str = st.ANNUAL_FORM) -> DataFrame:
     """Each company's historical fiscal years plus the years to project."""
-    return fc.forecast_periods(_formatted_once(spark, sf_dir), periods)
+    return fc.forecast_periods(_formatted_once(spark, sf_dir, form), periods)
 
 
-def forecast_accounts(spark: SparkSession, sf_dir: str, periods: int = 5) -> DataFrame:
+def forecast_accounts(spark: SparkSession, sf_dir: str, periods: int = 5, form: str = st.ANNUAL_FORM) -> DataFrame:
     """Every income-statement account projected at the latest revenue growth, rounding up each year."""
-    statement = _formatted_once(spark, sf_dir)
+    statement = _formatted_once(spark, sf_dir, form)
     growth = gr.latest_growth(gr.growth_series(gr.revenue_series(statement)))
     return fc.forecast_accounts(statement.drop("line_no"), growth, periods)
 
@@ -231,9 +231,9 @@ def company_ratios(spark: SparkSession, sf_dir: str) -> DataFrame:
     return an.company_ratios(scaled_statements(spark, sf_dir))
 
 
-def forecast_backtest(spark: SparkSession, sf_dir: str, periods: int = 5) -> DataFrame:
+def forecast_backtest(spark: SparkSession, sf_dir: str, periods: int = 5, form: str = st.ANNUAL_FORM) -> DataFrame:
     """The statement forecast made from every earlier year, beside what was then reported."""
-    statement = _formatted_once(spark, sf_dir)
+    statement = _formatted_once(spark, sf_dir, form)
     return an.forecast_backtest(statement, gr.growth_series(gr.revenue_series(statement)), periods)
 
 
@@ -333,9 +333,10 @@ def inflation_rate(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF,
     return mc.inflation_rate(read_macro_series(spark, sf_dir), base_date, as_of)
 
 
-def risk_free_rate(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def risk_free_rate(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF,
+                   base_date: dt.date = mc.DEFAULT_BASE) -> DataFrame:
     """The risk-free rate from the latest bill rate, as originally written and as a fraction."""
-    return mc.risk_free_rate(read_macro_series(spark, sf_dir), as_of=as_of)
+    return mc.risk_free_rate(read_macro_series(spark, sf_dir), base_date, as_of)
 
 
 # -- prices and risk --------------------------------------------------------

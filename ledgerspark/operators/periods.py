@@ -7,7 +7,9 @@ unfolded at the end; no step shuffles them again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.text import first_year, parse_amount
@@ -20,7 +22,7 @@ FACT_COLUMNS = ["path", "cik", "accession", "form", "statement", "report_year",
 UNIT_COLUMNS = ["measure", "scale"]   # carried along where present
 
 
-def annotate_periods(cells: DataFrame) -> DataFrame:
+def annotate_periods(cells: DataFrame, column_values: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """Tag each statement cell with its sheet's header row, its column's
     fiscal year and its row's account label and occurrence.
 
@@ -30,12 +32,16 @@ def annotate_periods(cells: DataFrame) -> DataFrame:
     with a column-0 label are account rows; ``occurrence`` numbers repeats of a
     label by row. ``repeated_year`` flags sheets where two value columns share
     a year.
+
+    ``column_values`` adds further columns: each is a function of a cell's
+    ``col_idx`` that may look at ``header_row`` and at ``headers``, the sheet's first two
+    rows as an array of ``col``, ``row`` and ``text``.
     """
     r = F.col("row_idx")
     row_columns = [c for c in cells.columns if c not in ("col_idx", "text")]
     rows = cells.groupBy(*row_columns).agg(F.collect_list(F.struct("col_idx", "text")).alias("cells"))
     header_cells = F.when(r <= 1, F.transform("cells", lambda x: F.struct(
-        x["col_idx"].alias("col"), r.alias("row"), first_year(x["text"]).alias("year"))))
+        x["col_idx"].alias("col"), r.alias("row"), first_year(x["text"]).alias("year"), x["text"].alias("text"))))
     rows = rows.withColumn("headers", F.flatten(F.collect_list(header_cells).over(Window.partitionBy(*SHEET_KEY))))
     labelled = F.exists("headers", lambda h: (h["row"] == 1) & (h["col"] == 0))
     rows = rows.withColumn("header_row", F.when(labelled, F.lit(0)).otherwise(F.lit(1)))
@@ -53,7 +59,8 @@ def annotate_periods(cells: DataFrame) -> DataFrame:
     rows = rows.withColumn("occurrence", F.when(F.col("account").isNotNull(), F.dense_rank().over(label_rows)))
     dated = F.transform("cells", lambda x: F.struct(
         x["col_idx"].alias("col_idx"), x["text"].alias("text"),
-        F.when(x["col_idx"] >= 1, F.try_element_at("year_of", x["col_idx"])).alias("fiscal_year")))
+        F.when(x["col_idx"] >= 1, F.try_element_at("year_of", x["col_idx"])).alias("fiscal_year"),
+        *(value(x["col_idx"]).alias(name) for name, value in (column_values or {}).items())))
     return rows.select(*row_columns, "header_row", "account", "occurrence", "repeated_year", F.inline(dated))
 
 

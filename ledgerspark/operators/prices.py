@@ -12,6 +12,7 @@ from ledgerspark.functions.numeric import safe_log_ratio
 from ledgerspark.operators.companies import INDEX_PREFIX
 
 DEFAULT_AS_OF = dt.date(2026, 10, 1)
+SPREAD = 32   # tasks that share the stocks of one benchmark
 INTERVALS = {"day": "day", "week": "week", "month": "month"}
 
 
@@ -77,6 +78,22 @@ def is_index(symbol: F.Column) -> F.Column:
     return symbol.startswith(INDEX_PREFIX)
 
 
+def benchmark_closes(resampled: DataFrame, stocks: DataFrame) -> DataFrame:
+    """The closes of every benchmark on every stock that is measured against it:
+    ``ticker, benchmark, period_start, market_close``.
+
+    A benchmark's closes are one row with an array, at most one entry per interval.
+    Each such row is copied to ``SPREAD`` tasks and each stock goes to one of them,
+    so a benchmark that all stocks share is not left to one task.
+    """
+    wanted = stocks.select(F.col("benchmark").alias("symbol")).distinct()
+    closes = resampled.join(wanted, "symbol", "left_semi").groupBy(F.col("symbol").alias("benchmark")).agg(
+        F.collect_list(F.struct("period_start", F.col("adj_close").alias("market_close"))).alias("closes"))
+    copies = closes.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return stocks.withColumn("part", F.pmod(F.xxhash64("ticker"), F.lit(SPREAD)).cast("int")) \
+        .join(copies, ["benchmark", "part"]).select("ticker", "benchmark", F.inline("closes"))
+
+
 def align_prices(resampled: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """Each stock and its benchmark index on one calendar, returns taken after
     alignment: ``ticker, benchmark, period_start, stock_close, market_close,
@@ -84,18 +101,16 @@ def align_prices(resampled: DataFrame, benchmarks: DataFrame) -> DataFrame:
 
     ``benchmarks`` holds ``request, benchmark`` (see
     :func:`~ledgerspark.operators.companies.resolve_benchmark`); a benchmark
-    may have any symbol. Few symbols are benchmarks, and adaptive execution
-    splits the join on one that very many stocks share. The full join and the return window are
-    keyed by ticker.
+    may have any symbol. Both sides' closes are laid out by ticker once, for the
+    common calendar and for the returns.
     """
     stocks = benchmarks.where(F.col("benchmark").isNotNull()) \
         .select(F.col("request").alias("ticker"), "benchmark")
     stock_bars = resampled.join(stocks, resampled["symbol"] == stocks["ticker"]) \
         .select("ticker", "benchmark", "period_start", F.col("adj_close").alias("stock_close"))
-    index_bars = resampled.select(
-        F.col("symbol").alias("benchmark"), "period_start", F.col("adj_close").alias("market_close"))
-    market_bars = stocks.join(index_bars, "benchmark")
-    aligned = stock_bars.join(market_bars, ["ticker", "benchmark", "period_start"], "full")
+    aligned = stock_bars.unionByName(benchmark_closes(resampled, stocks), allowMissingColumns=True) \
+        .repartition("ticker").groupBy("ticker", "benchmark", "period_start") \
+        .agg(F.max("stock_close").alias("stock_close"), F.max("market_close").alias("market_close"))
     w = Window.partitionBy("ticker").orderBy("period_start")
     return aligned.select(
         "ticker", "benchmark", "period_start", "stock_close", "market_close",

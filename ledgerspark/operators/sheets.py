@@ -118,9 +118,15 @@ def cells_with_report_year(sheets: DataFrame, sheet_cells: DataFrame) -> DataFra
     window that finds the report year share one layout, by workbook, which
     every later per-sheet step reuses. A workbook is bounded in size. The
     report year is the first four-digit run of the first sheet's two header
-    rows, by column, row 0 before row 1.
+    rows, by column, row 0 before row 1. Further columns of ``sheets`` are carried along.
+
+    The numbers of all chosen sheets, a few dozen at most, are read first and
+    filter the scan, so notes behind the last statement are neither read nor
+    shuffled.
     """
-    meta_cols = [c for c in ("cik", "accession", "form") if c in sheets.columns]
+    meta_cols = [c for c in sheets.columns if c not in ("path", "sheet_idx", "statement")]
+    numbers = {0} | {row[0] for row in sheets.select("sheet_idx").distinct().collect()}
+    sheet_cells = sheet_cells.where(F.col("sheet_idx").isin(*sorted(numbers)))
     books = sheets.groupBy("path").agg(
         F.collect_list(F.struct("sheet_idx", "statement", *meta_cols)).alias("chosen"))
     is_header = (F.col("sheet_idx") == 0) & (F.col("row_idx") <= 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.text import parse_amount, strip_spaces
 from ledgerspark.operators.periods import MARKER_LABEL, SHEET_KEY, annotate_periods
-from ledgerspark.operators.sheets import STATEMENT_ALIASES, alias_lookup
+from ledgerspark.operators.sheets import STATEMENT_ALIASES, alias_lookup, cells_with_report_year
 from ledgerspark.session import materialize
 from ledgerspark.sources.filing_index import read_filing_index
 from ledgerspark.sources.workbooks import list_sheets
@@ -21,6 +21,8 @@ QUARTERLY_ALIASES = {
 PERIOD_END = (r"^(?:(Jan)(?:uary)?|(Feb)(?:ruary)?|(Mar)(?:ch)?|(Apr)(?:il)?|(May)|(Jun)e?|(Jul)y?|(Aug)(?:ust)?"
               r"|(Sep)(?:tember)?|(Oct)(?:ober)?|(Nov)(?:ember)?|(Dec)(?:ember)?)\.? ([0-9]{1,2}), ([0-9]{4})$")
 
+SPAN = r"([0-9]+) Months Ended"
+
 
 def period_end(text: Column) -> Column:
     """A date like ``Mar. 31, 2021``, the month in full or as three letters; else NULL."""
@@ -28,6 +30,32 @@ def period_end(text: Column) -> Column:
     return F.when(strip_spaces(text).rlike(PERIOD_END), F.try_to_timestamp(plain, F.lit("MMM d, yyyy"))).cast("date")
 
 
+def dated_figures(sheets: DataFrame, sheet_cells: DataFrame) -> DataFrame:
+    """The value cells of each report's statements with ``period_end`` and ``months``.
+
+    ``sheets`` are the candidates with their ``priority``; of each statement the best one
+    counts, and of columns with the same period the leftmost. Cells are shuffled
+    once, by workbook.
+    """
+    def ends(column: Column) -> Column:
+        return F.array_max(F.transform(F.filter("headers", lambda h: (
+            (h["row"] == F.col("header_row")) & (h["col"] == column))), lambda h: period_end(h["text"])))
+
+    def months(column: Column) -> Column:
+        # A heading over several columns stands in the first of them.
+        spans = F.transform(F.filter("headers", lambda h: (
+            (h["row"] == 0) & (h["col"] <= column) & h["text"].rlike(SPAN))), lambda h: F.struct(
+                h["col"], F.regexp_extract(h["text"], SPAN, 1).try_cast("int").alias("months")))
+        return F.coalesce(F.array_max(spans)["months"], F.lit(0))
+
+    dated = annotate_periods(cells_with_report_year(sheets, sheet_cells), {"period_end": ends, "months": months}) \
+        .where((F.col("col_idx") >= 1) & F.col("period_end").isNotNull())
+    choice = F.struct(F.col("priority"), -F.col("sheet_idx"))
+    return dated.withColumn("is_chosen", choice == F.max(choice).over(Window.partitionBy("path", "statement"))) \
+        .withColumn("leftmost", F.min("col_idx").over(Window.partitionBy(*SHEET_KEY, "period_end", "months"))) \
+        .where(F.col("is_chosen") & (F.col("col_idx") == F.col("leftmost")))
+
+
 def quarterly_statements(workbook_sheets: DataFrame, sheet_cells: DataFrame, index_lines: DataFrame,
                          form: str = "10-Q") -> DataFrame:
     """Every figure of quarterly reports by period end and number of months (0
@@ -37,22 +65,10 @@ def quarterly_statements(workbook_sheets: DataFrame, sheet_cells: DataFrame, ind
         .withColumn("hit", F.try_element_at(alias_lookup(QUARTERLY_ALIASES), F.col("sheet_name"))) \
         .where("hit is not null").join(filings, ["cik", "accession"]) \
         .select("path", "sheet_idx", "cik", "accession", "filed", "hit.statement", "hit.priority")
-    cells = sheet_cells.select("path", "sheet_idx", "row_idx", "col_idx", "text").join(sheets, ["path", "sheet_idx"])
-    r, c = F.col("row_idx"), F.col("col_idx")
-    sheet, column = Window.partitionBy(*SHEET_KEY), Window.partitionBy(*SHEET_KEY, "col_idx")
-    span = F.regexp_extract("text", r"([0-9]+) Months Ended", 1)
-    x = annotate_periods(cells) \
-        .withColumn("period_end", F.max(F.when(r == F.col("header_row"), period_end(F.col("text")))).over(column)) \
-        .withColumn("spans", F.collect_list(F.when((r == 0) & (span != ""), F.struct("col_idx", span.try_cast("int").alias("months")))).over(sheet))
-    nearest = F.array_max(F.filter("spans", lambda s: s["col_idx"] <= c))["months"]
-    dated = x.where((c >= 1) & F.col("period_end").isNotNull()).withColumn("months", F.coalesce(nearest, F.lit(0)))
-    choice = F.struct(F.col("priority"), -F.col("sheet_idx"))
-    dated = dated.withColumn("is_chosen", choice == F.max(choice).over(Window.partitionBy("path", "statement"))) \
-        .withColumn("leftmost", F.min("col_idx").over(Window.partitionBy(*SHEET_KEY, "period_end", "months"))) \
-        .where(F.col("is_chosen") & (c == F.col("leftmost")))
     period = ["cik", "statement", "period_end", "months"]
-    rows = materialize(dated.select(*period, "accession", "filed", "account", "occurrence", "text",
-                                    (r == F.col("header_row")).alias("is_header")))
+    rows = materialize(dated_figures(materialize(sheets), sheet_cells).select(
+        *period, "accession", "filed", "account", "occurrence", "text",
+        (F.col("row_idx") == F.col("header_row")).alias("is_header")))
     first = rows.where("is_header").groupBy(*period).agg(F.min(F.struct("filed", "accession")).alias("f")) \
         .select(*period, "f.accession")
     is_marker = (F.col("account") == MARKER_LABEL) & (F.col("occurrence") == 1)

@@ -4,7 +4,14 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from ledgerspark import jobs
+from ledgerspark.operators import prices as px
+from ledgerspark.operators.ranking import rank_within
+from ledgerspark.operators.sheets import cells_with_report_year, chosen_sheets
+from ledgerspark.plans import quarterly as qt
+from ledgerspark.tables import Tables
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas|PythonUDF")
 
@@ -48,3 +55,49 @@ def test_price_filters_reach_the_scan(spark, sf_small):
     plan = _plan(jobs.lookback_window(spark, sf_small))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(price_date", plan) or \
         "price_date" in plan.split("PushedFilters")[1][:400]
+
+
+@pytest.fixture()
+def plain_shuffles(spark):
+    """Every join shuffles, and every shuffle keeps all its partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_note_sheets_behind_the_statements_are_not_read(spark, sf_small):
+    t = Tables(spark, sf_small)
+    sheets = chosen_sheets(t.workbook_sheets)
+    last = sheets.agg(F.max("sheet_idx")).first()[0]
+    assert t.sheet_cells.where(F.col("sheet_idx") > last).count() > 0
+    pushed = re.search(r"PushedFilters: \[([^]]*\])", _plan(cells_with_report_year(sheets, t.sheet_cells).select("text", "path")))
+    assert re.search(r"In\(sheet_idx, \[0,[0-9,]*\b%d\]" % last, pushed[1])
+
+
+def test_quarterly_figures_shuffle_the_cells_once(spark, sf_small, plain_shuffles):
+    sheets = spark.createDataFrame([], "path string, sheet_idx int, cik long, accession string, filed date, statement string, priority int")
+    plan = _plan(qt.dated_figures(sheets, Tables(spark, sf_small).sheet_cells))
+    above_scan = plan[:plan.index("FileScan parquet [path")]
+    assert plan.count("FileScan parquet [path") == above_scan.count("Exchange ") == 1
+
+
+def test_stocks_that_share_a_benchmark_are_joined_by_many_tasks(spark, plain_shuffles):
+    closes = spark.sql("SELECT '^IDX0' AS symbol, explode(sequence(date'2024-01-01', date'2024-06-01', interval 1 month)) AS period_start, "
+                       "1.0D AS adj_close")
+    stocks = spark.range(2000).selectExpr("concat('S', id) AS ticker", "'^IDX0' AS benchmark")
+    found = px.benchmark_closes(closes, stocks)
+    assert found.count() == 6 * 2000
+    assert found.select(F.spark_partition_id()).distinct().count() > 3
+
+
+def test_one_years_companies_are_ranked_by_many_tasks(spark, plain_shuffles):
+    rows = spark.range(5000).selectExpr("id", "IF(id % 9 = 0, NULL, IF(id % 10 = 0, 2019, 2020)) AS year",
+                                        "IF(id % 7 = 0, NULL, pmod(xxhash64(id), 900) / 8D) AS value")
+    found = rank_within(rows, "year", "value", "place")
+    plain = rows.selectExpr("*", "IF(value IS NULL, NULL, rank() OVER (PARTITION BY year ORDER BY value DESC NULLS LAST)) AS place")
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, plain.selectExpr(*rows.columns, "CAST(place AS bigint) place").collect()))
+    assert found.where("year = 2020").select(F.spark_partition_id()).distinct().count() > 3

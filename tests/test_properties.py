@@ -114,7 +114,7 @@ def test_beta_matches_brute_force_and_ignores_price_scale(spark, stock, data):
 def test_statement_results_ignore_partitioning_and_other_companies(spark, sf_small):
     from ledgerspark.plans import statements as st
     from ledgerspark.tables import Tables
-    facts = st.annual_income_from_tables(Tables(spark, sf_small))
+    facts = st.income_from_tables(Tables(spark, sf_small))
     base = sorted(tuple(r) for r in st.forecast_statement(facts).collect())
     shuffled = sorted(tuple(r) for r in st.forecast_statement(facts.repartition(7, "amount")).collect())
     assert base == shuffled
