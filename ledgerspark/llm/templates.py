@@ -163,8 +163,10 @@ def boilerplate_lines(documents: DataFrame, least_documents: int = 6, depth: int
     at = ["leaf", "place", "word"]
     fixed = _recurring(words, at, least_documents).withColumn("is_fixed", F.lit(True))
     part = F.when(F.col("is_fixed") & (F.col("word") != 1), F.col("word")).otherwise(F.lit(0).cast("long"))
+    # A mean, so that repeated rows, whose words come several times, have the same shape.
+    word_code = F.shiftrightunsigned(F.xxhash64("place", part), 28)
     shaped = (words.join(fixed, at, "left").groupBy("doc_id", "line", "leaf", "context")
-              .agg(F.bit_xor(F.xxhash64("place", part)).alias("shape"),
+              .agg(F.avg(word_code).alias("shape"),
                    F.avg((part != 0).cast("int")).alias("share"),
                    F.bit_or("low").alias("low"), F.bit_or("high").alias("high"))
               .filter(F.col("share") >= fixed_share))
