@@ -2,7 +2,9 @@
 
 Each stage takes a session, the documents its predecessor kept and the folder
 of tables, and returns documents with the same columns; the last returns
-pieces of packed sequences. :func:`run` stores the result of each stage in the
+pieces of packed sequences. Documents need ``doc_id`` and ``text`` and may have any other
+columns. Null and empty texts have no words: no stage but the first drops them, and
+the last gives each a piece with its end id. :func:`run` stores the result of each stage in the
 cluster's shared folder, so that a lost executor never sets a run back further
 than its stage.
 """
@@ -25,8 +27,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines that recur across unlike documents go; the documents stay."""
-    cleaned = templates.drop_templates(docs).drop("n_lines", "n_dropped")
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    # The other columns travel as one, so that none clashes with those of the operator.
+    packed = docs.select("doc_id", "text", F.struct(F.lit(1).alias("_"), *docs.drop("doc_id", "text").columns).alias("others"))
+    cleaned = templates.drop_templates(packed).select("doc_id", "text", "others.*")
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
