@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import companies as co
+from ledgerspark.operators import dividends as dv
 from ledgerspark.operators import filings as fl
 from ledgerspark.operators import growth as gr
 from ledgerspark.operators import macro as mc
@@ -24,7 +25,10 @@ from ledgerspark.operators import forecast as fc
 from ledgerspark.operators import periods as pr
 from ledgerspark.operators import sheets as sh
 from ledgerspark.plans import analysis as an
+from ledgerspark.plans import capm_backtest as cb
+from ledgerspark.plans import filing_reactions as fr
 from ledgerspark.plans import ingest as ig
+from ledgerspark.plans import portfolio as pf
 from ledgerspark.plans import quarterly as qt
 from ledgerspark.plans import risk as rp
 from ledgerspark.plans import statements as st
@@ -231,6 +235,11 @@ def company_ratios(spark: SparkSession, sf_dir: str) -> DataFrame:
     return an.company_ratios(scaled_statements(spark, sf_dir))
 
 
+def common_size_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every company's statement lines as shares of revenue or total assets, beside the market's median."""
+    return an.common_size_statements(scaled_statements(spark, sf_dir))
+
+
 def forecast_backtest(spark: SparkSession, sf_dir: str, periods: int = 5, form: str = st.ANNUAL_FORM) -> DataFrame:
     """The statement forecast made from every earlier year, beside what was then reported."""
     statement = _formatted_once(spark, sf_dir, form)
@@ -243,6 +252,12 @@ def quarterly_statements(spark: SparkSession, sf_dir: str, form: str = "10-Q") -
     return qt.quarterly_statements(t.workbook_sheets, t.sheet_cells, t.index_lines, form)
 
 
+def trailing_twelve_months(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every company's income over the last twelve months at each quarter's end."""
+    t = Tables(spark, sf_dir)
+    return qt.trailing_twelve_months(t.workbook_sheets, t.sheet_cells, t.index_lines)
+
+
 def price_earnings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly price-earnings ratio of every stock, from the annual report known at the time."""
     t = Tables(spark, sf_dir)
@@ -408,6 +423,32 @@ def capm_by_interval(spark: SparkSession, sf_dir: str, as_of: dt.date = rp.DEFAU
     return rp.capm_by_interval(t.price_bars, t.registry, t.macro_obs, as_of, years)
 
 
+def adjusted_closes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Adjusted closes of every stock, rebuilt from closes, dividends and splits."""
+    t = Tables(spark, sf_dir)
+    return dv.adjusted_closes(t.price_bars, t.price_events)
+
+
+def capm_backtest(spark: SparkSession, sf_dir: str, years: int = 5) -> DataFrame:
+    """The return CAPM expected of each stock at every month's end, beside that of the next twelve months."""
+    t = Tables(spark, sf_dir)
+    return cb.capm_backtest(t.price_bars, resolve_benchmark(spark, sf_dir), t.macro_obs, years)
+
+
+def filing_reactions(spark: SparkSession, sf_dir: str, form: str = fl.ANNUAL_FORM, days: int = 5,
+                     window: int = 250) -> DataFrame:
+    """How far each stock moved beyond its market when its company filed a report."""
+    t = Tables(spark, sf_dir)
+    stocks = co.resolve(co.stock_requests(t.price_bars), t.registry)
+    return fr.filing_reactions(t.price_bars, stocks, _read_filing_index(t.index_lines), form, days, window)
+
+
+def optimal_portfolio(spark: SparkSession, sf_dir: str, as_of: dt.date = AS_OF, min_returns: int = 24) -> DataFrame:
+    """For each market index, the long-only mix of its stocks with the most excess return per unit of risk."""
+    t = Tables(spark, sf_dir)
+    return pf.optimal_portfolio(t.price_bars, t.registry, t.macro_obs, as_of, min_returns)
+
+
 # -- statement store and published tables -----------------------------------
 
 def _statement_sheets(spark: SparkSession, sf_dir: str) -> DataFrame:

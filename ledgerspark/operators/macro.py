@@ -93,3 +93,16 @@ def risk_free_rate(series: DataFrame, base_date: dt.date = DEFAULT_BASE,
     return x.select("tbill", "inflation",
                     (F.lit(1.0) + t + i).alias("risk_free_as_written"),
                     (t / F.lit(100.0)).alias("risk_free_textbook"))
+
+
+def monthly_bill_rates(series: DataFrame, months: DataFrame) -> DataFrame:
+    """The textbook risk-free rate at the end of each ``month`` (its first day):
+    ``month, risk_free_textbook``, from the last observation dated by then.
+
+    The observations, one a month, meet each distinct month as one array.
+    """
+    bills = series.where(F.col("series_id") == TBILL).agg(
+        F.lit(1).alias("one"), F.collect_list(F.struct("obs_date", "value")).alias("bills"))
+    known = F.filter("bills", lambda b: b["obs_date"] <= F.last_day("month"))
+    return months.select("month").distinct().withColumn("one", F.lit(1)).join(bills, "one") \
+        .select("month", (F.array_max(known)["value"] / 100).alias("risk_free_textbook"))

@@ -78,41 +78,51 @@ def is_index(symbol: F.Column) -> F.Column:
     return symbol.startswith(INDEX_PREFIX)
 
 
-def benchmark_closes(resampled: DataFrame, stocks: DataFrame) -> DataFrame:
+def benchmark_closes(resampled: DataFrame, stocks: DataFrame, with_dates: bool = False) -> DataFrame:
     """The closes of every benchmark on every stock that is measured against it:
-    ``ticker, benchmark, period_start, market_close``.
+    ``ticker, benchmark, period_start, market_close``, and ``market_date`` if asked for.
 
     A benchmark's closes are one row with an array, at most one entry per interval.
     Each such row is copied to ``SPREAD`` tasks and each stock goes to one of them,
     so a benchmark that all stocks share is not left to one task.
     """
     wanted = stocks.select(F.col("benchmark").alias("symbol")).distinct()
+    dates = [F.col("price_date").alias("market_date")] if with_dates else []
     closes = resampled.join(wanted, "symbol", "left_semi").groupBy(F.col("symbol").alias("benchmark")).agg(
-        F.collect_list(F.struct("period_start", F.col("adj_close").alias("market_close"))).alias("closes"))
+        F.collect_list(F.struct("period_start", F.col("adj_close").alias("market_close"), *dates)).alias("closes"))
     copies = closes.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     return stocks.withColumn("part", F.pmod(F.xxhash64("ticker"), F.lit(SPREAD)).cast("int")) \
         .join(copies, ["benchmark", "part"]).select("ticker", "benchmark", F.inline("closes"))
 
 
-def align_prices(resampled: DataFrame, benchmarks: DataFrame) -> DataFrame:
-    """Each stock and its benchmark index on one calendar, returns taken after
-    alignment: ``ticker, benchmark, period_start, stock_close, market_close,
-    r_stock, r_market``.
+def common_calendar(resampled: DataFrame, benchmarks: DataFrame, with_dates: bool = False) -> DataFrame:
+    """Each stock's closes and those of its benchmark, one row per interval that either has:
+    ``ticker, benchmark, period_start, stock_close, market_close``, laid out by ticker.
+    ``with_dates`` adds the days of both closes, ``stock_date`` and ``market_date``.
 
     ``benchmarks`` holds ``request, benchmark`` (see
     :func:`~ledgerspark.operators.companies.resolve_benchmark`); a benchmark
-    may have any symbol. Both sides' closes are laid out by ticker once, for the
-    common calendar and for the returns.
+    may have any symbol.
     """
     stocks = benchmarks.where(F.col("benchmark").isNotNull()) \
         .select(F.col("request").alias("ticker"), "benchmark")
-    stock_bars = resampled.join(stocks, resampled["symbol"] == stocks["ticker"]) \
-        .select("ticker", "benchmark", "period_start", F.col("adj_close").alias("stock_close"))
-    aligned = stock_bars.unionByName(benchmark_closes(resampled, stocks), allowMissingColumns=True) \
+    dates = [F.col("price_date").alias("stock_date")] if with_dates else []
+    columns = ["stock_close", "market_close", *(["stock_date", "market_date"] if with_dates else [])]
+    stock_bars = resampled.join(stocks, resampled["symbol"] == stocks["ticker"]).select(
+        "ticker", "benchmark", "period_start", F.col("adj_close").alias("stock_close"), *dates)
+    return stock_bars.unionByName(benchmark_closes(resampled, stocks, with_dates), allowMissingColumns=True) \
         .repartition("ticker").groupBy("ticker", "benchmark", "period_start") \
-        .agg(F.max("stock_close").alias("stock_close"), F.max("market_close").alias("market_close"))
+        .agg(*[F.max(c).alias(c) for c in columns])
+
+
+def align_prices(resampled: DataFrame, benchmarks: DataFrame) -> DataFrame:
+    """Each stock and its benchmark index on one calendar, returns taken after
+    alignment: ``ticker, benchmark, period_start, stock_close, market_close,
+    r_stock, r_market``. Closes are laid out by ticker once, for the common calendar
+    (see :func:`common_calendar`) and for the returns.
+    """
     w = Window.partitionBy("ticker").orderBy("period_start")
-    return aligned.select(
+    return common_calendar(resampled, benchmarks).select(
         "ticker", "benchmark", "period_start", "stock_close", "market_close",
         safe_log_ratio(F.col("stock_close"), F.lag("stock_close").over(w)).alias("r_stock"),
         safe_log_ratio(F.col("market_close"), F.lag("market_close").over(w)).alias("r_market"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = ("registry", "index_lines", "workbook_sheets", "sheet_cells",
-              "macro_obs", "price_bars", "landed_files")
+              "macro_obs", "price_bars", "price_events", "landed_files")
 
 
 class Tables:
