@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.text import parse_amount, strip_spaces
 from ledgerspark.operators.periods import MARKER_LABEL, SHEET_KEY, annotate_periods
-from ledgerspark.operators.sheets import STATEMENT_ALIASES, alias_lookup, cells_with_report_year
+from ledgerspark.operators.sheets import STATEMENT_ALIASES, alias_lookup, rows_with_report_year
 from ledgerspark.operators.units import with_units
 from ledgerspark.session import materialize
 from ledgerspark.sources.filing_index import read_filing_index
@@ -49,7 +49,7 @@ def dated_figures(sheets: DataFrame, sheet_cells: DataFrame) -> DataFrame:
                 h["col"], F.regexp_extract(h["text"], SPAN, 1).try_cast("int").alias("months")))
         return F.coalesce(F.array_max(spans)["months"], F.lit(0))
 
-    dated = with_units(annotate_periods(cells_with_report_year(sheets, sheet_cells), {"period_end": ends, "months": months})) \
+    dated = with_units(annotate_periods(rows_with_report_year(sheets, sheet_cells), {"period_end": ends, "months": months})) \
         .where((F.col("col_idx") >= 1) & F.col("period_end").isNotNull())
     choice = F.struct(F.col("priority"), -F.col("sheet_idx"))
     return dated.withColumn("is_chosen", choice == F.max(choice).over(Window.partitionBy("path", "statement"))) \
