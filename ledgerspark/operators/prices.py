@@ -95,14 +95,15 @@ def benchmark_closes(resampled: DataFrame, stocks: DataFrame, with_dates: bool =
         .join(copies, ["benchmark", "part"]).select("ticker", "benchmark", F.inline("closes"))
 
 
-def common_calendar(resampled: DataFrame, benchmarks: DataFrame, with_dates: bool = False) -> DataFrame:
+def common_calendar(resampled: DataFrame, benchmarks: DataFrame, with_dates: bool = False,
+                    tasks: int | None = None) -> DataFrame:
     """Each stock's closes and those of its benchmark, one row per interval that either has:
     ``ticker, benchmark, period_start, stock_close, market_close``, laid out by ticker.
     ``with_dates`` adds the days of both closes, ``stock_date`` and ``market_date``.
 
     ``benchmarks`` holds ``request, benchmark`` (see
     :func:`~ledgerspark.operators.companies.resolve_benchmark`); a benchmark
-    may have any symbol.
+    may have any symbol. ``tasks`` says how many share the stocks, if not left to Spark.
     """
     stocks = benchmarks.where(F.col("benchmark").isNotNull()) \
         .select(F.col("request").alias("ticker"), "benchmark")
@@ -111,7 +112,7 @@ def common_calendar(resampled: DataFrame, benchmarks: DataFrame, with_dates: boo
     stock_bars = resampled.join(stocks, resampled["symbol"] == stocks["ticker"]).select(
         "ticker", "benchmark", "period_start", F.col("adj_close").alias("stock_close"), *dates)
     return stock_bars.unionByName(benchmark_closes(resampled, stocks, with_dates), allowMissingColumns=True) \
-        .repartition("ticker").groupBy("ticker", "benchmark", "period_start") \
+        .repartition(*([tasks] if tasks else []), "ticker").groupBy("ticker", "benchmark", "period_start") \
         .agg(*[F.max(c).alias(c) for c in columns])
 
 

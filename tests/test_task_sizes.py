@@ -1,9 +1,20 @@
 """The work of one task doesn't grow with the tables. All companies, prices and amounts are made up for the test."""
 
+import datetime as dt
+import math
+import re
+import statistics
+
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark import session
 from ledgerspark.operators.sheets import rows_with_report_year
+from ledgerspark.plans.filing_reactions import reactions
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().sparkPlan().toString()
 
 
 def test_cells_that_shrink_when_shuffled_are_still_shared_by_their_number(spark, monkeypatch):
@@ -14,3 +25,30 @@ def test_cells_that_shrink_when_shuffled_are_still_shared_by_their_number(spark,
     rows = rows_with_report_year(sheets, cells)
     assert rows.where("report_year = 2020 AND size(cells) = 2").count() == rows.count() == 2000
     assert rows.select(F.spark_partition_id()).distinct().count() > 20
+
+
+@pytest.mark.parametrize("days", [1, 2])
+def test_betas_are_found_only_for_the_days_asked_for(spark, days):
+    stock = [10.0, 11.0, None, 12.0, 11.5, 12.5, 13.0, 12.0]
+    market = [100.0, 101.0, 103.0, 102.0, 104.0, 103.0, 105.0, 106.0]
+    first, window = dt.date(2024, 1, 1), 4
+    calendar = spark.createDataFrame([("A", first + dt.timedelta(2 * i), s, m) for i, (s, m) in enumerate(zip(stock, market))],
+                                     "ticker string, period_start date, stock_close double, market_close double")
+    dates = spark.createDataFrame([("A", first + dt.timedelta(k)) for k in (0, 1, 9, 10, 11, 40)], "ticker string, filed date")
+    found = reactions(calendar, dates, days, window)
+    assert not re.search(r"RowFrame, -\d+, currentrow", _plan(found))
+
+    def log(x, i, j):
+        return math.log(x[j] / x[i]) if x[i] and x[j] else None
+
+    rows = {(r.filed - first).days: r for r in found.collect()}
+    assert sorted(rows) == [1, 9, 10, 11]
+    for k, at in ((1, 0), (9, 4), (10, 4), (11, 5)):
+        r = rows[k]
+        assert (r.start_date, r.end_date) == (first + dt.timedelta(2 * at), first + dt.timedelta(2 * (at + days)))
+        assert (r.stock_return, r.market_return) == (pytest.approx(log(stock, at, at + days)), pytest.approx(log(market, at, at + days)))
+        past = [(log(stock, i - 1, i), log(market, i - 1, i)) for i in range(max(1, at - window + 1), at + 1)]
+        pairs = [(s, m) for s, m in past if s is not None]
+        assert r.n_returns == len(pairs)
+        beta = statistics.covariance(*zip(*pairs)) / statistics.variance(m for _, m in past) if len(pairs) > 1 else None
+        assert r.beta == (beta and pytest.approx(beta))
