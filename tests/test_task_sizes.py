@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark import session
+from ledgerspark.operators import merge as mg
 from ledgerspark.operators.sheets import rows_with_report_year
 from ledgerspark.plans.filing_reactions import reactions
 
@@ -27,6 +28,15 @@ def test_cells_that_shrink_when_shuffled_are_still_shared_by_their_number(spark,
     assert rows.select(F.spark_partition_id()).distinct().count() > 20
 
 
+def test_stored_facts_are_not_copied_to_every_task(spark):
+    facts = session.materialize(spark.range(100).selectExpr(
+        "1L cik", "'10-K' form", "'income' statement", "2020 report_year", "'a' accession", "CAST(id AS int) row_idx",
+        "concat('line ', id) account", "1 occurrence", "2020 fiscal_year", "1.0D amount"))
+    for merge in (mg.merge_first, mg.merge_last):
+        assert merge(facts).count() == 100
+        assert _plan(merge(facts)).count("SortMergeJoin") == 2
+
+
 @pytest.mark.parametrize("days", [1, 2])
 def test_betas_are_found_only_for_the_days_asked_for(spark, days):
     stock = [10.0, 11.0, None, 12.0, 11.5, 12.5, 13.0, 12.0]
