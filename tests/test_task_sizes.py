@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerspark import session
 from ledgerspark.operators import merge as mg
 from ledgerspark.operators.sheets import rows_with_report_year
+from ledgerspark.plans import analysis as an
 from ledgerspark.plans.filing_reactions import reactions
 
 
@@ -35,6 +36,9 @@ def test_stored_facts_are_not_copied_to_every_task(spark):
     for merge in (mg.merge_first, mg.merge_last):
         assert merge(facts).count() == 100
         assert _plan(merge(facts)).count("SortMergeJoin") == 2
+    statement = session.materialize(facts.select("cik", "account", "occurrence", "fiscal_year", "amount", F.lit(False).alias("is_filled")))
+    growth = spark.createDataFrame([(1, 2020, 0.5)], "cik long, fiscal_year int, growth double")
+    assert "BroadcastHashJoin" not in _plan(an.forecast_backtest(statement, growth))
 
 
 @pytest.mark.parametrize("days", [1, 2])
