@@ -73,7 +73,8 @@ def period_figures(workbook_sheets: DataFrame, sheet_cells: DataFrame, filings:
     first = rows.where("is_header").groupBy(*period).agg(F.min(F.struct("filed", "accession")).alias("f")) \
         .select(*period, "f.accession")
     is_marker = (F.col("account") == MARKER_LABEL) & (F.col("occurrence") == 1)
-    return rows.where(F.col("account").isNotNull() & ~is_marker).join(first, [*period, "accession"]) \
+    # Stored rows that repeat much look small enough to be copied to every task, but are not.
+    return rows.where(F.col("account").isNotNull() & ~is_marker).hint("merge").join(first, [*period, "accession"]) \
         .select(*period, "account", "occurrence", "accession", "filed", *units, parse_amount(F.col("text")).alias("amount"))
 
 

@@ -12,6 +12,7 @@ from ledgerspark import session
 from ledgerspark.operators import merge as mg
 from ledgerspark.operators.sheets import rows_with_report_year
 from ledgerspark.plans import analysis as an
+from ledgerspark.plans import quarterly as qt
 from ledgerspark.plans.filing_reactions import reactions
 
 
@@ -41,6 +42,20 @@ def test_stored_facts_are_not_copied_to_every_task(spark):
     assert "BroadcastHashJoin" not in _plan(an.forecast_backtest(statement, growth))
 
 
+def test_stored_quarterly_figures_are_not_copied_to_every_task(spark):
+    path = "edgar/data/1/000000000121000001/Financial_Report.xlsx"
+    books = spark.createDataFrame([(path, 1, 1, "Consolidated Statements of Oper", "ok")],
+                                  "path string, cik long, sheet_idx int, sheet_name string, status string")
+    cells = spark.createDataFrame([(path, 1, r, c, text) for r, c, text in (
+        (0, 0, "Operations"), (0, 1, "3 Months Ended"), (1, 1, "Mar. 31, 2021"), (2, 0, "Revenue"), (2, 1, "5"))],
+        "path string, sheet_idx int, row_idx int, col_idx int, text string")
+    filings = spark.createDataFrame([(1, "0000000001-21-000001", "10-Q", dt.date(2021, 5, 1))],
+                                    "cik long, accession string, form string, filed date")
+    found = qt.period_figures(books, cells, filings, "10-Q", ("income",))
+    assert [(r.account, r.months, r.amount) for r in found.collect()] == [("Revenue", 3, 5.0)]
+    assert "BroadcastHashJoin" not in _plan(found)
+
+
 @pytest.mark.parametrize("days", [1, 2])
 def test_betas_are_found_only_for_the_days_asked_for(spark, days):
     stock = [10.0, 11.0, None, 12.0, 11.5, 12.5, 13.0, 12.0]
