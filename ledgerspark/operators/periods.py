merge_statements: sort only the needed cells, and only twice

Symptom: with little memory a task, merge_statements spilled most while it read statements from sheets.
Evidence: grouping cells into rows sorted them twice, with three more sorts after it, and a third of the cells belonged to sheets dropped later. On the tables of sf0.1 repeated 10 times with a heap of 1,000 MB for 6 tasks, this stage spilled 294 MB to disk.
Fix: cells of other sheets go before the first sort. One sort of cells and one of rows now serve all steps within a sheet, and no sort carries a sheet's headers any more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1162 -> 1053 s, shuffle 4.97 -> 4.47 GB, spill 3.91 -> 1.88 GB, read 0.75 -> 0.72 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 1007 -> 1007 MB; at 6 GB of input CPU 5775 -> 4456 s, shuffle 31.08 -> 27.86 GB, spill 22.28 -> 12.74 GB, read 4.49 -> 4.33 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 940 -> 973 MB; with hot keys, at 1 GB of input CPU 1067 -> 966 s, shuffle 4.64 -> 4.20 GB, spill 3.07 -> 1.87 GB, read 0.77 -> 0.74 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 1007 -> 1007 MB.

@@ -43,7 +43,10 @@ def annotate_periods(cells: DataFrame, column_values: dict[str, Callable[[Column
     r = F.col("row_idx")
     row_columns = [c for c in cells.columns if c not in ("col_idx", "text", "cells")]
     rows = cells if "cells" in cells.columns else \
-        cells.groupBy(*row_columns).agg(F.collect_list(F.struct("col_idx", "text")).alias("cells"))
+        cells.repartition(*SHEET_KEY).groupBy(*row_columns).agg(F.collect_list(F.struct("col_idx", "text")).alias("cells"))
+    label = F.array_max(F.transform(F.filter("cells", lambda x: x["col_idx"] == 0), lambda x: x["text"]))
+    # In this order every window below finds its rows, so they are sorted once, before they carry their sheet's headers.
+    rows = rows.withColumn("label", label).sortWithinPartitions(*SHEET_KEY, "label", "row_idx")
     header_cells = F.when(r <= 1, F.transform("cells", lambda x: F.struct(
         x["col_idx"].alias("col"), r.alias("row"), first_year(x["text"]).alias("year"), x["text"].alias("text"))))
     rows = rows.withColumn("headers", F.flatten(F.collect_list(header_cells).over(Window.partitionBy(*SHEET_KEY))))
@@ -55,12 +58,14 @@ def annotate_periods(cells: DataFrame, column_values: dict[str, Callable[[Column
     rows = rows.withColumn("years", years).withColumn("years", F.filter("years", lambda y, i: (
         ~F.get("years", i + 1)["col"].eqNullSafe(y["col"]))))
     year_of = F.map_from_entries(F.transform("years", lambda y: F.struct(y["col"], y["year"])))
-    label = F.array_max(F.transform(F.filter("cells", lambda x: x["col_idx"] == 0), lambda x: x["text"]))
     rows = rows.withColumn("year_of", year_of) \
         .withColumn("repeated_year", F.size(F.array_distinct("years.year")) < F.size("years")) \
-        .withColumn("account", F.when(r > F.col("header_row"), label))
-    label_rows = Window.partitionBy(*SHEET_KEY, "account").orderBy("row_idx")
-    rows = rows.withColumn("occurrence", F.when(F.col("account").isNotNull(), F.dense_rank().over(label_rows)))
+        .withColumn("account", F.when(r > F.col("header_row"), F.col("label")))
+    same_label = Window.partitionBy(*SHEET_KEY, "label")
+    rows = rows.withColumn("place", F.dense_rank().over(same_label.orderBy("row_idx")))
+    # Header rows may hold the label too, but are not counted.
+    first = F.min(F.when(F.col("account").isNotNull(), F.col("place"))).over(same_label)
+    rows = rows.withColumn("occurrence", F.when(F.col("account").isNotNull(), F.col("place") - first + 1))
     dated = F.transform("cells", lambda x: F.struct(
         x["col_idx"].alias("col_idx"), x["text"].alias("text"),
         F.when(x["col_idx"] >= 1, F.try_element_at("year_of", x["col_idx"])).alias("fiscal_year"),

@@ -115,10 +115,9 @@ def rows_with_report_year(sheets: DataFrame, sheet_cells: DataFrame) -> DataFram
     ``cells`` (an array of ``col_idx`` and ``text``), the sheet's metadata and the workbook's
     ``report_year``, from a single scan of the cells.
 
-    Cells are laid out by workbook and folded into rows at once. The
-    sheets are folded into one row per workbook, so the join, the
-    window that finds the report year and every later per-sheet step keep that
-    layout. A workbook is bounded in size. The
+    Cells are laid out by workbook, and those of other sheets are dropped before anything
+    is sorted. One sort then serves to gather the cells of each row, to add the sheets, folded
+    into one row per workbook, and to find the report year. A workbook is bounded in size. The
     report year is the first four-digit run of the first sheet's two header
     rows, by column, row 0 before row 1. Further columns of ``sheets`` are carried along.
 
@@ -134,11 +133,18 @@ def rows_with_report_year(sheets: DataFrame, sheet_cells: DataFrame) -> DataFram
     books = sheets.groupBy("path").agg(
         F.collect_list(F.struct("sheet_idx", "statement", *meta_cols)).alias("chosen"))
     is_header = (F.col("sheet_idx") == 0) & (F.col("row_idx") <= 1)
-    rows = sheet_cells.select("path", "sheet_idx", "row_idx", "col_idx", "text").repartition(tasks, "path") \
-        .groupBy("path", "sheet_idx", "row_idx").agg(F.collect_list(F.struct("col_idx", "text")).alias("cells")) \
+    numbers_of = books.select("path", F.col("chosen.sheet_idx").alias("numbers")).repartition(tasks, "path")
+    cells = sheet_cells.select("path", "sheet_idx", "row_idx", "col_idx", "text").repartition(tasks, "path") \
+        .join(numbers_of.hint("shuffle_hash"), "path") \
+        .where(is_header | F.array_contains("numbers", F.col("sheet_idx"))).drop("numbers")
+    # A grouping would sort the cells twice more, since it keeps only a few lists in a hash table.
+    row = Window.partitionBy("path", "sheet_idx", "row_idx").orderBy("col_idx")
+    whole_row = row.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = cells.select("path", "sheet_idx", "row_idx", F.row_number().over(row).alias("place"),
+                        F.collect_list(F.struct("col_idx", "text")).over(whole_row).alias("cells")) \
+        .where("place = 1").drop("place") \
         .join(books.repartition(tasks, "path"), "path") \
-        .withColumn("chosen", F.filter("chosen", lambda s: s["sheet_idx"] == F.col("sheet_idx"))) \
-        .where(is_header | (F.size("chosen") > 0))
+        .withColumn("chosen", F.filter("chosen", lambda s: s["sheet_idx"] == F.col("sheet_idx")))
     years = F.transform("cells", lambda c: F.struct(c["col_idx"], F.col("row_idx"), first_year(c["text"]).alias("year")))
     first = F.min(F.when(is_header, F.array_min(F.filter(years, lambda y: y["year"].isNotNull()))))
     return rows.withColumn("report_year", first.over(Window.partitionBy("path"))["year"]) \

@@ -11,6 +11,7 @@ from ledgerspark.operators import prices as px
 from ledgerspark.operators.ranking import rank_within
 from ledgerspark.operators.sheets import cells_with_report_year, chosen_sheets
 from ledgerspark.plans import quarterly as qt
+from ledgerspark.plans import statements as st
 from ledgerspark.tables import Tables
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas|PythonUDF")
@@ -57,6 +58,12 @@ def test_price_filters_reach_the_scan(spark, sf_small):
         "price_date" in plan.split("PushedFilters")[1][:400]
 
 
+def _above_cells(df) -> str:
+    """What the plan does with the raw cells after reading them."""
+    plan = _plan(df)
+    return plan[:plan.index("FileScan parquet [path")]
+
+
 @pytest.fixture()
 def plain_shuffles(spark):
     """Every join shuffles, and every shuffle keeps all its partitions."""
@@ -78,6 +85,14 @@ def test_note_sheets_behind_the_statements_are_not_read(spark, sf_small):
     assert re.search(r"In\(sheet_idx, \[0,[0-9,]*\b%d\]" % last, pushed[1])
 
 
+def test_extraction_sorts_only_the_cells_it_needs(spark, sf_small, plain_shuffles):
+    steps = _above_cells(st.extract_from_tables(Tables(spark, sf_small)).facts)
+    # Once as cells and once as rows; a grouping into lists would sort them again.
+    assert steps.count("Sort [") == 2
+    assert "Aggregate" not in steps
+    assert "array_contains(numbers" in steps[steps.rindex("Sort ["):]
+
+
 def test_quarterly_figures_shuffle_the_cells_once(spark, sf_small, plain_shuffles):
     sheets = spark.createDataFrame([], "path string, sheet_idx int, cik long, accession string, filed date, statement string, priority int")
     plan = _plan(qt.dated_figures(sheets, Tables(spark, sf_small).sheet_cells))

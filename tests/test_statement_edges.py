@@ -58,6 +58,18 @@ def test_repeated_labels_count_occurrences(spark):
     assert got == {("Basic", 1): 1.5, ("Diluted", 1): 1.4, ("Basic", 2): 100.0, ("Diluted", 2): 110.0}
 
 
+def test_header_rows_and_repeated_or_empty_cells_do_not_count_as_occurrences(spark):
+    rows = [["Revenue", "12 Months Ended"], [None, "Dec. 31, 2021"], ["Revenue", "5"], ["Cost", "1"], ["Revenue", "7"]]
+    sheets, cells, lines = build(spark, {1: (2021, rows)})
+    odd = cells.where("row_idx = 4 AND text = 'Revenue'").selectExpr(
+        "path", "cik", "sheet_idx", "CAST(NULL AS int) row_idx", "col_idx", "text")
+    empty = cells.where("row_idx = 3 AND col_idx = 1").selectExpr(
+        "path", "cik", "sheet_idx", "5 row_idx", "col_idx - 1 col_idx", "CAST(NULL AS string) text")
+    facts = st.extract_facts(sheets, cells.union(cells).union(odd).union(empty), lines).facts.collect()
+    got = sorted((r["row_idx"], r["account"], r["occurrence"], r["amount"]) for r in facts)
+    assert got == [(2, "Revenue", 1, 5.0)] * 2 + [(3, "Cost", 1, 1.0)] * 2 + [(4, "Revenue", 2, 7.0)] * 2
+
+
 def test_amount_text_that_is_not_a_number_becomes_null(spark):
     rows = [["Income", "12 Months Ended"], [None, "Dec. 31, 2021", "Dec. 31, 2020", "Dec. 31, 2019"],
             ["A", "(123)", " 45 ", "—"], ["B", "N/A", "1,000", "-7.5"]]
