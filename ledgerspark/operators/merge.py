fill_missing: merge facts from one sort, shared by their number

Symptom: with little memory a task, fill_missing spilled while it merged reports, in the step that it shares with merge_statements.
Evidence: groupings that gather lists sorted all facts before and after a shuffle, and once more to find the report that supplies each year. On the tables of sf0.1 repeated 10 times with a heap of 1,000 MB for 6 tasks, these steps spilled 314 MB to disk.
Fix: supplying reports are found among the few distinct years of each report. Lists are gathered from sorted rows, and the number of facts, not their size when shuffled, says how many tasks share them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1254 -> 1326 s, shuffle 5.01 -> 4.55 GB, spill 3.94 -> 1.88 GB, read 0.75 -> 0.72 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 1007 -> 1007 MB; at 6 GB of input CPU 6708 -> 6146 s, shuffle 31.40 -> 28.36 GB, spill 22.01 -> 12.74 GB, read 4.49 -> 4.33 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 1007 -> 973 MB; with hot keys, at 1 GB of input CPU 1498 -> 1275 s, shuffle 4.68 -> 4.27 GB, spill 3.07 -> 1.87 GB, read 0.77 -> 0.74 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 1007 -> 1007 MB.

@@ -11,10 +11,11 @@ enough to be copied to every task. The joins therefore ask for a merge.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.periods import UNIT_COLUMNS
+from ledgerspark.session import tasks_for
 
 GROUP = ["cik", "form", "statement"]
 
@@ -81,6 +82,10 @@ def merge_last(facts: DataFrame) -> DataFrame:
     return merge_by_label(facts, "last")
 
 
+def _whole(rows: WindowSpec) -> WindowSpec:
+    return rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _cells_of(years: Column, cells: Column, units: list[str]) -> Column:
     """The label's cells in each of ``years``; a year without any gets one cell with a NULL amount."""
     def of_year(year: Column) -> Column:
@@ -98,22 +103,30 @@ def merged_labels(facts: DataFrame, prefer: str = "first") -> DataFrame:
 
     The facts are reduced once to one row per report and label. Reports are laid
     out by themselves, so a company with very many is spread over tasks; only the
-    merged labels of one company statement come together for numbering.
+    merged labels of one company statement come together for numbering. Facts that repeat
+    much are small when shuffled but not when sorted, so their number says how many tasks share them.
     """
     facts = usable_facts(facts)
     units = [c for c in UNIT_COLUMNS if c in facts.columns]
     report = [*GROUP, "report_year", "accession"]
     label = ["account", "occurrence"]
-    reported = facts.repartition(*report).groupBy(*report, *label, *units).agg(
-        F.min("row_idx").alias("row_idx"),
-        F.collect_list(F.struct("fiscal_year", "amount", *units)).alias("cells"))
-    supplied = year_winners(reported.select(*report, F.explode("cells.fiscal_year").alias("fiscal_year")), prefer) \
+    tasks = tasks_for(facts)
+    # Reports have few years. Found by hashing and laid out by year, they spare the winners a sort of all facts.
+    years = facts.select(*report, "fiscal_year").distinct().repartition(tasks, *GROUP, "fiscal_year")
+    supplied = year_winners(years, prefer).repartition(tasks, *report) \
         .groupBy(*report).agg(F.collect_list("fiscal_year").alias("supplied"))
+    # Groupings would sort the rows twice each, since they keep only a few lists in a hash table.
+    line = Window.partitionBy(*report, *label, *units).orderBy("row_idx")
+    reported = facts.repartition(tasks, *report).select(
+        *report, *label, *units, F.row_number().over(line).alias("place"), F.min("row_idx").over(_whole(line)).alias("row_idx"),
+        F.collect_list(F.struct("fiscal_year", "amount", *units)).over(_whole(line)).alias("cells")).where("place = 1")
     used = reported.join(supplied, report, "left") \
         .withColumn("used", _cells_of(F.col("supplied"), F.col("cells"), units))
-    merged = used.groupBy(*GROUP, *label).agg(
-        F.min(F.struct("report_year", "accession", "row_idx")).alias("seen"),
-        F.flatten(F.collect_list("used")).alias("cells"))
+    seen = F.struct("report_year", "accession", "row_idx")
+    same_label = Window.partitionBy(*GROUP, *label).orderBy(seen)
+    merged = used.repartition(tasks, *GROUP, *label).select(
+        *GROUP, *label, F.row_number().over(same_label).alias("place"), seen.alias("seen"),
+        F.flatten(F.collect_list("used").over(_whole(same_label))).alias("cells")).where("place = 1")
     group = Window.partitionBy(*GROUP)
     return merged.select(
         *GROUP, *label, "cells", F.row_number().over(group.orderBy("seen", *label)).alias("line_no"),

@@ -81,3 +81,28 @@ def test_betas_are_found_only_for_the_days_asked_for(spark, days):
         assert r.n_returns == len(pairs)
         beta = statistics.covariance(*zip(*pairs)) / statistics.variance(m for _, m in past) if len(pairs) > 1 else None
         assert r.beta == (beta and pytest.approx(beta))
+
+
+def test_facts_are_sorted_once_to_merge_them_and_shared_by_their_number(spark, monkeypatch):
+    facts = session.materialize(spark.range(6000).selectExpr(
+        "id div 30 cik", "'10-K' form", "'income' statement", "2020 + CAST(id % 3 AS int) report_year", "concat('a', id % 3) accession",
+        "CAST(id % 10 AS int) row_idx", "concat('line ', id % 10) account", "1 occurrence", "2020 + CAST(id % 3 AS int) fiscal_year", "1.0D amount"))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    labels = mg.merged_labels(facts)
+    plan = _plan(labels)
+    assert not re.search(r"Aggregate[^\n]*collect_list\([^)]*amount", plan)
+    assert re.search(r" HashAggregate\(keys=\[[^]]*fiscal_year[^]]*\], functions=\[\]", plan)
+    assert len(re.findall(r"hashpartitioning\([^\n]*, 60\), REPARTITION_BY_NUM", plan)) >= 3
+    assert labels.where("size(cells) = 3 AND size(years) = 3").count() == 2000
+
+
+def test_odd_facts_keep_all_their_cells_when_merged(spark):
+    facts = spark.createDataFrame([
+        (1, "10-K", "income", 2020, "A", r, name, 1, year, amount) for r, name, year, amount in (
+            (3, "Tax", 2020, 1.0), (3, "Tax", 2020, 1.0), (None, "Tax", 2019, 2.0), (2, None, 2020, None), (4, "Fees", None, 5.0))
+    ] + [(1, None, "income", 2020, "A", 1, "Tax", 1, 2020, 9.0), (None, "10-K", "income", 2020, "A", 1, "Tax", 1, 2020, 9.0)],
+        "cik long, form string, statement string, report_year int, accession string, row_idx int, account string, "
+        "occurrence int, fiscal_year int, amount double")
+    found = mg.merge_statements(facts).where("amount IS NOT NULL")
+    assert sorted((r.line_no, r.account, r.fiscal_year, r.amount) for r in found.collect()) == [
+        (2, "Tax", 2019, 2.0), (2, "Tax", 2020, 1.0), (2, "Tax", 2020, 1.0)]
