@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.text import parse_amount, strip_spaces
-from ledgerspark.operators.periods import MARKER_LABEL, SHEET_KEY, annotate_periods
+from ledgerspark.operators.periods import MARKER_LABEL, annotate_periods
 from ledgerspark.operators.sheets import STATEMENT_ALIASES, alias_lookup, rows_with_report_year
 from ledgerspark.operators.units import with_units
-from ledgerspark.session import materialize
+from ledgerspark.session import materialize, tasks_for
 from ledgerspark.sources.filing_index import read_filing_index
 from ledgerspark.sources.workbooks import list_sheets
 
@@ -52,8 +52,12 @@ def dated_figures(sheets: DataFrame, sheet_cells: DataFrame) -> DataFrame:
     dated = with_units(annotate_periods(rows_with_report_year(sheets, sheet_cells), {"period_end": ends, "months": months})) \
         .where((F.col("col_idx") >= 1) & F.col("period_end").isNotNull())
     choice = F.struct(F.col("priority"), -F.col("sheet_idx"))
-    return dated.withColumn("is_chosen", choice == F.max(choice).over(Window.partitionBy("path", "statement"))) \
-        .withColumn("leftmost", F.min("col_idx").over(Window.partitionBy(*SHEET_KEY, "period_end", "months"))) \
+    statement = ["path", "statement"]
+    period = [*statement, "sheet_idx", "period_end", "months"]
+    # This order serves both windows, so the cells are sorted once.
+    return dated.sortWithinPartitions(*period) \
+        .withColumn("is_chosen", choice == F.max(choice).over(Window.partitionBy(*statement))) \
+        .withColumn("leftmost", F.min("col_idx").over(Window.partitionBy(*period))) \
         .where(F.col("is_chosen") & (F.col("col_idx") == F.col("leftmost")))
 
 
@@ -73,8 +77,10 @@ def period_figures(workbook_sheets: DataFrame, sheet_cells: DataFrame, filings:
     first = rows.where("is_header").groupBy(*period).agg(F.min(F.struct("filed", "accession")).alias("f")) \
         .select(*period, "f.accession")
     is_marker = (F.col("account") == MARKER_LABEL) & (F.col("occurrence") == 1)
-    # Stored rows that repeat much look small enough to be copied to every task, but are not.
-    return rows.where(F.col("account").isNotNull() & ~is_marker).hint("merge").join(first, [*period, "accession"]) \
+    # Stored rows that repeat much look small enough to be copied to every task or shared by few, but are not.
+    tasks, report = tasks_for(rows), [*period, "accession"]
+    return rows.where(F.col("account").isNotNull() & ~is_marker).repartition(tasks, *report).hint("merge") \
+        .join(first.repartition(tasks, *report), report) \
         .select(*period, "account", "occurrence", "accession", "filed", *units, parse_amount(F.col("text")).alias("amount"))
 
 

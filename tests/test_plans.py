@@ -100,6 +100,13 @@ def test_quarterly_figures_shuffle_the_cells_once(spark, sf_small, plain_shuffle
     assert plan.count("FileScan parquet [path") == above_scan.count("Exchange ") == 1
 
 
+def test_dated_figures_are_sorted_once(spark, sf_small, plain_shuffles):
+    sheets = spark.createDataFrame([], "path string, sheet_idx int, cik long, accession string, filed date, statement string, priority int")
+    figures = qt.dated_figures(sheets, Tables(spark, sf_small).sheet_cells).drop("measure", "scale")
+    # After the two sorts that read the sheets.
+    assert _above_cells(figures).count("Sort [") == 3
+
+
 def test_stocks_that_share_a_benchmark_are_joined_by_many_tasks(spark, plain_shuffles):
     closes = spark.sql("SELECT '^IDX0' AS symbol, explode(sequence(date'2024-01-01', date'2024-06-01', interval 1 month)) AS period_start, "
                        "1.0D AS adj_close")
